@@ -45,4 +45,4 @@ def decimal_text(value: Column) -> Column:
     NaN is written as the replacement character U+FFFD, as Java's decimal
     formatter historically printed it.
     """
-    return F.when(F.isnan(value), F.lit("\ufffd")).otherwise(F.format_number(value, "###.##"))
+    return F.when(F.isnan(value), F.lit("\ufffd")).otherwise(F.call_function("format_number", value, F.lit("###.##")))
