@@ -46,10 +46,19 @@ OFFSET_PATTERN = r"^[+-][0-9]{4}$"
 _JOINED_GROUPS = "\n".join(f"${i}" for i in range(1, len(FIELDS) + 1))
 
 
+def joined_groups(line: Column, pattern: str = LINE_PATTERN) -> Column:
+    """The captured fields joined by line feeds; the line itself, unchanged, when it does not match."""
+    return F.regexp_replace(line, F.lit(pattern), F.lit(_JOINED_GROUPS))
+
+
+def fields_of(line: Column, joined: Column) -> Column:
+    """An array of the nine captured fields from :func:`joined_groups`, or null when unmatched."""
+    return F.when(joined != line, F.split(joined, "\n", -1))
+
+
 def split_fields(line: Column, pattern: str = LINE_PATTERN) -> Column:
     """An array of the nine captured fields, or null when the line does not match."""
-    replaced = F.regexp_replace(line, F.lit(pattern), F.lit(_JOINED_GROUPS))
-    return F.when(replaced != line, F.split(replaced, "\n", -1))
+    return fields_of(line, joined_groups(line, pattern))
 
 
 def parse_utc(text: Column, layout: str) -> Column:

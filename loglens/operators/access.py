@@ -48,8 +48,13 @@ def parse_access_logs(
     Columns named in ``keep`` (for example the arrival time) are carried along.
     """
     pattern = fmt.LINE_PATTERN if strict else fmt.LENIENT_LINE_PATTERN
-    with_fields = lines.select(*keep, fmt.split_fields(F.col(value_col), pattern).alias("_f"))
-    parsed = with_fields.where(F.col("_f").isNotNull()).select(*keep, *_parsed_columns(F.col("_f"), apply_offset))
+    # The pattern is evaluated once per line. Unmatched lines are dropped by a
+    # generator (an empty array) rather than a filter: a filter would be pushed
+    # below the projection and evaluate the pattern again.
+    joined = lines.select(*keep, F.col(value_col).alias("_v"), fmt.joined_groups(F.col(value_col), pattern).alias("_j"))
+    fields = joined.select(*keep, fmt.fields_of(F.col("_v"), F.col("_j")).alias("_f"))
+    record = F.struct(*_parsed_columns(F.col("_f"), apply_offset))
+    parsed = fields.select(*keep, F.inline(F.when(F.col("_f").isNotNull(), F.array(record))))
     return parsed.where(F.col("ts").isNotNull())
 
 

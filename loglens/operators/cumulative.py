@@ -37,9 +37,12 @@ def cumulative_visitor_traffic(
     ``visitor_cols`` among the key's rows before ``t``. ``until`` defaults to
     the first slide after the latest row of ``logs`` (before ``keep`` applies).
 
-    Everything is reduced to per-(key, pane) counts before the per-key window
-    functions run, so a key's partition holds at most one row per slide of the
-    time span, however many rows the key has.
+    Only changes are shuffled: a pane adds its hits and bytes at its end and
+    removes them ``size`` later, and a visitor adds 1 at its first pane. Running
+    sums of these events per key give the values, which stay constant until the
+    key's next event, so each event row is expanded over the slides until the
+    next one after the last shuffle. A key's window partition holds at most three
+    events per pane it has rows in, however many rows that is.
     """
     check_window(size, slide)
     if until is None:
@@ -48,38 +51,37 @@ def cumulative_visitor_traffic(
         logs = logs.where(keep)
     rows = logs.select(key.alias("label"), *visitor_cols, F.col("bytes"), pane_end(F.col(time_col), slide).alias("t"))
     zero = F.lit(0).cast("long")
-    panes = rows.groupBy("label", "t").agg(
-        F.count(F.lit(1)).alias("p_hits"), F.sum("bytes").cast("long").alias("p_tx"), zero.alias("p_new")
-    )
+    panes = rows.groupBy("label", "t").agg(F.count(F.lit(1)).alias("h"), F.sum("bytes").cast("long").alias("b"))
     first_seen = (
         rows.groupBy("label", *visitor_cols)
         .agg(F.min("t").alias("t"))
         .groupBy("label", "t")
-        .agg(zero.alias("p_hits"), zero.alias("p_tx"), F.count(F.lit(1)).alias("p_new"))
-    )
-    grid = (
-        panes.groupBy("label")
-        .agg(F.min("t").alias("first_t"))
-        .select("label", F.explode(F.sequence("first_t", until, F.lit(slide).cast("long"))).alias("t"))
-        .select("label", "t", zero.alias("p_hits"), zero.alias("p_tx"), zero.alias("p_new"))
+        .agg(F.count(F.lit(1)).alias("v"))
     )
-    per_slide = (
-        grid.unionByName(panes)
-        .unionByName(first_seen)
+    events = (
+        panes.select("label", "t", F.col("h").alias("dh"), F.col("b").alias("db"), zero.alias("dv"))
+        .unionByName(panes.select("label", (F.col("t") + size).alias("t"), (-F.col("h")).alias("dh"),
+                                  (-F.col("b")).alias("db"), zero.alias("dv")))
+        .unionByName(first_seen.select("label", "t", zero.alias("dh"), zero.alias("db"), F.col("v").alias("dv")))
+        .where(F.col("t") <= until)
         .groupBy("label", "t")
-        .agg(F.sum("p_hits").alias("p_hits"), F.sum("p_tx").alias("p_tx"), F.sum("p_new").alias("p_new"))
+        .agg(F.sum("dh").alias("dh"), F.sum("db").alias("db"), F.sum("dv").alias("dv"))
     )
     order = Window.partitionBy("label").orderBy("t")
-    in_window = order.rangeBetween(-(size - slide), 0)
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = per_slide.where(F.col("t") <= until).select(
+    running = events.select(
         "label",
         "t",
-        F.sum("p_hits").over(in_window).cast("long").alias("hits"),
-        F.sum("p_tx").over(in_window).cast("long").alias("tx_amount"),
-        F.sum("p_new").over(so_far).cast("long").alias("visitors"),
+        F.sum("dh").over(so_far).cast("long").alias("hits"),
+        F.sum("db").over(so_far).cast("long").alias("tx_amount"),
+        F.sum("dv").over(so_far).cast("long").alias("visitors"),
+        F.lead("t").over(order).alias("next_t"),
+    )
+    last = F.least(F.coalesce(F.col("next_t") - slide, until), until)
+    slides = running.select(
+        "label", F.explode(F.sequence("t", last, F.lit(slide).cast("long"))).alias("t"), "hits", "tx_amount", "visitors"
     )
-    return out.select(
+    return slides.select(
         F.timestamp_seconds(F.col("t") - size).alias("window_start"),
         F.timestamp_seconds(F.col("t")).alias("window_end"),
         "label",

@@ -63,29 +63,40 @@ def traffic_by(
     return out.select(*cols, "visitors", *extra_sums)
 
 
+#: log2 of the sketch size. 2**14 buckets give a relative standard error near
+#: 0.7%, so a 5% miss is about seven standard errors away.
+SKETCH_LG_K = 14
+
+
+def visitor_hash(visitor_cols: Sequence[str]):
+    """A 64-bit hash of the visitor columns (a null column is part of the identity)."""
+    return F.xxhash64(*[F.col(c) for c in visitor_cols])
+
+
 def traffic_by_approx(
     logs: DataFrame,
     keys: Sequence[str],
     visitor_cols: Sequence[str] = FILING_VISITOR,
     bytes_col: str = "bytes",
-    rsd: float = 0.01,
+    lg_k: int = SKETCH_LG_K,
 ) -> DataFrame:
-    """As :func:`traffic_by`, with visitors estimated by HyperLogLog++ in one aggregation.
+    """As :func:`traffic_by`, with visitors estimated by an HLL sketch in one aggregation.
 
-    Hits and bytes stay exact. The estimate (relative standard deviation
-    ``rsd``) is capped at hits, since a group cannot have more visitors than rows.
-    A struct is hashed, so a null address is still a distinct value.
+    Hits and bytes stay exact. Small groups keep their sketch as a short list
+    of hashes, so memory grows with the distinct count only up to the fixed
+    sketch size. The estimate is capped at hits, since a group cannot have more
+    visitors than rows.
     """
     keys = list(keys)
     out = logs.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("hits"),
         F.sum(bytes_col).cast("long").alias("tx_amount"),
-        F.approx_count_distinct(F.struct(*visitor_cols), rsd).alias("_est"),
+        F.hll_sketch_agg(visitor_hash(visitor_cols), lg_k).alias("_sk"),
     )
     return out.select(
         *keys,
         "hits",
         "tx_amount",
         avg_half_up(F.col("tx_amount"), F.col("hits")).alias("avg_tx"),
-        F.least(F.col("_est"), F.col("hits")).alias("visitors"),
+        F.least(F.hll_sketch_estimate("_sk"), F.col("hits")).alias("visitors"),
     )

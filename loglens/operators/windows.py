@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.measures import avg_half_up
-from loglens.operators.traffic import ACCESS_VISITOR
+from loglens.operators.traffic import ACCESS_VISITOR, SKETCH_LG_K, visitor_hash
 
 WINDOWED_COLUMNS = ("window_start", "window_end", "label", "hits", "tx_amount", "avg_tx", "visitors")
 
@@ -91,20 +91,24 @@ def sliding_traffic_approx(
     size: int = 300,
     slide: int = 10,
     time_col: str = "ts",
-    rsd: float = 0.01,
+    lg_k: int = SKETCH_LG_K,
     bytes_col: str = "bytes",
 ) -> DataFrame:
-    """As :func:`sliding_traffic` with visitors estimated, in a single aggregation per window.
+    """As :func:`sliding_traffic` with visitors estimated: one aggregation per level, no visitor level.
 
-    One HyperLogLog++ sketch per (window, key) replaces the second aggregation
-    level, which keeps streaming state to one row per window and key. The
-    estimate is capped at hits.
+    Each pane keeps an HLL sketch of its visitors; a window merges the sketches
+    of its panes. Streaming state is then one row per pane or window and key,
+    whatever the number of visitors. The estimate is capped at hits.
     """
     check_window(size, slide)
-    out = logs.groupBy(F.window(time_col, _seconds(size), _seconds(slide)).alias("_w"), key.alias("label")).agg(
-        F.count(F.lit(1)).alias("hits"),
-        F.sum(bytes_col).cast("long").alias("tx_amount"),
-        F.approx_count_distinct(F.struct(*visitor_cols), rsd).alias("_est"),
+    rows = logs.select(time_col, key.alias("label"), visitor_hash(visitor_cols).alias("_v"), F.col(bytes_col).alias("_b"))
+    panes = rows.groupBy(F.window(time_col, _seconds(slide)).alias("_pane"), "label").agg(
+        F.count(F.lit(1)).alias("_h"), F.sum("_b").alias("_b"), F.hll_sketch_agg("_v", lg_k).alias("_sk")
+    )
+    out = panes.groupBy(F.window("_pane", _seconds(size), _seconds(slide)).alias("_w"), "label").agg(
+        F.sum("_h").cast("long").alias("hits"),
+        F.sum("_b").cast("long").alias("tx_amount"),
+        F.hll_union_agg("_sk").alias("_sk"),
     )
     return out.select(
         F.col("_w.start").alias("window_start"),
@@ -113,5 +117,5 @@ def sliding_traffic_approx(
         "hits",
         "tx_amount",
         avg_half_up(F.col("tx_amount"), F.col("hits")).alias("avg_tx"),
-        F.least(F.col("_est"), F.col("hits")).alias("visitors"),
+        F.least(F.hll_sketch_estimate("_sk"), F.col("hits")).alias("visitors"),
     )
