@@ -114,3 +114,16 @@ LINES_SCHEMA = StructType(
         StructField("value", StringType()),
     ]
 )
+
+#: A window row of a traffic monitor.
+WINDOWED_SCHEMA = StructType(
+    [
+        StructField("window_start", TimestampType()),
+        StructField("window_end", TimestampType()),
+        StructField("label", StringType()),
+        StructField("hits", LongType()),
+        StructField("tx_amount", LongType()),
+        StructField("avg_tx", DoubleType()),
+        StructField("visitors", LongType()),
+    ]
+)

@@ -43,12 +43,12 @@ def read_feed_files(spark: SparkSession, path: str, stream: bool = False, glob:
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Topic records landed as Parquet files, as a batch or as a file stream.
 
-    ``glob`` restricts which file names under ``path`` are read. A file stream
-    records the files it has consumed in its query's checkpoint, so a restart
-    continues after them.
+    Files are found in nested folders too; ``glob`` restricts which file names
+    under ``path`` are read. A file stream records the files it has consumed in
+    its query's checkpoint, so a restart continues after them.
     """
     reader = spark.readStream if stream else spark.read
-    reader = reader.schema(FEED_SCHEMA)
+    reader = reader.schema(FEED_SCHEMA).option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if stream and max_files_per_trigger:
