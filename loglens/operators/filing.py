@@ -32,18 +32,22 @@ def with_event_time(raw: DataFrame) -> DataFrame:
                         for c in _EVENT_COLUMNS])
 
 
-def is_complete(ts: Column | None = None) -> Column:
-    """True when every field a report may read is present: non-null, non-NaN, non-empty.
-
-    Never null, so ``~is_complete()`` selects exactly the rows that are dropped.
-    """
+def _all_present(ts: Column) -> Column:
     checks = [F.col(c).isNotNull() & (F.col(c) != "") for c in REQUIRED_TEXT]
     checks += [F.col(c).isNotNull() & ~F.isnan(F.col(c)) for c in REQUIRED_NUMBERS]
-    checks.append((ts if ts is not None else F.col("ts")).isNotNull())
+    checks.append(ts.isNotNull())
     cond = checks[0]
     for c in checks[1:]:
         cond = cond & c
-    return F.coalesce(cond, F.lit(False))
+    return cond
+
+
+def is_complete(ts: Column | None = None) -> Column:
+    """True when every field a report may read is present: non-null, non-NaN, non-empty.
+
+    Never null, so ``~is_complete()`` selects exactly the rows that are dropped.
+    """
+    return F.coalesce(_all_present(ts if ts is not None else F.col("ts")), F.lit(False))
 
 
 def drop_incomplete(df: DataFrame) -> DataFrame:
@@ -52,7 +56,9 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
     Every column is checked, including ones no report reads; a null zone or
     browser never drops a row (they are gone by now). Repeats are all kept.
     """
-    return df.where(is_complete())
+    # A plain conjunction (null counts as false in a filter) lets the not-null
+    # checks reach the Parquet scan as pushed filters.
+    return df.where(_all_present(F.col("ts")))
 
 
 def _truncate(c: str, to: str) -> Column:
