@@ -25,9 +25,10 @@ def top_k(windowed: DataFrame, k: int = 15, label: str = "label", partition: tup
 def top_overall(report: DataFrame, k: int = 15, label: str = "label") -> DataFrame:
     """The ``k`` rows with most hits overall, ties by label, with ``rank`` first.
 
-    The filter on a global row number is planned as a per-partition group limit,
-    so only ``k`` rows per partition reach the final single-partition ranking.
+    Planned as a take-ordered: each partition keeps its own ``k`` best rows and
+    only those are merged, so the ranking never gathers the whole report in
+    one task. The rank is then numbered over the ``k`` rows left.
     """
-    order = Window.orderBy(F.col("hits").desc(), F.col(label).asc_nulls_first())
-    ranked = report.select(F.row_number().over(order).cast("int").alias("rank"), *report.columns)
-    return ranked.where(F.col("rank") <= k)
+    order = [F.col("hits").desc(), F.col(label).asc_nulls_first()]
+    best = report.orderBy(*order).limit(k)
+    return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *report.columns)

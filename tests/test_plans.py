@@ -63,9 +63,9 @@ def test_summary_reuses_the_report(spark, sf0001):
     assert "ReusedExchange" in plan
 
 
-def test_top_k_is_a_group_limit(spark, sf0001):
+def test_top_k_keeps_only_k_rows_per_partition(spark, sf0001):
     assert "WindowGroupLimit" in _plan(access.top_urls_window(spark, sf0001))
-    assert "WindowGroupLimit" in _plan(downloads.top_ips_report(spark, sf0001))
+    assert "TakeOrderedAndProject" in _plan(downloads.top_ips_report(spark, sf0001))
 
 
 def test_visitors_are_pre_aggregated_map_side(spark, sf0001):
