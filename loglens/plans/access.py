@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.status import monitor_class
 from loglens.operators import alerts as al
-from loglens.operators.access import access_rejects, parse_access_logs, with_request_url
+from loglens.operators.access import access_rejects, errors_only, parse_access_logs, with_request_url
 from loglens.operators.cumulative import cumulative_visitor_traffic
 from loglens.operators.ranking import rank_by_hits, top_k
 from loglens.operators.windows import sliding_traffic, sliding_traffic_approx
@@ -213,3 +213,8 @@ def cumulative_visitors_not_found(spark: SparkSession, data_dir: str) -> DataFra
     access = _access(spark, data_dir)
     until = al.horizon(access)
     return cumulative_visitor_traffic(with_request_url(access), F.col("url"), keep=_is_404(), until=until)
+
+
+def access_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed records answered with a client or server error (400-599)."""
+    return errors_only(_access(spark, data_dir))

@@ -217,3 +217,5 @@ CUMULATIVE_STATUS_MONITOR = _cumulative(_MONITOR_CLASS)
 CUMULATIVE_URL_MONITOR = _cumulative("url", "url IS NOT NULL")
 CUMULATIVE_IP_MONITOR = _cumulative("ip", visitor="agent")
 CUMULATIVE_NOT_FOUND_MONITOR = _cumulative("url", "url IS NOT NULL AND status = 404")
+
+ERROR_RECORDS = "WITH " + _parsed(LINE_PATTERN) + f"\nSELECT {_COLUMNS} FROM parsed WHERE status BETWEEN 400 AND 599\n"

@@ -16,7 +16,7 @@ from loglens.functions.timefmt import hour_start, utc_text
 from loglens.operators.access import not_found
 from loglens.operators.filing import clean_filing_log, drop_incomplete, filing_rejects, with_event_time
 from loglens.operators.ranking import top_overall
-from loglens.operators.summary import with_summary
+from loglens.operators.summary import compact, sort_report, with_summary
 from loglens.operators.traffic import FILING_VISITOR, traffic_by, traffic_by_approx
 from loglens.sources.tables import DOWNLOAD_LOG, read_table
 
@@ -234,3 +234,48 @@ def top_not_found_documents_report(spark: SparkSession, data_dir: str) -> DataFr
 def report_with_summary(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A named report of the cleaned log with its Min, Max and Sum rows, in output order."""
     return with_summary(named_report(_clean(spark, data_dir), name))
+
+
+def report_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A named report of the cleaned log: its rows only, in no particular order."""
+    return named_report(_clean(spark, data_dir), name)
+
+
+def report_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per report status class: hits, bytes, average bytes, visitors."""
+    return report_rows(spark, data_dir, "status")
+
+
+def report_ip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client address."""
+    return report_rows(spark, data_dir, "ip")
+
+
+def report_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document."""
+    return report_rows(spark, data_dir, "doc")
+
+
+def report_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exact second."""
+    return report_rows(spark, data_dir, "datetime")
+
+
+def report_not_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, 404 responses only."""
+    return report_rows(spark, data_dir, "not-found")
+
+
+def report_general(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one row of site totals."""
+    return general_report(_clean(spark, data_dir))
+
+
+def report_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status report in compact form (label, hits, visitors), by hits ascending."""
+    return compact(sort_report(status_report(_clean(spark, data_dir))))
+
+
+def filing_not_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the cleaned log answered 404."""
+    return not_found(_clean(spark, data_dir))

@@ -164,3 +164,23 @@ TOP_NOT_FOUND_DOCUMENTS = _top(
 )
 
 TOP_ADDRESSES = _top(f"SELECT ip, {_MEASURES} FROM clean GROUP BY ip", "ip")
+
+
+def _rows(report_cte: str) -> str:
+    return "WITH " + _CLEAN + ",\nreport AS (" + report_cte + f""")
+SELECT label, hits, tx_amount, {_avg('tx_amount', 'hits')} AS avg_tx, visitors FROM report
+"""
+
+
+STATUS_REPORT = _rows(f"SELECT {_REPORT_CLASS} AS label, {_MEASURES} FROM clean GROUP BY 1")
+IP_REPORT = _rows(f"SELECT ip AS label, {_MEASURES} FROM clean GROUP BY ip")
+DOCUMENT_REPORT = _rows(f"SELECT {_DOC_LABEL} AS label, {_MEASURES} FROM clean GROUP BY cik, accession, extension")
+DATETIME_REPORT = _rows(f"SELECT strftime(ts, '%Y-%m-%d %H:%M:%S') AS label, {_MEASURES} FROM clean GROUP BY ts")
+NOT_FOUND_REPORT = _rows(
+    f"SELECT {_DOC_LABEL} AS label, {_MEASURES} FROM clean WHERE status = 404 GROUP BY cik, accession, extension"
+)
+COMPACT_STATUS_REPORT = "WITH " + _CLEAN + f"""
+SELECT {_REPORT_CLASS} AS label, count(*)::BIGINT AS hits, count(DISTINCT (ip, ts, crawler))::BIGINT AS visitors
+FROM clean GROUP BY 1
+"""
+NOT_FOUND_ROWS = "WITH " + _CLEAN + "\nSELECT * FROM clean WHERE status = 404\n"

@@ -20,6 +20,14 @@ def _clean(spark, d):
 
 
 CASES = {
+    "report_status_rows": (downloads.report_status, downloads_sql.STATUS_REPORT),
+    "report_ip_rows": (downloads.report_ip, downloads_sql.IP_REPORT),
+    "report_document_rows": (downloads.report_document, downloads_sql.DOCUMENT_REPORT),
+    "report_datetime_rows": (downloads.report_datetime, downloads_sql.DATETIME_REPORT),
+    "report_not_found_rows": (downloads.report_not_found, downloads_sql.NOT_FOUND_REPORT),
+    "report_compact": (downloads.report_compact, downloads_sql.COMPACT_STATUS_REPORT),
+    "filter_not_found": (downloads.filing_not_found, downloads_sql.NOT_FOUND_ROWS),
+    "filter_errors": (access.access_errors, access_sql.ERROR_RECORDS),
     "filing_event_time": (downloads.filing_event_time, downloads_sql.LOG_WITH_EVENT_TIME),
     "filing_complete_rows": (downloads.filing_complete_rows, downloads_sql.COMPLETE_LOG_ROWS),
     "filing_clean": (_clean, downloads_sql.CLEAN_LOG),
