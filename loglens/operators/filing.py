@@ -32,10 +32,9 @@ def with_event_time(raw: DataFrame) -> DataFrame:
                         for c in _EVENT_COLUMNS])
 
 
-def _all_present(ts: Column) -> Column:
+def _fields_present() -> Column:
     checks = [F.col(c).isNotNull() & (F.col(c) != "") for c in REQUIRED_TEXT]
     checks += [F.col(c).isNotNull() & ~F.isnan(F.col(c)) for c in REQUIRED_NUMBERS]
-    checks.append(ts.isNotNull())
     cond = checks[0]
     for c in checks[1:]:
         cond = cond & c
@@ -47,7 +46,8 @@ def is_complete(ts: Column | None = None) -> Column:
 
     Never null, so ``~is_complete()`` selects exactly the rows that are dropped.
     """
-    return F.coalesce(_all_present(ts if ts is not None else F.col("ts")), F.lit(False))
+    ts = ts if ts is not None else F.col("ts")
+    return F.coalesce(_fields_present() & ts.isNotNull(), F.lit(False))
 
 
 def drop_incomplete(df: DataFrame) -> DataFrame:
@@ -55,10 +55,15 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
 
     Every column is checked, including ones no report reads; a null zone or
     browser never drops a row (they are gone by now). Repeats are all kept.
+
+    The field checks are a plain filter, so their not-null parts reach the
+    Parquet scan. The time check is made by a generator instead: a filter on
+    ``ts`` would be pushed below the projection that parses it and parse every
+    time twice.
     """
-    # A plain conjunction (null counts as false in a filter) lets the not-null
-    # checks reach the Parquet scan as pushed filters.
-    return df.where(_all_present(F.col("ts")))
+    present = df.where(_fields_present())
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return present.select(F.inline(F.when(F.col("ts").isNotNull(), F.array(row))))
 
 
 def _truncate(c: str, to: str) -> Column:

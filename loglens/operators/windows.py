@@ -39,9 +39,12 @@ def sliding_traffic(
     time_col: str = "ts",
     keep: Column | None = None,
     bytes_col: str = "bytes",
+    extra_keys: Sequence[str] = (),
 ) -> DataFrame:
     """Per window and ``key``: hits, tx_amount, avg_tx and exact visitors.
 
+    ``extra_keys`` are further grouping columns, placed before ``label``.
+
     ``keep`` restricts the counted rows (for example to 404s). On a batch it is
     a plain filter. On a stream a filter would be pushed below the watermark and
     stop other rows from advancing event time, so there the key of other rows is
@@ -59,14 +62,15 @@ def sliding_traffic(
         hit = F.when(keep, F.lit(1)).otherwise(F.lit(0))
         sent = F.when(keep, F.col(bytes_col)).otherwise(F.lit(0))
     visitors = list(visitor_cols)
-    rows = logs.select(time_col, key.alias("label"), *visitors, hit.alias("_h"), sent.alias("_b"))
-    panes = rows.groupBy(F.window(time_col, _seconds(slide)).alias("_pane"), "label", *visitors).agg(
+    keys = [*extra_keys, "label"]
+    rows = logs.select(time_col, *extra_keys, key.alias("label"), *visitors, hit.alias("_h"), sent.alias("_b"))
+    panes = rows.groupBy(F.window(time_col, _seconds(slide)).alias("_pane"), *keys, *visitors).agg(
         F.sum("_h").alias("_h"), F.sum("_b").alias("_b")
     )
     spread = panes.groupBy(
-        F.window("_pane", _seconds(size), _seconds(slide)).alias("_w"), "label", *visitors
+        F.window("_pane", _seconds(size), _seconds(slide)).alias("_w"), *keys, *visitors
     ).agg(F.sum("_h").alias("_h"), F.sum("_b").alias("_b"))
-    out = spread.groupBy("_w", "label").agg(
+    out = spread.groupBy("_w", *keys).agg(
         F.sum("_h").cast("long").alias("hits"),
         F.sum("_b").cast("long").alias("tx_amount"),
         F.count(F.lit(1)).alias("visitors"),
@@ -74,6 +78,7 @@ def sliding_traffic(
     if keep is not None:
         out = out.where(F.col("hits") > 0)
     return out.select(
+        *extra_keys,
         F.col("_w.start").alias("window_start"),
         F.col("_w.end").alias("window_end"),
         "label",

@@ -18,6 +18,7 @@ from loglens.operators import alerts as al
 from loglens.operators.access import access_rejects, errors_only, parse_access_logs, with_request_url
 from loglens.operators.cumulative import cumulative_visitor_traffic
 from loglens.operators.ranking import rank_by_hits, top_k
+from loglens.functions.access_format import request_url as fmt_url
 from loglens.operators.windows import sliding_traffic, sliding_traffic_approx
 from loglens.sources.access import message_lines
 from loglens.sources.tables import ACCESS_FEED, read_table
@@ -59,12 +60,29 @@ def monitor(access: DataFrame, name: str) -> DataFrame:
 
 
 def common_monitors(access: DataFrame) -> DataFrame:
-    """The four monitors' rows in one table, tagged by ``monitor``."""
-    out = None
-    for name in COMMON_MONITORS:
-        part = monitor(access, name).select(F.lit(name).alias("monitor"), "*")
-        out = part if out is None else out.unionByName(part)
-    return out
+    """The four monitors' rows in one table, tagged by ``monitor``, from one pass over the log.
+
+    Each record is given the (monitor, label) keys it counts under: its status
+    class, its address, and its URL when it has one (also under the missing-URL
+    monitor when answered 404). The address monitor's visitors (distinct agents
+    per address) equal distinct (address, agent) pairs within one address, so
+    all four share one visitor identity and one sliding aggregation. On a
+    stream use :func:`monitor` per monitor, so each has its own output.
+    """
+    url = fmt_url(F.col("request"))
+    tagged = F.filter(
+        F.array(
+            F.struct(F.lit("status").alias("monitor"), monitor_class(F.col("status")).alias("label")),
+            F.when(url.isNotNull(), F.struct(F.lit("url").alias("monitor"), url.alias("label"))),
+            F.struct(F.lit("ip").alias("monitor"), F.col("ip").alias("label")),
+            F.when(url.isNotNull() & _is_404(), F.struct(F.lit("not_found").alias("monitor"), url.alias("label"))),
+        ),
+        lambda k: k.isNotNull(),
+    )
+    keyed = access.select("ts", "ip", "agent", "bytes", F.explode(tagged).alias("_k")).select(
+        "ts", "ip", "agent", "bytes", F.col("_k.monitor").alias("monitor"), F.col("_k.label").alias("_label")
+    )
+    return sliding_traffic(keyed, F.col("_label"), extra_keys=("monitor",))
 
 
 # Entry points over a data folder ------------------------------------------------
