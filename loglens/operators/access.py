@@ -59,10 +59,16 @@ def parse_access_logs(
 
 
 def access_rejects(messages: DataFrame, value_col: str = "value", keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
-    """Messages whose line :func:`parse_access_logs` drops (null, unmatched or bad time)."""
-    fields = fmt.split_fields(F.col(value_col), fmt.LINE_PATTERN)
-    ts = fmt.time_ignoring_offset(F.get(fields, fmt.FIELDS.index("time")))
-    return messages.where(F.coalesce(ts.isNull(), F.lit(True))).select(*keep, value_col)
+    """Messages whose line :func:`parse_access_logs` drops (null, unmatched or bad time).
+
+    As in the parser, the pattern is evaluated once per message and the rows
+    are selected by a generator, which the pattern cannot be pushed through.
+    """
+    joined = messages.select(*keep, F.col(value_col).alias("_v"), fmt.joined_groups(F.col(value_col)).alias("_j"))
+    fields = joined.select(*keep, "_v", fmt.fields_of(F.col("_v"), F.col("_j")).alias("_f"))
+    ts = fmt.time_ignoring_offset(F.get(F.col("_f"), fmt.FIELDS.index("time")))
+    row = F.struct(*[F.col(c) for c in keep], F.col("_v").alias(value_col))
+    return fields.select(F.inline(F.when(F.coalesce(ts.isNull(), F.lit(True)), F.array(row))))
 
 
 def with_request_url(access: DataFrame) -> DataFrame:

@@ -9,8 +9,11 @@ from pyspark.sql import SparkSession
 
 #: Settings every loglens session wants: UTC wall clock (all log times are UTC),
 #: adaptive execution so shuffle partition counts and skewed partitions are fixed
-#: at run time, and no web UI.
+#: at run time, streaming state in RocksDB (off-heap, spills to local disk, so
+#: large window state does not live on the JVM heap), and no web UI.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -49,6 +49,11 @@ def test_access_queries_read_only_the_line(spark, sf0001):
 
 def test_pattern_is_evaluated_once_per_line(spark, sf0001):
     assert _plan(access.access_parse(spark, sf0001)).count("regexp_replace") == 1
+    assert _plan(access.access_parse_rejects(spark, sf0001)).count("regexp_replace") == 1
+
+
+def test_event_time_is_parsed_once_per_row(spark, sf0001):
+    assert _plan(downloads.report_filer(spark, sf0001)).count("gettimestamp") == 1
 
 
 def test_report_scans_only_needed_columns(spark, sf0001):

@@ -8,7 +8,8 @@ import os
 from pyspark.sql import functions as F
 
 from loglens.operators import alerts as al
-from loglens.operators.access import parse_access_logs
+from loglens.operators.access import parse_access_logs, with_request_url
+from loglens.operators.windows import sliding_traffic_approx
 from loglens.plans import access
 from loglens.schemas import ACCESS_SCHEMA, WINDOWED_SCHEMA
 from loglens.sinks.files import read_written_csv
@@ -152,3 +153,14 @@ def test_monitor_job_writes_one_folder_per_output(spark, tmp_dir):
     status = spark.read.option("header", "true").csv(f"{tmp_dir}/out/status-watcher")
     assert status.columns[:3] == ["window_start", "window_end", "label"]
     assert spark.read.option("header", "true").csv(f"{tmp_dir}/out/ip-blacklist").count() == 60
+
+
+def test_estimated_monitor_runs_on_a_stream(spark, tmp_dir):
+    lines = _traffic(200) + [_sentinel()]
+    _land(spark, f"{tmp_dir}/in", "a", lines)
+    stream = with_request_url(sj.parsed_stream(read_feed_files(spark, f"{tmp_dir}/in", stream=True)))
+    got = _run_to_end(sliding_traffic_approx(stream, F.col("url")), f"{tmp_dir}/cp", "t_approx")
+    want = access.url_monitor(parse_access_logs(message_lines(feed_rows(spark, lines[:-1]))))
+    assert got.count() == want.count()
+    # few visitors per window: the sketch is exact at these counts
+    assert got.exceptAll(want).count() == 0
