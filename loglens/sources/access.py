@@ -29,7 +29,12 @@ def read_access_topic(
         .options(**options)
         .load()
     )
-    return stream.select(
+    return kafka_records(stream)
+
+
+def kafka_records(records: DataFrame) -> DataFrame:
+    """Kafka source rows (binary key and value, ``timestamp``) in the feed's record layout."""
+    return records.select(
         "offset",
         "partition",
         F.col("timestamp").alias("kafka_ts"),

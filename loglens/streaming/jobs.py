@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglens.operators import alerts as al
@@ -29,7 +30,7 @@ from loglens.schemas import ACCESS_SCHEMA
 from loglens.session import work_path
 from loglens.sources.access import message_lines, read_feed_files
 from loglens.sources.filing import CSV_DIALECT
-from loglens.sources.tables import ACCESS_FEED
+from loglens.sources.tables import ACCESS_FEED, is_directory, table_path
 
 #: Default lateness allowed before a window is closed.
 WATERMARK_DELAY = "10 seconds"
@@ -180,18 +181,26 @@ def run_monitors(
 
 
 def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    # A table written by Spark is a folder of part files; a single landed file
+    # is streamed from its folder, restricted to its name.
+    path = table_path(data_dir, ACCESS_FEED)
+    if is_directory(spark, path):
+        return read_feed_files(spark, path, stream=True)
     return read_feed_files(spark, data_dir, stream=True, glob=f"{ACCESS_FEED}.parquet")
 
 
 def access_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic message's value as a line, consumed as a stream from the earliest record.
+    """Each topic message's value as a line, in offset order within a partition.
+
+    The topic is consumed as a stream from the earliest record.
 
     The stream's checkpoint records what was consumed; the lines land in a
     Parquet folder under the shared checkpoint folder and are returned from there.
     """
     root = work_path(spark, "feed-lines")
+    records = _feed_stream(spark, data_dir)
     query = (
-        message_lines(_feed_stream(spark, data_dir))
+        records.select("partition", "offset", F.col("value").cast("string").alias("value"))
         .writeStream.format("parquet")
         .option("checkpointLocation", f"{root}/checkpoint")
         .option("path", f"{root}/lines")
@@ -199,7 +208,8 @@ def access_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/lines")
+    # Partition and offset are kept in the landed lines only to return them in topic order.
+    return spark.read.parquet(f"{root}/lines").orderBy("partition", "offset").select("value")
 
 
 def access_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
