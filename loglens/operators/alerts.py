@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.status import is_error
-from loglens.operators.windows import _seconds, check_window
+from loglens.operators.windows import _seconds, check_window, pane_end
 
 #: Message of a denial-of-service alert.
 DOS_MESSAGE = "Dos Attack!"
@@ -64,11 +64,6 @@ def ip_blacklist(alerts: DataFrame) -> DataFrame:
     return alerts.groupBy("ip").agg(F.min("window_end").alias("first_listed"))
 
 
-def pane_end(ts: Column, slide: int) -> Column:
-    """Epoch second of the first multiple of ``slide`` strictly after ``ts``."""
-    return (F.floor(F.unix_seconds(ts) / slide) + 1).cast("long") * slide
-
-
 def horizon(logs: DataFrame, slide: int = 10, time_col: str = "ts") -> Column:
     """The first multiple of ``slide`` after the latest time in ``logs``, as a scalar subquery."""
     return logs.agg(pane_end(F.max(time_col), slide).alias("until")).scalar()

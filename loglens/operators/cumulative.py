@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.measures import avg_half_up
-from loglens.operators.alerts import horizon, pane_end
+from loglens.operators.alerts import horizon
+from loglens.operators.windows import check_window, pane_end
 from loglens.operators.traffic import ACCESS_VISITOR
-from loglens.operators.windows import check_window
 
 
 def cumulative_visitor_traffic(

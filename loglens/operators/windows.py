@@ -2,22 +2,34 @@
 
 Windows are ``[start, end)``, aligned to the epoch, ``size`` long and starting
 every ``slide``. A row belongs to ``size / slide`` windows, so windowing raw rows
-copies each row that many times. Instead rows are first combined into
-slide-long panes per (key, visitor), and only the pane rows are spread over
-their windows; the result is identical because a pane lies wholly inside every
-window that contains any of it.
+copies each row that many times. Both plans here avoid that:
+
+* batches are computed from change events per key (a pane's hits enter and
+  leave, a visitor's covered stretch starts and ends), so nothing is copied
+  into every window;
+* streams combine rows into slide-long panes per key and visitor first and
+  spread only pane rows over their windows, which suits append-mode state.
+
+A pane lies wholly inside every window that contains any of it, so both give
+exactly the rows of windowing each row directly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.measures import avg_half_up
 from loglens.operators.traffic import ACCESS_VISITOR, SKETCH_LG_K, visitor_hash
 
+
+def pane_end(ts: Column, slide: int) -> Column:
+    """Epoch second of the first multiple of ``slide`` strictly after ``ts``: the end of its pane."""
+    return (F.floor(F.unix_seconds(ts) / slide) + 1).cast("long") * slide
+
+
 WINDOWED_COLUMNS = ("window_start", "window_end", "label", "hits", "tx_amount", "avg_tx", "visitors")
 
 
@@ -43,20 +55,127 @@ def sliding_traffic(
 ) -> DataFrame:
     """Per window and ``key``: hits, tx_amount, avg_tx and exact visitors.
 
-    ``extra_keys`` are further grouping columns, placed before ``label``.
+    ``keep`` restricts the counted rows (for example to 404s). ``extra_keys``
+    are further grouping columns, placed before ``label``. A streaming input
+    must carry a watermark on ``time_col``.
 
-    ``keep`` restricts the counted rows (for example to 404s). On a batch it is
-    a plain filter. On a stream a filter would be pushed below the watermark and
-    stop other rows from advancing event time, so there the key of other rows is
-    masked to null and their hits to zero, and groups without hits are removed
-    at the end; ``key`` must then be non-null for kept rows.
-    A streaming input must carry a watermark on ``time_col``.
+    A batch is computed from change events (see :func:`_sliding_by_events`);
+    a stream by spreading panes over their windows (see :func:`_sliding_by_panes`).
+    Both give the same rows.
     """
     check_window(size, slide)
+    if logs.isStreaming:
+        return _sliding_by_panes(logs, key, visitor_cols, size, slide, time_col, keep, bytes_col, extra_keys)
+    if keep is not None:
+        logs = logs.where(keep)
+    return _sliding_by_events(logs, key, visitor_cols, size, slide, time_col, bytes_col, extra_keys)
+
+
+def _sliding_by_events(
+    logs: DataFrame,
+    key: Column,
+    visitor_cols: Sequence[str],
+    size: int,
+    slide: int,
+    time_col: str,
+    bytes_col: str,
+    extra_keys: Sequence[str],
+) -> DataFrame:
+    """Sliding measures from change events, without copying rows into every window.
+
+    With ``t`` a window's end (a multiple of ``slide``), a row lies in the
+    windows ``t`` from its pane end ``p`` to ``p + size - slide``. So a pane's
+    hits and bytes enter at ``p`` and leave at ``p + size``; a visitor's panes
+    merge into covered stretches (a gap of more than ``size`` starts a new one),
+    and each stretch adds 1 at its start and removes it ``size`` after its last
+    pane. Running sums of the events per key give every window's values; they
+    stay constant until the key's next event, so each stretch with hits is
+    expanded over its windows only at the end.
+
+    Every shuffle carries at most a few rows per distinct (key, visitor, pane),
+    and the per-key running sums hold at most three events per pane of the time
+    span, however many rows a key has.
+    """
+    keys = [*extra_keys, "label"]
+    visitors = list(visitor_cols)
+    rows = logs.select(*extra_keys, key.alias("label"), *visitors, F.col(bytes_col).alias("_b"),
+                       pane_end(F.col(time_col), slide).alias("t"))
+    per_visitor = rows.groupBy(*keys, *visitors, "t").agg(F.count(F.lit(1)).alias("_h"), F.sum("_b").alias("_b"))
+    per_key = per_visitor.groupBy(*keys, "t").agg(F.sum("_h").alias("_h"), F.sum("_b").alias("_b"))
+
+    visitor_order = Window.partitionBy(*keys, *visitors).orderBy("t")
+    stretches = per_visitor.select(
+        *keys, "t", F.lag("t").over(visitor_order).alias("_prev"), F.lead("t").over(visitor_order).alias("_next")
+    )
+    zero = F.lit(0).cast("long")
+    one = F.lit(1).cast("long")
+    events = (
+        per_key.select(*keys, "t", F.col("_h").alias("dh"), F.col("_b").alias("db"), zero.alias("dv"))
+        .unionByName(per_key.select(*keys, (F.col("t") + size).alias("t"), (-F.col("_h")).alias("dh"),
+                                    (-F.col("_b")).alias("db"), zero.alias("dv")))
+        .unionByName(stretches.where(F.col("_prev").isNull() | (F.col("t") - F.col("_prev") > size))
+                     .select(*keys, "t", zero.alias("dh"), zero.alias("db"), one.alias("dv")))
+        .unionByName(stretches.where(F.col("_next").isNull() | (F.col("_next") - F.col("t") > size))
+                     .select(*keys, (F.col("t") + size).alias("t"), zero.alias("dh"), zero.alias("db"),
+                             (-one).alias("dv")))
+        .groupBy(*keys, "t")
+        .agg(F.sum("dh").alias("dh"), F.sum("db").alias("db"), F.sum("dv").alias("dv"))
+    )
+    key_order = Window.partitionBy(*keys).orderBy("t")
+    so_far = key_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = events.select(
+        *keys,
+        "t",
+        F.sum("dh").over(so_far).cast("long").alias("hits"),
+        F.sum("db").over(so_far).cast("long").alias("tx_amount"),
+        F.sum("dv").over(so_far).cast("long").alias("visitors"),
+        F.lead("t").over(key_order).alias("_next"),
+    )
+    # Every pane's hits leave again, so a stretch with hits always has a next event.
+    busy = running.where(F.col("hits") > 0)
+    slides = busy.select(
+        *keys,
+        F.explode(F.sequence("t", F.col("_next") - slide, F.lit(slide).cast("long"))).alias("t"),
+        "hits",
+        "tx_amount",
+        "visitors",
+    )
+    return slides.select(
+        *extra_keys,
+        F.timestamp_seconds(F.col("t") - size).alias("window_start"),
+        F.timestamp_seconds(F.col("t")).alias("window_end"),
+        "label",
+        "hits",
+        "tx_amount",
+        avg_half_up(F.col("tx_amount"), F.col("hits")).alias("avg_tx"),
+        "visitors",
+    )
+
+
+def _sliding_by_panes(
+    logs: DataFrame,
+    key: Column,
+    visitor_cols: Sequence[str],
+    size: int,
+    slide: int,
+    time_col: str,
+    keep: Column | None,
+    bytes_col: str,
+    extra_keys: Sequence[str],
+) -> DataFrame:
+    """Sliding measures by spreading slide-long panes over their windows (streams).
+
+    Rows are combined per pane, key and visitor, pane rows are spread over the
+    windows that contain them, then visitors are counted per window and key;
+    each level is an append-mode aggregation closed by the watermark.
+
+    On a stream a ``keep`` filter would be pushed below the watermark and stop
+    other rows from advancing event time, so the key of other rows is masked
+    to null and their hits to zero, and groups without hits are removed at the
+    end; ``key`` must then be non-null for kept rows.
+    """
     hit: Column = F.lit(1)
     sent: Column = F.col(bytes_col)
-    if keep is not None and not logs.isStreaming:
-        logs, keep = logs.where(keep), None
     if keep is not None:
         key = F.when(keep, key)
         hit = F.when(keep, F.lit(1)).otherwise(F.lit(0))
