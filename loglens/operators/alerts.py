@@ -50,12 +50,51 @@ def brute_force_alerts(
 ) -> DataFrame:
     """Every window and address with more than ``threshold`` errors from that address.
 
-    Rows with a null address form one address of their own.
+    Rows with a null address form one address of their own. A stream spreads
+    per-pane counts over the windows; a batch uses :func:`_errors_over_threshold`.
     """
-    return (
-        windowed_errors(logs, size, slide, by_ip=True, time_col=time_col)
-        .where(F.col("errors") > threshold)
-        .withColumn("message", F.lit(BRUTE_FORCE_MESSAGE))
+    if logs.isStreaming:
+        alerts = windowed_errors(logs, size, slide, by_ip=True, time_col=time_col).where(F.col("errors") > threshold)
+    else:
+        alerts = _errors_over_threshold(logs, threshold, size, slide, time_col)
+    return alerts.withColumn("message", F.lit(BRUTE_FORCE_MESSAGE))
+
+
+def _errors_over_threshold(logs: DataFrame, threshold: int, size: int, slide: int, time_col: str) -> DataFrame:
+    """Windows and addresses over ``threshold`` errors, from change events per address.
+
+    An address's errors of one pane count in the windows ending from the pane's
+    end to ``size - slide`` later: they enter at the pane end and leave ``size``
+    after it. A running sum of these events per address gives the count of
+    every window, constant until the next event, so only stretches over the
+    threshold are expanded into windows. The per-address window function holds
+    at most two events per pane in which the address erred.
+    """
+    check_window(size, slide)
+    errs = logs.where(is_error(F.col("status"))).select("ip", pane_end(F.col(time_col), slide).alias("t"))
+    per_pane = errs.groupBy("ip", "t").agg(F.count(F.lit(1)).alias("n"))
+    events = (
+        per_pane.unionByName(per_pane.select("ip", (F.col("t") + size).alias("t"), (-F.col("n")).alias("n")))
+        .groupBy("ip", "t")
+        .agg(F.sum("n").alias("n"))
+    )
+    order = Window.partitionBy("ip").orderBy("t")
+    running = events.select(
+        "ip",
+        "t",
+        F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("long").alias("errors"),
+        F.lead("t").over(order).alias("next_t"),
+    )
+    # Every pane's errors leave again, so a stretch over the threshold always has a next event.
+    over = running.where(F.col("errors") > threshold)
+    slides = over.select(
+        "ip", "errors", F.explode(F.sequence("t", F.col("next_t") - slide, F.lit(slide).cast("long"))).alias("t")
+    )
+    return slides.select(
+        F.timestamp_seconds(F.col("t") - size).alias("window_start"),
+        F.timestamp_seconds(F.col("t")).alias("window_end"),
+        "ip",
+        "errors",
     )
 
 
