@@ -14,11 +14,11 @@ sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from loglens.session import get_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from loglens.session import get_session
+
     scratch = tempfile.mkdtemp(prefix="run-tests-")
     session = get_session(
         app_name="loglens-tests",

@@ -1,4 +1,7 @@
-"""Builders of small input tables for unit tests."""
+"""Builders of small input tables for unit tests.
+
+Every address, time, filing id and log line here is made up for the tests.
+"""
 
 from __future__ import annotations
 

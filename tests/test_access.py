@@ -1,4 +1,7 @@
-"""Parsing of access-log lines, on hand-built lines."""
+"""Parsing of access-log lines, on hand-built lines.
+
+The lines are made up for the tests; many are deliberately malformed.
+"""
 
 from __future__ import annotations
 

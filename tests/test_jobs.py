@@ -13,6 +13,7 @@ from loglens.operators.filing import clean_filing_log
 from loglens.plans.downloads import REPORT_NAMES
 from loglens.sources.filing import read_filing_csv, read_log_lines
 
+# Log lines made up for the tests, some deliberately malformed.
 HEADER = "ip,date,time,zone,cik,accession,extension,code,size,idx,norefer,noagent,find,crawler,browser"
 ROWS = [
     "10.0.0.abc,2024-01-01,00:00:01,0.0,1007.0,0000000000-24-000002,.txt,200.0,100.0,0.0,0.0,0.0,7.0,0.0,",

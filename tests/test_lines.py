@@ -8,6 +8,7 @@ from loglens.operators.lines import ingest_filing_lines
 from loglens.plans.volume import SEVEN_FIELD_VISITOR, status_volume_report, volume_lines
 from tests.rows import lines_df
 
+# Log lines made up for the tests, some deliberately malformed.
 HEADER = "ip,date,time,zone,cik,accession,extension,code,size,idx,norefer,noagent,find,crawler,browser"
 LINE = "1.2.3.abc,2025-06-02,24:00:07,0.0,1007.0,0000000000-24-000002,.txt,200.0,{size},1.0,0.0,0.0,7.0,0.0,"
 

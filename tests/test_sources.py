@@ -1,4 +1,4 @@
-"""Readers: the Kafka record projection and the landed topic files."""
+"""Readers: the Kafka record projection and the landed topic files (records made up for the tests)."""
 
 from __future__ import annotations
 
