@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from loglens.operators import alerts as al
@@ -164,3 +165,20 @@ def test_estimated_monitor_runs_on_a_stream(spark, tmp_dir):
     assert got.count() == want.count()
     # few visitors per window: the sketch is exact at these counts
     assert got.exceptAll(want).count() == 0
+
+
+def test_common_monitor_job_without_output_folder(spark, tmp_dir):
+    lines = _traffic(100) + [_sentinel()]
+    _land(spark, f"{tmp_dir}/in", "a", lines)
+    records = read_feed_files(spark, f"{tmp_dir}/in", stream=True)
+    queries = sj.run_monitors(records, f"{tmp_dir}/cp", "common", available_now=True)
+    assert len(queries) == 4
+    for q in queries:
+        q.awaitTermination()
+        assert q.exception() is None
+    assert sorted(os.listdir(f"{tmp_dir}/cp")) == sorted(sj.OUTPUT_FOLDERS[n] for n in access.COMMON_MONITORS)
+
+
+def test_unknown_monitor_set_fails(spark, tmp_dir):
+    with pytest.raises(ValueError):
+        sj.run_monitors(read_feed_files(spark, tmp_dir, stream=True), f"{tmp_dir}/cp", "some")
