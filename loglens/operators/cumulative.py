@@ -51,19 +51,23 @@ def cumulative_visitor_traffic(
         logs = logs.where(keep)
     rows = logs.select(key.alias("label"), *visitor_cols, F.col("bytes"), pane_end(F.col(time_col), slide).alias("t"))
     zero = F.lit(0).cast("long")
-    panes = rows.groupBy("label", "t").agg(F.count(F.lit(1)).alias("h"), F.sum("bytes").cast("long").alias("b"))
-    first_seen = (
-        rows.groupBy("label", *visitor_cols)
-        .agg(F.min("t").alias("t"))
-        .groupBy("label", "t")
-        .agg(F.count(F.lit(1)).alias("v"))
+    per_visitor = rows.groupBy("label", *visitor_cols, "t").agg(
+        F.count(F.lit(1)).alias("h"), F.sum("bytes").cast("long").alias("b")
+    )
+    # A visitor's first pane is the one without a predecessor. Each (key,
+    # visitor, pane) row then gives two events: its hits and bytes entering at
+    # the pane end (with 1 visitor more if first) and leaving ``size`` later.
+    # One path from one aggregation, so the log is read and shuffled once.
+    first = F.lag("t").over(Window.partitionBy("label", *visitor_cols).orderBy("t")).isNull()
+    marked = per_visitor.select("label", "t", "h", "b", first.alias("_first"))
+    two_events = F.array(
+        F.struct(F.col("t").alias("t"), F.col("h").alias("dh"), F.col("b").alias("db"),
+                 F.when(F.col("_first"), F.lit(1).cast("long")).otherwise(zero).alias("dv")),
+        F.struct((F.col("t") + size).alias("t"), (-F.col("h")).alias("dh"), (-F.col("b")).alias("db"),
+                 zero.alias("dv")),
     )
     events = (
-        panes.select("label", "t", F.col("h").alias("dh"), F.col("b").alias("db"), zero.alias("dv"))
-        .unionByName(panes.select("label", (F.col("t") + size).alias("t"), (-F.col("h")).alias("dh"),
-                                  (-F.col("b")).alias("db"), zero.alias("dv")))
-        .unionByName(first_seen.select("label", "t", zero.alias("dh"), zero.alias("db"), F.col("v").alias("dv")))
-        .where(F.col("t") <= until)
+        marked.select("label", F.inline(two_events))
         .groupBy("label", "t")
         .agg(F.sum("dh").alias("dh"), F.sum("db").alias("db"), F.sum("dv").alias("dv"))
     )
@@ -77,6 +81,9 @@ def cumulative_visitor_traffic(
         F.sum("dv").over(so_far).cast("long").alias("visitors"),
         F.lead("t").over(order).alias("next_t"),
     )
+    # Filtered after the window functions: a filter on the events would be pushed
+    # into each branch of the union and stop the branches sharing one shuffle.
+    running = running.where(F.col("t") <= until)
     last = F.least(F.coalesce(F.col("next_t") - slide, until), until)
     slides = running.select(
         "label", F.explode(F.sequence("t", last, F.lit(slide).cast("long"))).alias("t"), "hits", "tx_amount", "visitors"

@@ -101,23 +101,26 @@ def _sliding_by_events(
     rows = logs.select(*extra_keys, key.alias("label"), *visitors, F.col(bytes_col).alias("_b"),
                        pane_end(F.col(time_col), slide).alias("t"))
     per_visitor = rows.groupBy(*keys, *visitors, "t").agg(F.count(F.lit(1)).alias("_h"), F.sum("_b").alias("_b"))
-    per_key = per_visitor.groupBy(*keys, "t").agg(F.sum("_h").alias("_h"), F.sum("_b").alias("_b"))
-
     visitor_order = Window.partitionBy(*keys, *visitors).orderBy("t")
-    stretches = per_visitor.select(
-        *keys, "t", F.lag("t").over(visitor_order).alias("_prev"), F.lead("t").over(visitor_order).alias("_next")
+    prev_t = F.lag("t").over(visitor_order)
+    next_t = F.lead("t").over(visitor_order)
+    marked = per_visitor.select(
+        *keys, "t", "_h", "_b",
+        (prev_t.isNull() | (F.col("t") - prev_t > size)).alias("_starts"),
+        (next_t.isNull() | (next_t - F.col("t") > size)).alias("_ends"),
     )
+    # Each (key, visitor, pane) row gives two events: entering at the pane end
+    # and leaving one window later, with the visitor count changing where its
+    # covered stretch starts or ends. One path, so the log is shuffled once.
     zero = F.lit(0).cast("long")
-    one = F.lit(1).cast("long")
+    two_events = F.array(
+        F.struct(F.col("t").alias("t"), F.col("_h").alias("dh"), F.col("_b").alias("db"),
+                 F.when(F.col("_starts"), F.lit(1).cast("long")).otherwise(zero).alias("dv")),
+        F.struct((F.col("t") + size).alias("t"), (-F.col("_h")).alias("dh"), (-F.col("_b")).alias("db"),
+                 F.when(F.col("_ends"), F.lit(-1).cast("long")).otherwise(zero).alias("dv")),
+    )
     events = (
-        per_key.select(*keys, "t", F.col("_h").alias("dh"), F.col("_b").alias("db"), zero.alias("dv"))
-        .unionByName(per_key.select(*keys, (F.col("t") + size).alias("t"), (-F.col("_h")).alias("dh"),
-                                    (-F.col("_b")).alias("db"), zero.alias("dv")))
-        .unionByName(stretches.where(F.col("_prev").isNull() | (F.col("t") - F.col("_prev") > size))
-                     .select(*keys, "t", zero.alias("dh"), zero.alias("db"), one.alias("dv")))
-        .unionByName(stretches.where(F.col("_next").isNull() | (F.col("_next") - F.col("t") > size))
-                     .select(*keys, (F.col("t") + size).alias("t"), zero.alias("dh"), zero.alias("db"),
-                             (-one).alias("dv")))
+        marked.select(*keys, F.inline(two_events))
         .groupBy(*keys, "t")
         .agg(F.sum("dh").alias("dh"), F.sum("db").alias("db"), F.sum("dv").alias("dv"))
     )

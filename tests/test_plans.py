@@ -76,3 +76,14 @@ def test_top_k_keeps_only_k_rows_per_partition(spark, sf0001):
 def test_visitors_are_pre_aggregated_map_side(spark, sf0001):
     plan = _plan(downloads.report_filer(spark, sf0001))
     assert plan.count("HashAggregate") >= 4  # partial and final, at both levels
+
+
+@pytest.mark.parametrize("build", [
+    access.monitor_status, access.monitor_url, access.monitor_ip, access.monitor_not_found,
+    access.monitor_job_common, access.top_urls_window, access.alert_dos, access.alert_brute_force,
+    access.ip_blacklist, access.alert_brute_force_cumulative, access.cumulative_visitors_status,
+    access.cumulative_visitors_url, access.cumulative_visitors_ip, access.cumulative_visitors_not_found,
+], ids=lambda f: f.__name__)
+def test_the_log_is_scanned_once(spark, sf0001, build):
+    final = _final_plan(build(spark, sf0001)).split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1
