@@ -182,3 +182,16 @@ def test_common_monitor_job_without_output_folder(spark, tmp_dir):
 def test_unknown_monitor_set_fails(spark, tmp_dir):
     with pytest.raises(ValueError):
         sj.run_monitors(read_feed_files(spark, tmp_dir, stream=True), f"{tmp_dir}/cp", "some")
+
+
+def test_replay_gives_the_same_rows(spark, tmp_dir):
+    lines = _traffic(150) + [_sentinel()]
+    _land(spark, f"{tmp_dir}/in", "a", lines)
+    outputs = []
+    for run in ("first", "second"):
+        stream = sj.parsed_stream(read_feed_files(spark, f"{tmp_dir}/in", stream=True))
+        sj.write_monitor(access.url_monitor(stream), f"{tmp_dir}/{run}", f"{tmp_dir}/cp-{run}",
+                         available_now=True).awaitTermination()
+        outputs.append(read_written_csv(spark, f"{tmp_dir}/{run}", WINDOWED_SCHEMA))
+    assert outputs[0].count() > 0
+    assert outputs[0].exceptAll(outputs[1]).count() == 0 and outputs[1].exceptAll(outputs[0]).count() == 0
