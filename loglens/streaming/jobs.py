@@ -143,6 +143,27 @@ def _show_batch(name: str, k: int) -> Callable[[DataFrame, int], None]:
     return show
 
 
+def land_parsed(records: DataFrame, path: str, checkpoint: str, available_now: bool = False,
+                interval: str = TRIGGER_INTERVAL) -> StreamingQuery:
+    """Parse the topic once and append the typed records to a Parquet folder.
+
+    The file sink commits each batch atomically through its metadata log, so
+    streams reading ``path`` only ever see whole batches, exactly once.
+    """
+    writer = (
+        parse_access_logs(message_lines(records)).writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .option("path", path)
+    )
+    return _start(writer, _trigger(available_now, interval))
+
+
+def read_landed(spark: SparkSession, path: str, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """The records landed by :func:`land_parsed`, as a stream with a watermark on ``ts``."""
+    return spark.readStream.schema(ACCESS_SCHEMA).parquet(path).withWatermark("ts", delay)
+
+
 def run_monitors(
     records: DataFrame,
     checkpoint: str,
@@ -151,6 +172,7 @@ def run_monitors(
     available_now: bool = False,
     interval: str = TRIGGER_INTERVAL,
     k: int = 15,
+    landed: str | None = None,
 ) -> list[StreamingQuery]:
     """Start one streaming query per monitor (``common``) or per monitor and alert (``all``).
 
@@ -160,12 +182,24 @@ def run_monitors(
     ranked (top ``k``) on the console. ``checkpoint/<name>`` holds each query's
     progress. Set ``spark.sql.shuffle.partitions`` before the first start: the
     state of a query keeps the partition count it started with.
+
+    Without ``landed`` each query reads and parses the topic itself. With it,
+    one more query parses the topic once into Parquet under ``landed`` and the
+    monitors stream from there, so each line is parsed once however many
+    outputs there are (the first query in the returned list is that one).
     """
     names = {"all": ALL_OUTPUTS, "common": COMMON_MONITORS}.get(monitors)
     if names is None:
         raise ValueError(f"unknown monitor set {monitors!r}; expected 'all' or 'common'")
-    access = parsed_stream(records)
     queries = []
+    if landed is None:
+        access = parsed_stream(records)
+    else:
+        lander = land_parsed(records, landed, f"{checkpoint}/parsed", available_now, interval)
+        queries.append(lander)
+        if available_now:
+            lander.awaitTermination()
+        access = read_landed(records.sparkSession, landed)
     for name in names:
         df = _output(access, name)
         cp = f"{checkpoint}/{OUTPUT_FOLDERS[name]}"

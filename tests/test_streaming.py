@@ -195,3 +195,19 @@ def test_replay_gives_the_same_rows(spark, tmp_dir):
         outputs.append(read_written_csv(spark, f"{tmp_dir}/{run}", WINDOWED_SCHEMA))
     assert outputs[0].count() > 0
     assert outputs[0].exceptAll(outputs[1]).count() == 0 and outputs[1].exceptAll(outputs[0]).count() == 0
+
+
+def test_monitors_from_the_log_parsed_once(spark, tmp_dir):
+    lines = _traffic(200) + [_sentinel()]
+    _land(spark, f"{tmp_dir}/in", "a", lines)
+    records = read_feed_files(spark, f"{tmp_dir}/in", stream=True)
+    queries = sj.run_monitors(records, f"{tmp_dir}/cp", "common", out=f"{tmp_dir}/out", available_now=True,
+                              landed=f"{tmp_dir}/parsed")
+    assert len(queries) == 5
+    for q in queries:
+        q.awaitTermination()
+    batch = parse_access_logs(message_lines(feed_rows(spark, lines[:-1])))
+    got = read_written_csv(spark, f"{tmp_dir}/out/url-watcher", WINDOWED_SCHEMA)
+    want = access.url_monitor(batch)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    assert spark.read.parquet(f"{tmp_dir}/parsed").count() == len(lines)
