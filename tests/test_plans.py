@@ -87,3 +87,12 @@ def test_visitors_are_pre_aggregated_map_side(spark, sf0001):
 def test_the_log_is_scanned_once(spark, sf0001, build):
     final = _final_plan(build(spark, sf0001)).split("== Initial Plan ==")[0]
     assert final.count("FileScan parquet") == 1
+
+
+@pytest.mark.parametrize("build", [
+    downloads.report_general, downloads.report_status_breakdown, downloads.report_filer,
+    lambda s, d: downloads.report_with_summary(s, d, "doc"),
+], ids=["report_general", "report_status_breakdown", "report_filer", "report_with_summary"])
+def test_download_log_is_scanned_once(spark, sf0001, build):
+    final = _final_plan(build(spark, sf0001)).split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1
