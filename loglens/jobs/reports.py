@@ -12,6 +12,8 @@ For ``general`` it writes the one totals row to ``<out>/report`` and an empty
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,15 +66,20 @@ def run_all_reports(spark: SparkSession, src: str, out: str, merge: bool = False
 
     The cleaned log is written once as Parquet under the shared checkpoint
     folder, so every report reads only the columns it needs and a lost
-    executor never forces the CSV to be parsed again. Returns, per report and
-    output folder, the number of rows written.
+    executor never forces the CSV to be parsed again. The reports run as
+    concurrent jobs. Returns, per report and output folder, the number of rows
+    written.
     """
     staging = work_path(spark, "cleaned-log")
     clean_filing_log(read_filing_csv(spark, src)).write.mode("overwrite").parquet(staging)
     try:
         filing = spark.read.parquet(staging)
-        for name in REPORT_NAMES:
-            write_named_report(filing, name, f"{out}/{name}", merge)
+        # The six reports are independent jobs; submitted together, the
+        # scheduler overlaps one report's small final stages with another's scans.
+        with ThreadPoolExecutor(max_workers=len(REPORT_NAMES)) as pool:
+            futures = [pool.submit(write_named_report, filing, name, f"{out}/{name}", merge) for name in REPORT_NAMES]
+            for future in futures:
+                future.result()
     finally:
         remove_path(spark, staging)
     parts = []
