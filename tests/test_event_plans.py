@@ -51,3 +51,37 @@ def test_brute_force_events_equal_direct_windows(spark, seed):
         direct = al.windowed_errors(logs, 600, 10, by_ip=True).where(F.col("errors") > threshold)
         assert events.count() == direct.count() > 0
         assert events.exceptAll(direct).count() == 0
+
+
+def _brute_cumulative(rows, size=300, slide=10):
+    """Per label and slide, straight from the definition, in plain Python."""
+    def secs(ts):
+        return int((ts - dt.datetime(1970, 1, 1)).total_seconds())
+
+    def first_slide_after(s):
+        return (s // slide + 1) * slide
+
+    until = first_slide_after(max(secs(r[3]) for r in rows))
+    out = set()
+    for label in {r[4] for r in rows}:
+        mine = [r for r in rows if r[4] == label]
+        start = first_slide_after(min(secs(r[3]) for r in mine))
+        for t in range(start, until + 1, slide):
+            inside = [r for r in mine if t - size <= secs(r[3]) < t]
+            hits, tx = len(inside), sum(r[6] for r in inside)
+            visitors = len({(r[0], r[8]) for r in mine if secs(r[3]) < t})
+            avg = None if hits == 0 else ((200 * tx + hits) // (2 * hits)) / 100
+            out.add((t, label, hits, tx, avg, visitors))
+    return out
+
+
+@pytest.mark.parametrize("seed", [6, 7])
+def test_cumulative_visitors_equal_brute_force(spark, seed):
+    from loglens.operators.cumulative import cumulative_visitor_traffic
+
+    logs = _random_logs(spark, seed, 120)
+    got = {
+        (int((r.window_end - dt.datetime(1970, 1, 1)).total_seconds()), r.label, r.hits, r.tx_amount, r.avg_tx, r.visitors)
+        for r in cumulative_visitor_traffic(logs, F.col("request")).collect()
+    }
+    assert got == _brute_cumulative([tuple(r) for r in logs.collect()])
