@@ -14,7 +14,8 @@ def avg_half_up(total: Column, count: Column) -> Column:
 
     Worked in exact integer arithmetic, ``(200 * |total| + count) div (2 * count)``
     hundredths, so 201 bytes over 200 hits gives 1.01 where a double division
-    (1.00499...) would round down.
+    (1.00499...) would round down. Exact while the average stays below about
+    9e13 (hundredths then fit a double's 53-bit mantissa).
     """
     t = total.cast("long")
     n = count.cast("long")
