@@ -55,6 +55,10 @@ def test_stream_equals_batch_once_closed(spark, tmp_dir):
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, name
     dos = _run_to_end(al.dos_alerts(stream), f"{tmp_dir}/cp/dos", "t_dos")
     assert dos.count() == al.dos_alerts(batch).count() == 12
+    brute = _run_to_end(al.brute_force_alerts(stream), f"{tmp_dir}/cp/brute", "t_brute")
+    want = al.brute_force_alerts(batch)
+    assert brute.count() == want.count() == 60
+    assert brute.exceptAll(want).count() == 0
 
 
 def test_flood_alert_emitted_when_only_successes_follow(spark, tmp_dir):
