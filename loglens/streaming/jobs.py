@@ -50,8 +50,17 @@ OUTPUT_FOLDERS = {
 ALL_OUTPUTS = (*COMMON_MONITORS, "dos", "brute_force")
 
 
-def parsed_stream(records: DataFrame, strict: bool = True, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Typed access-log records of a stream of topic records, with a watermark on ``ts``."""
+def parsed_stream(records: DataFrame, strict: bool = True, delay: str = WATERMARK_DELAY,
+                  by_arrival: bool = False) -> DataFrame:
+    """Typed access-log records of a stream of topic records, with a watermark on ``ts``.
+
+    With ``by_arrival`` the records keep ``kafka_ts`` and the watermark is on
+    arrival time instead, for the arrival-time monitors and alerts (pass
+    ``time_col="kafka_ts"`` to them). Arrival times only grow, so nothing is late.
+    """
+    if by_arrival:
+        lines = records.select("kafka_ts", F.col("value").cast("string").alias("value"))
+        return parse_access_logs(lines, strict=strict, keep=("kafka_ts",)).withWatermark("kafka_ts", delay)
     return parse_access_logs(message_lines(records), strict=strict).withWatermark("ts", delay)
 
 

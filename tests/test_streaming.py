@@ -215,3 +215,19 @@ def test_monitors_from_the_log_parsed_once(spark, tmp_dir):
     want = access.url_monitor(batch)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
     assert spark.read.parquet(f"{tmp_dir}/parsed").count() == len(lines)
+
+
+def test_arrival_time_monitor_on_a_stream(spark, tmp_dir):
+    lines = _traffic(150)
+    feed = feed_rows(spark, lines)
+    sentinel = feed_rows(spark, [_sentinel()], start_offset=len(lines), arrival=T0 + dt.timedelta(days=1))
+    feed.coalesce(1).write.parquet(f"{tmp_dir}/in/a")
+    sentinel.coalesce(1).write.parquet(f"{tmp_dir}/in/b")
+    stream = sj.parsed_stream(read_feed_files(spark, f"{tmp_dir}/in", stream=True), by_arrival=True)
+    got = _run_to_end(access.status_monitor(stream, time_col="kafka_ts"), f"{tmp_dir}/cp", "t_arrival")
+    batch = parse_access_logs(feed.select("kafka_ts", "value"), keep=("kafka_ts",))
+    want = access.status_monitor(batch, time_col="kafka_ts")
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
+    flood = _run_to_end(al.dos_alerts(stream, time_col="kafka_ts"), f"{tmp_dir}/cp2", "t_arrival_dos")
+    assert flood.count() == al.dos_alerts(batch, time_col="kafka_ts").count()
