@@ -123,5 +123,8 @@ def mix(docs: DataFrame, weights: list[int], ratio: float, most: float, shards:
 
 
 def in_shards(mixed: DataFrame) -> DataFrame:
-    """The drawn rows, one task per shard or part of it, in their shuffled order; every shard ends up in few files."""
-    return mixed.where("words > 0").repartition("shard").sortWithinPartitions("shard", "place")
+    """The drawn rows with what the mix takes of each ``text``, every shard in its shuffled order and in few files."""
+    piece = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+    taken = F.array_join(F.slice(piece, F.lit(1), F.col("words").cast("int")), "")
+    cut = mixed.where("words > 0").withColumn("text", F.when(F.col("words") < F.col("size"), taken).otherwise(F.col("text")))
+    return cut.repartition("shard").sortWithinPartitions("shard", "place")

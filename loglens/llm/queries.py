@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.llm.domain import fit_domain, loss_columns
 from loglens.llm.folds import held_out
 from loglens.llm.leaks import benchmark_leaks
+from loglens.llm.licenses import license_notices
 from loglens.llm.mixing import mix, word_count
+from loglens.llm.nearest import nearest, quantised
 from loglens.llm.personal import personal_spans
 from loglens.llm.quality import fit_quality, quality_column
 from loglens.llm.simhash import near_duplicates
@@ -65,3 +68,22 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return found.select("doc_id", *map(count, basic), F.sha2(listed(F.filter("spans", lambda s: s.kind.isin(basic))), 256).alias(
         "base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in all documents."""
+    return license_notices(read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one, by inner product of components in steps of 1/64."""
+    vectors = quantised(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", 64)
+    return nearest(vectors, vectors.where("id % 20 = 0"), 20)
+
+
+def domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss of every document under a model of good texts and one of all texts, and their difference."""
+    docs = read_table(spark, data_dir, "documents")
+    trusted = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    scored = docs.select("doc_id", loss_columns(F.col("text"), fit_domain(docs, trusted)).alias("loss"))
+    return scored.select("doc_id", "loss.*").withColumn("difference", F.col("target_loss") - F.col("background_loss"))

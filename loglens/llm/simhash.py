@@ -139,23 +139,40 @@ def _neighbours(prints: np.ndarray, shared: int, chosen: int, max_bits: int):
                 yield i, at[i]
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
-    """(doc_id, fingerprint, component_id) for every row of ``docs``.
+def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
+    """(doc_id, fingerprint, component_id, text_key) for every row of ``docs``.
 
     ``component_id`` is the smallest id reachable over fingerprints at most
-    ``max_bits`` apart; ``fingerprint`` is 16 hex digits. Texts without words, null
-    ones too, share fingerprint 0. Repeated rows stay repeated. A row without an id
-    gets the class of its fingerprint's other rows, or null if none of them has an id.
-    Other columns of ``docs`` are not read, so their names cannot clash.
+    ``max_bits`` apart; ``fingerprint`` is 16 hex digits, ``text_key`` the text's XXH64.
+    Texts without words, null ones too, share fingerprint 0. Repeated rows stay
+    repeated. A row without an id gets the class of its fingerprint's other rows, or
+    null if none of them has an id. Other columns of ``docs`` are not read, so their
+    names cannot clash.
     """
     checkpoint_root(docs.sparkSession)
-    text = F.col(text_col).cast("string")
-    marked = docs.select(F.col(id_col).cast("bigint").alias("id"), fingerprint_column(text, shingle).alias("print"))
-    marked = marked.checkpoint()
+    text = F.col("text").cast("string")
+    marked = docs.select(F.col("doc_id").cast("bigint").alias("id"), fingerprint_column(text, shingle).alias("print"),
+                         F.xxhash64(text).alias("text_key")).checkpoint()
     prints = marked.groupBy("print").agg(F.min("id").alias("id"))
     classes = connected(links(prints.where("id is not null"), max_bits))
     labelled = prints.join(classes, prints.id == classes.node, "left").select(
         "print", F.coalesce("component", "id").alias("component_id")).checkpoint()
-    return marked.join(labelled, "print", "left").select(
-        F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    return marked.join(labelled, "print", "left").select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("print"), 16, "0")).alias(
+        "fingerprint"), "component_id", "text_key")
+
+
+def one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
+    """``docs`` with one row left of each near-duplicate class, the one with the smallest id; all columns are kept.
+
+    Rows without an id stay only where no row of their class has one, and then one of
+    them for each fingerprint.
+    """
+    classes = near_duplicates(docs, shingle, max_bits)
+    group = F.coalesce(F.col("component_id").cast("string"), F.col("fingerprint"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key"))
+    kept = classes.groupBy(group.alias("group")).agg(first.alias("first")).select(
+        F.coalesce("first.doc_id", F.lit(0)).alias("kept_id"), "first.no_id", F.col("first.text_key").alias("kept_key"))
+    keys = ["kept_id", "no_id", "kept_key"]
+    marked = docs.withColumns({"kept_id": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)), "no_id": F.col("doc_id").isNull(),
+                               "kept_key": F.xxhash64(F.col("text").cast("string"))})
+    return marked.join(kept, keys, "left_semi").dropDuplicates(keys).select(docs.columns)
