@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 #: Positions that each mask compares.
 MASKS = [(0, 1, 3, 5, 6, 7), (0, 1, 2, 6, 7, 9)]
@@ -91,7 +92,7 @@ def _filter(known: DataFrame) -> np.ndarray:
     return present
 
 
-@F.arrow_udf("int")
+@F.arrow_udf(IntegerType())
 def _equal(a: pa.Array, b: pa.Array) -> pa.Array:
     """The most equal tokens in any stretch around a hit."""
     a, b = (np.array([np.frombuffer(x, np.uint32) for x in side.to_pylist()]).reshape(-1, AROUND) for side in (a, b))
@@ -105,8 +106,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     They share one if 13 tokens in a row are equal but for at most two; case and
     ASCII punctuation do not count. ``equal_words`` is the best such count (11 to 13)
     and ``text_key`` the XXH64 of the text, which also names rows without an id.
-    Repeated rows give one result. Null texts and texts or items under 13 tokens have
-    no such stretch and never match. Other columns are not read.
+    Repeated rows give one result. Tokens missing at either end of a text count as
+    differing, so null texts and texts or items under 11 tokens never match. Other
+    columns are not read.
     """
     known = _seeds_of(benchmark, "item_id", 1).select("seed", F.col("id").alias("item_id"), F.col("near").alias("item_near"))
     found = _seeds_of(docs, "doc_id", 0, _filter(known)).join(known.distinct(), "seed")

@@ -45,7 +45,7 @@ def resolve_revisits(captures: DataFrame, stretch: int = 3600) -> DataFrame:
     Bodies are joined last, to resolved rows only.
     """
     rows = captures.where(F.col("status").isin(200, 304)).select(
-        "record_id", "status", canonical_url(F.col("url")).alias("url"), "time", ((F.col("status") == 200) & F.col("time").isNotNull()).alias("full"), "etag", "last_modified",
+        "record_id", "status", canonical_url(F.col("url")).alias("url"), "time", ((F.col("status") == 200) & F.col("time").isNotNull() & F.col("url").isNotNull()).alias("full"), "etag", "last_modified",
         F.unix_micros("time").alias("at")).withColumn("stretch", F.floor(F.col("at") / (stretch * 1_000_000)))
     own = F.struct("at", "record_id", "etag", "last_modified")
     before = W.partitionBy("url", "stretch").orderBy("at").rangeBetween(W.unboundedPreceding, -1)
