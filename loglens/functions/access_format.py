@@ -79,7 +79,7 @@ def time_applying_offset(time_text: Column) -> Column:
     """
     local = time_ignoring_offset(time_text)
     has_offset = F.instr(time_text, " ") > 0
-    offset = F.substring(time_text, F.instr(time_text, " ") + 1, 1 << 20)
+    offset = F.substr(time_text, F.instr(time_text, " ") + 1)
     sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     seconds = sign * (
         F.substring(offset, 2, 2).cast("int") * 3600 + F.substring(offset, 4, 2).cast("int") * 60

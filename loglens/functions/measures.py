@@ -12,17 +12,16 @@ MIB = 1048576
 def avg_half_up(total: Column, count: Column) -> Column:
     """``total / count`` rounded half away from zero to two decimals; null when count is 0.
 
-    Worked in exact integer arithmetic, ``(200 * |total| + count) div (2 * count)``
-    hundredths, so 201 bytes over 200 hits gives 1.01 where a double division
-    (1.00499...) would round down. Exact while the average stays below about
+    Worked in exact integer arithmetic: the whole part times 100, plus the rest in
+    hundredths rounded half up. So 201 bytes over 200 hits gives 1.01 where a double
+    division (1.00499...) would round down, and no total a long can hold overflows as
+    long as count stays below about 4.6e16. Exact while the average stays below about
     9e13 (hundredths then fit a double's 53-bit mantissa).
     """
-    t = total.cast("long")
-    n = count.cast("long")
-    a = F.abs(t) * 200 + n
-    b = n * 2
-    hundredths = (a - F.pmod(a, b)) / b
-    return F.when(n > 0, F.signum(t) * hundredths / F.lit(100.0))
+    t = F.abs(total.cast("long"))
+    n = F.greatest(count.cast("long"), F.lit(1).cast("long"))
+    hundredths = F.call_function("div", t, n) * 100 + F.call_function("div", t % n * 200 + n, n * 2)
+    return F.when(count > 0, F.signum(total.cast("long")) * hundredths / F.lit(100.0))
 
 
 def mib_rounded(total_bytes: Column) -> Column:

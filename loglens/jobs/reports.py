@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators.filing import clean_filing_log
-from loglens.operators.summary import compact, sort_report, with_summary
+from loglens.operators.summary import append_summary, compact, sort_report
 from loglens.plans.downloads import REPORT_NAMES, general_report, named_report
 from loglens.schemas import COMPACT_SCHEMA, GENERAL_SCHEMA, REPORT_SCHEMA
 from loglens.session import work_path
@@ -40,15 +40,15 @@ def write_named_report(filing: DataFrame, report: str, out: str, merge: bool = F
         write_report(general_report(filing), f"{out}/report", merge)
         write_report(spark.createDataFrame([], REPORT_SCHEMA), f"{out}/summary", merge)
         return read_written_csv(spark, f"{out}/report", GENERAL_SCHEMA)
-    # The report rows feed two outputs and the summary totals; keep them rather
-    # than aggregating the log three times. Lost blocks are recomputed.
-    rows = named_report(filing, report).persist(StorageLevel.MEMORY_AND_DISK)
+    # The sorted report rows feed two outputs and the summary totals; keep them rather
+    # than aggregating and sorting the log three times. Lost blocks are recomputed.
+    rows = sort_report(named_report(filing, report)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_report(with_summary(rows), f"{out}/summary", merge)
-        write_report(compact(sort_report(rows)), f"{out}/report", merge)
+        write_report(append_summary(rows), f"{out}/summary", merge)
+        write_report(compact(rows), f"{out}/report", merge)
     finally:
         rows.unpersist()
-    return read_written_csv(spark, f"{out}/summary", REPORT_SCHEMA)
+    return read_written_csv(spark, f"{out}/summary", REPORT_SCHEMA, in_order=True)
 
 
 def run_report(spark: SparkSession, report: str, src: str, out: str, merge: bool = False) -> DataFrame:

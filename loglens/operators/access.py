@@ -71,9 +71,18 @@ def access_rejects(messages: DataFrame, value_col: str = "value", keep: Sequence
     return fields.select(F.inline(F.when(F.coalesce(ts.isNull(), F.lit(True)), F.array(row))))
 
 
+def still_advancing(condition: Column, time_col: str = "ts") -> Column:
+    """``condition`` as a filter that a stream applies after its watermark.
+
+    A filter that does not name the event-time column is pushed below the watermark,
+    and the rows it removes no longer advance event time.
+    """
+    return F.when(F.col(time_col).isNotNull(), condition)
+
+
 def with_request_url(access: DataFrame) -> DataFrame:
     """Add ``url``, keeping only records whose request is exactly METHOD URL PROTOCOL."""
-    return access.withColumn("url", fmt.request_url(F.col("request"))).where(F.col("url").isNotNull())
+    return access.withColumn("url", fmt.request_url(F.col("request"))).where(still_advancing(F.col("url").isNotNull()))
 
 
 def not_found(logs: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.status import is_error
+from loglens.operators.access import still_advancing
 from loglens.operators.windows import _seconds, check_window, pane_end
 
 #: Message of a denial-of-service alert.
@@ -17,22 +18,20 @@ BRUTE_FORCE_MESSAGE = "Brute force attack!"
 def windowed_errors(logs: DataFrame, size: int, slide: int, by_ip: bool, time_col: str = "ts") -> DataFrame:
     """Errors (status 400-599) per window, and per address when ``by_ip``.
 
-    A batch is filtered to error rows first. On a stream every row must reach
-    the watermark, so errors are counted with ``count_if`` instead of a filter.
-    Rows are combined into slide-long panes before they are spread over windows.
+    Only error rows are counted and kept as state, but on a stream all rows advance
+    event time. A batch combines rows into slide-long panes before they are spread over
+    windows; a stream assigns rows to their windows, so a late error still counts in
+    every window that is open.
     """
     check_window(size, slide)
-    err = is_error(F.col("status"))
     keys = ["ip"] if by_ip else []
-    if logs.isStreaming:
-        counted = F.count_if(err)
-    else:
-        logs = logs.where(err)
-        counted = F.count(F.lit(1))
-    panes = logs.groupBy(F.window(time_col, _seconds(slide)).alias("_pane"), *keys).agg(counted.alias("_n"))
-    wins = panes.groupBy(F.window("_pane", _seconds(size), _seconds(slide)).alias("_w"), *keys).agg(
-        F.sum("_n").cast("long").alias("errors")
-    )
+    width = size if logs.isStreaming else slide
+    wins = logs.where(still_advancing(is_error(F.col("status")), time_col)).groupBy(
+        F.window(time_col, _seconds(width), _seconds(slide)).alias("_w"), *keys).agg(F.count(F.lit(1)).alias("errors"))
+    if not logs.isStreaming:
+        wins = wins.groupBy(F.window("_w", _seconds(size), _seconds(slide)).alias("_w"), *keys).agg(
+            F.sum("errors").cast("long").alias("errors")
+        )
     return wins.select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), *keys, "errors")
 
 
@@ -50,8 +49,8 @@ def brute_force_alerts(
 ) -> DataFrame:
     """Every window and address with more than ``threshold`` errors from that address.
 
-    Rows with a null address form one address of their own. A stream spreads
-    per-pane counts over the windows; a batch uses :func:`_errors_over_threshold`.
+    Rows with a null address form one address of their own. A stream counts each
+    error in its windows; a batch uses :func:`_errors_over_threshold`.
     """
     if logs.isStreaming:
         alerts = windowed_errors(logs, size, slide, by_ip=True, time_col=time_col).where(F.col("errors") > threshold)

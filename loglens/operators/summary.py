@@ -52,6 +52,11 @@ def with_summary(report: DataFrame) -> DataFrame:
     )
 
 
+def append_summary(ordered: DataFrame) -> DataFrame:
+    """The Min, Max and Sum rows after the rows of a report that is already sorted, without sorting again."""
+    return ordered.select(*REPORT_SCHEMA.fieldNames()).union(summary_rows(ordered).select(*REPORT_SCHEMA.fieldNames()))
+
+
 def sort_report(report: DataFrame) -> DataFrame:
     """A report ordered by hits ascending, ties by label (nulls first)."""
     return report.orderBy(F.col("hits").asc_nulls_first(), F.col("label").asc_nulls_first())

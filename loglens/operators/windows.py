@@ -1,17 +1,14 @@
 """Sliding-window traffic measures for batch and streaming access logs.
 
 Windows are ``[start, end)``, aligned to the epoch, ``size`` long and starting
-every ``slide``. A row belongs to ``size / slide`` windows, so windowing raw rows
-copies each row that many times. Both plans here avoid that:
+every ``slide``. A row belongs to ``size / slide`` windows.
 
-* batches are computed from change events per key (a pane's hits enter and
-  leave, a visitor's covered stretch starts and ends), so nothing is copied
-  into every window;
-* streams combine rows into slide-long panes per key and visitor first and
-  spread only pane rows over their windows, which suits append-mode state.
+* Batches are computed from change events per key (a pane's hits enter and leave, a
+  visitor's covered stretch starts and ends), so nothing is copied into every window.
+* Streams assign each row to its windows, so that a late row still counts in those
+  that are open; rows are combined per window before they are shuffled.
 
-A pane lies wholly inside every window that contains any of it, so both give
-exactly the rows of windowing each row directly.
+Both give the same rows.
 """
 
 from __future__ import annotations
@@ -22,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.measures import avg_half_up
+from loglens.operators.access import still_advancing
 from loglens.operators.traffic import ACCESS_VISITOR, SKETCH_LG_K, visitor_hash
 
 
@@ -60,12 +58,12 @@ def sliding_traffic(
     must carry a watermark on ``time_col``.
 
     A batch is computed from change events (see :func:`_sliding_by_events`);
-    a stream by spreading panes over their windows (see :func:`_sliding_by_panes`).
+    a stream by assigning rows to their windows (see :func:`_sliding_directly`).
     Both give the same rows.
     """
     check_window(size, slide)
     if logs.isStreaming:
-        return _sliding_by_panes(logs, key, visitor_cols, size, slide, time_col, keep, bytes_col, extra_keys)
+        return _sliding_directly(logs, key, visitor_cols, size, slide, time_col, keep, bytes_col, extra_keys)
     if keep is not None:
         logs = logs.where(keep)
     return _sliding_by_events(logs, key, visitor_cols, size, slide, time_col, bytes_col, extra_keys)
@@ -155,7 +153,7 @@ def _sliding_by_events(
     )
 
 
-def _sliding_by_panes(
+def _sliding_directly(
     logs: DataFrame,
     key: Column,
     visitor_cols: Sequence[str],
@@ -166,39 +164,24 @@ def _sliding_by_panes(
     bytes_col: str,
     extra_keys: Sequence[str],
 ) -> DataFrame:
-    """Sliding measures by spreading slide-long panes over their windows (streams).
+    """Sliding measures by assigning each row to its windows (streams).
 
-    Rows are combined per pane, key and visitor, pane rows are spread over the
-    windows that contain them, then visitors are counted per window and key;
-    each level is an append-mode aggregation closed by the watermark.
-
-    On a stream a ``keep`` filter would be pushed below the watermark and stop
-    other rows from advancing event time, so the key of other rows is masked
-    to null and their hits to zero, and groups without hits are removed at the
-    end; ``key`` must then be non-null for kept rows.
+    A late row then counts in every window that is still open and is missing only
+    from closed ones. Rows are combined per window, key and visitor, then visitors are
+    counted per window and key; both are append-mode aggregations closed by the watermark.
     """
-    hit: Column = F.lit(1)
-    sent: Column = F.col(bytes_col)
     if keep is not None:
-        key = F.when(keep, key)
-        hit = F.when(keep, F.lit(1)).otherwise(F.lit(0))
-        sent = F.when(keep, F.col(bytes_col)).otherwise(F.lit(0))
-    visitors = list(visitor_cols)
+        logs = logs.where(still_advancing(keep, time_col))
     keys = [*extra_keys, "label"]
-    rows = logs.select(time_col, *extra_keys, key.alias("label"), *visitors, hit.alias("_h"), sent.alias("_b"))
-    panes = rows.groupBy(F.window(time_col, _seconds(slide)).alias("_pane"), *keys, *visitors).agg(
-        F.sum("_h").alias("_h"), F.sum("_b").alias("_b")
+    rows = logs.select(time_col, *extra_keys, key.alias("label"), *visitor_cols, F.col(bytes_col).alias("_b"))
+    per_visitor = rows.groupBy(F.window(time_col, _seconds(size), _seconds(slide)).alias("_w"), *keys, *visitor_cols).agg(
+        F.count(F.lit(1)).alias("_h"), F.sum("_b").alias("_b")
     )
-    spread = panes.groupBy(
-        F.window("_pane", _seconds(size), _seconds(slide)).alias("_w"), *keys, *visitors
-    ).agg(F.sum("_h").alias("_h"), F.sum("_b").alias("_b"))
-    out = spread.groupBy("_w", *keys).agg(
+    out = per_visitor.groupBy("_w", *keys).agg(
         F.sum("_h").cast("long").alias("hits"),
         F.sum("_b").cast("long").alias("tx_amount"),
         F.count(F.lit(1)).alias("visitors"),
     )
-    if keep is not None:
-        out = out.where(F.col("hits") > 0)
     return out.select(
         *extra_keys,
         F.col("_w.start").alias("window_start"),
@@ -221,23 +204,20 @@ def sliding_traffic_approx(
     lg_k: int = SKETCH_LG_K,
     bytes_col: str = "bytes",
 ) -> DataFrame:
-    """As :func:`sliding_traffic` with visitors estimated: one aggregation per level, no visitor level.
+    """As :func:`sliding_traffic` with visitors estimated on a stream, whose state then does not grow with them.
 
-    Each pane keeps an HLL sketch of its visitors; a window merges the sketches
-    of its panes. Streaming state is then one row per pane or window and key,
-    whatever the number of visitors. The estimate is capped at hits.
+    A stream keeps one HLL sketch per window and key; the estimate is capped at hits.
+    A batch keeps no state, and its exact plan moves less data than sketches would, so
+    there the visitors are counted exactly.
     """
+    if not logs.isStreaming:
+        return sliding_traffic(logs, key, visitor_cols, size, slide, time_col, bytes_col=bytes_col)
     check_window(size, slide)
     rows = logs.select(time_col, key.alias("label"), visitor_hash(visitor_cols).alias("_v"), F.col(bytes_col).alias("_b"))
-    panes = rows.groupBy(F.window(time_col, _seconds(slide)).alias("_pane"), "label").agg(
-        F.count(F.lit(1)).alias("_h"), F.sum("_b").alias("_b"), F.hll_sketch_agg("_v", lg_k).alias("_sk")
+    windows = rows.groupBy(F.window(time_col, _seconds(size), _seconds(slide)).alias("_w"), "label").agg(
+        F.count(F.lit(1)).alias("hits"), F.sum("_b").cast("long").alias("tx_amount"), F.hll_sketch_agg("_v", lg_k).alias("_sk")
     )
-    out = panes.groupBy(F.window("_pane", _seconds(size), _seconds(slide)).alias("_w"), "label").agg(
-        F.sum("_h").cast("long").alias("hits"),
-        F.sum("_b").cast("long").alias("tx_amount"),
-        F.hll_union_agg("_sk").alias("_sk"),
-    )
-    return out.select(
+    return windows.select(
         F.col("_w.start").alias("window_start"),
         F.col("_w.end").alias("window_end"),
         "label",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loglens.sources.filing import CSV_DIALECT
@@ -24,15 +25,23 @@ def write_report(df: DataFrame, path: str, merge: bool = False, header: bool = T
     df.write.mode("overwrite").options(**CSV_DIALECT).option("header", str(header).lower()).csv(path)
 
 
-def read_written_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True) -> DataFrame:
-    """Read back CSV written by this library, keeping empty strings apart from nulls."""
-    return (
+def read_written_csv(spark: SparkSession, path: str, schema: StructType | str, header: bool = True, in_order: bool = False) -> DataFrame:
+    """Read back CSV written by this library, keeping empty strings apart from nulls.
+
+    Spark reads large files first and may split them; ``in_order`` gives the rows in the
+    order in which they were written.
+    """
+    written = (
         spark.read.schema(schema)
         .options(**CSV_DIALECT)
         .option("header", str(header).lower())
         .option("nullValue", READ_NULL_MARKER)
         .csv(path)
     )
+    if not in_order:
+        return written
+    place = {"_file": F.col("_metadata.file_name"), "_block": F.col("_metadata.file_block_start"), "_row": F.monotonically_increasing_id()}
+    return written.withColumns(place).orderBy(*place).drop(*place)
 
 
 def write_text(lines: DataFrame, path: str) -> None:

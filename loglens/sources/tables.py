@@ -10,6 +10,8 @@ DOWNLOAD_LOG = "download_log"
 DOWNLOAD_LINES = "download_lines"
 #: Records of the access-log topic (offset, partition, kafka_ts, topic, key, value).
 ACCESS_FEED = "access_feed"
+#: Records of a second site's access-log topic, laid out alike.
+ATTACK_FEED = "attack_feed"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -15,7 +15,8 @@ last windows until later rows arrive.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +27,11 @@ from loglens.operators.access import parse_access_logs
 from loglens.operators.ranking import rank_by_hits, top_k
 from loglens.plans.access import COMMON_MONITORS, monitor
 from loglens.sinks.files import read_written_csv, write_report
-from loglens.schemas import ACCESS_SCHEMA
+from loglens.schemas import ACCESS_SCHEMA, FEED_SCHEMA, WINDOWED_SCHEMA
 from loglens.session import work_path
 from loglens.sources.access import message_lines, read_feed_files
 from loglens.sources.filing import CSV_DIALECT
-from loglens.sources.tables import ACCESS_FEED, is_directory, table_path
+from loglens.sources.tables import ACCESS_FEED, ATTACK_FEED, is_directory, table_path
 
 #: Default lateness allowed before a window is closed.
 WATERMARK_DELAY = "10 seconds"
@@ -48,6 +49,15 @@ OUTPUT_FOLDERS = {
 }
 
 ALL_OUTPUTS = (*COMMON_MONITORS, "dos", "brute_force")
+#: Folder of the parsed log beside them.
+ARCHIVE_FOLDER = "access-log"
+#: Columns of the alerts' files.
+ALERT_COLUMNS = {
+    "dos": "window_start timestamp, window_end timestamp, errors bigint, message string",
+    "brute_force": "window_start timestamp, window_end timestamp, ip string, errors bigint, message string",
+}
+#: A line later than any other: it closes every window of a topic that has ended.
+CLOSING_LINE = '0.0.0.0 - - [31/Dec/9998:00:00:00 +0000] "GET / HTTP/1.1" 200 0 "-" "-" "-"'
 
 
 def parsed_stream(records: DataFrame, strict: bool = True, delay: str = WATERMARK_DELAY,
@@ -147,7 +157,11 @@ def _show_batch(name: str, k: int) -> Callable[[DataFrame, int], None]:
     def show(batch: DataFrame, batch_id: int) -> None:
         if name in COMMON_MONITORS:
             batch = top_k(batch, k)
-        batch.orderBy(*batch.columns[:3]).show(k, truncate=False)
+        batch = batch.orderBy(*batch.columns[:3]).persist()
+        try:
+            batch.show(max(1, batch.count()), truncate=False)
+        finally:
+            batch.unpersist()
 
     return show
 
@@ -182,25 +196,33 @@ def run_monitors(
     interval: str = TRIGGER_INTERVAL,
     k: int = 15,
     landed: str | None = None,
+    closing: DataFrame | None = None,
 ) -> list[StreamingQuery]:
     """Start one streaming query per monitor (``common``) or per monitor and alert (``all``).
 
     ``records`` is a stream of topic records (see :mod:`loglens.sources.access`).
     With ``out`` every output is appended to its own folder under ``out`` as CSV
-    with a header and window bounds; without it each emitted batch is shown
-    ranked (top ``k``) on the console. ``checkpoint/<name>`` holds each query's
+    with a header and window bounds, and ``all`` also archives every parsed record
+    there; without it each emitted window's top ``k`` rows and every alert are shown on
+    the console. ``closing`` is a second stream of records that only advance event time
+    (see :func:`closing_phases`); they are not archived. ``checkpoint/<name>`` holds each query's
     progress. Set ``spark.sql.shuffle.partitions`` before the first start: the
     state of a query keeps the partition count it started with.
 
     Without ``landed`` each query reads and parses the topic itself. With it,
     one more query parses the topic once into Parquet under ``landed`` and the
     monitors stream from there, so each line is parsed once however many
-    outputs there are (the first query in the returned list is that one).
+    outputs there are.
     """
     names = {"all": ALL_OUTPUTS, "common": COMMON_MONITORS}.get(monitors)
     if names is None:
         raise ValueError(f"unknown monitor set {monitors!r}; expected 'all' or 'common'")
     queries = []
+    if out is not None and monitors == "all":
+        queries.append(archive_access(parse_access_logs(message_lines(records)), f"{out}/{ARCHIVE_FOLDER}",
+                                      f"{checkpoint}/{ARCHIVE_FOLDER}", available_now, interval))
+    if closing is not None:
+        records = records.unionByName(closing)
     if landed is None:
         access = parsed_stream(records)
     else:
@@ -223,13 +245,13 @@ def run_monitors(
 # Entry points over a data folder ------------------------------------------------
 
 
-def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def _feed_stream(spark: SparkSession, data_dir: str, table: str = ACCESS_FEED) -> DataFrame:
     # A table written by Spark is a folder of part files; a single landed file
     # is streamed from its folder, restricted to its name.
-    path = table_path(data_dir, ACCESS_FEED)
+    path = table_path(data_dir, table)
     if is_directory(spark, path):
         return read_feed_files(spark, path, stream=True)
-    return read_feed_files(spark, data_dir, stream=True, glob=f"{ACCESS_FEED}.parquet")
+    return read_feed_files(spark, data_dir, stream=True, glob=f"{table}.parquet")
 
 
 def access_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,3 +283,63 @@ def access_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     access = parse_access_logs(message_lines(_feed_stream(spark, data_dir)))
     archive_access(access, f"{root}/archive", f"{root}/checkpoint", available_now=True).awaitTermination()
     return read_written_csv(spark, f"{root}/archive", ACCESS_SCHEMA, header=False)
+
+
+def closing_phases(spark: SparkSession, root: str) -> Iterator[DataFrame]:
+    """Twice, the stream of closing records with which to run a finite topic to its end.
+
+    The first time it is empty: the queries handle the topic and keep the windows open
+    that it leaves open. The second time, on the same checkpoints, it has one record
+    later than any other, which closes them; so each window is written once. The
+    closing record's own windows stay open and are never written.
+    """
+    ends = f"{root}/end-of-topic"
+    record = spark.range(1).select(
+        F.lit(0).cast("long").alias("offset"), F.lit(0).alias("partition"), F.timestamp_seconds(F.lit(0)).alias("kafka_ts"),
+        F.lit("end").alias("topic"), F.lit(None).cast("string").alias("key"), F.lit(CLOSING_LINE).alias("value"))
+    record = record.select(*FEED_SCHEMA.fieldNames())
+    for rows in (record.limit(0), record):
+        rows.write.mode("append").parquet(ends)
+        yield read_feed_files(spark, ends, stream=True)
+
+
+def monitor_topic(spark: SparkSession, data_dir: str, monitors: str) -> str:
+    """Run the monitor job over the whole topic and close its last windows; returns the output folder."""
+    root = work_path(spark, f"monitors-{monitors}")
+    for closing in closing_phases(spark, root):
+        for query in run_monitors(_feed_stream(spark, data_dir), f"{root}/checkpoint", monitors, out=f"{root}/out",
+                                  available_now=True, closing=closing):
+            query.awaitTermination()
+    return f"{root}/out"
+
+
+def monitor_job_common(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the streaming job with the four monitors wrote, tagged by monitor."""
+    out = monitor_topic(spark, data_dir, "common")
+    parts = [read_written_csv(spark, f"{out}/{OUTPUT_FOLDERS[name]}", WINDOWED_SCHEMA).select(F.lit(name).alias("monitor"), "*")
+             for name in COMMON_MONITORS]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def monitor_job_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the streaming job with all monitors and alerts wrote, tagged by output folder; it also archives the log."""
+    out = monitor_topic(spark, data_dir, "all")
+    parts = []
+    for name in ALL_OUTPUTS:
+        rows = read_written_csv(spark, f"{out}/{OUTPUT_FOLDERS[name]}", ALERT_COLUMNS.get(name, WINDOWED_SCHEMA))
+        if name == "brute_force":
+            rows = rows.withColumnRenamed("ip", "label")
+        parts.append(rows.select(F.lit(OUTPUT_FOLDERS[name]).alias("output"), "*"))
+    columns = ["output", *WINDOWED_SCHEMA.fieldNames(), "errors", "message"]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select(columns)
+
+
+def alert_brute_force_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The brute-force alerts sent when the second site's topic ended, and those of the windows it left open."""
+    root, written = work_path(spark, "brute-force"), []
+    for closing in closing_phases(spark, root):
+        access = parsed_stream(_feed_stream(spark, data_dir, ATTACK_FEED).unionByName(closing))
+        write_monitor(al.brute_force_alerts(access), f"{root}/out", f"{root}/checkpoint", available_now=True).awaitTermination()
+        written.append(read_written_csv(spark, f"{root}/out", ALERT_COLUMNS["brute_force"]))  # the files written so far
+    sent, alerts = written
+    return sent.withColumn("emitted", F.lit(True)).unionByName(alerts.exceptAll(sent).withColumn("emitted", F.lit(False)))

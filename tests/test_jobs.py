@@ -7,11 +7,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from loglens.jobs.reports import run_all_reports, run_report
+from loglens.jobs.reports import run_all_reports, run_report, write_named_report
 from loglens.jobs.volume import run_status_volume
 from loglens.operators.filing import clean_filing_log
-from loglens.plans.downloads import REPORT_NAMES
+from loglens.operators.summary import with_summary
+from loglens.plans.downloads import REPORT_NAMES, named_report
 from loglens.sources.filing import read_filing_csv, read_log_lines
+from loglens.sources.tables import DOWNLOAD_LOG, read_table
 
 # Log lines made up for the tests, some deliberately malformed.
 HEADER = "ip,date,time,zone,cik,accession,extension,code,size,idx,norefer,noagent,find,crawler,browser"
@@ -87,3 +89,15 @@ def test_status_volume_job(spark, tmp_dir):
     got = sorted(r.value for r in out.collect())
     assert got[0].startswith("2xx Success\thits=3,visitors=2,txAmount=0,")
     assert any(v.startswith("5xx Server errors\thits=1,visitors=1,txAmount=2861.02,") for v in got)
+
+
+@pytest.mark.parametrize("report", ["datetime", "doc"])
+def test_rows_of_several_files_come_back_in_order(spark, sf0001, tmp_dir, report):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        filing = clean_filing_log(read_table(spark, sf0001, DOWNLOAD_LOG))
+        got = write_named_report(filing, report, f"{tmp_dir}/out").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(name.startswith("part-") for name in os.listdir(f"{tmp_dir}/out/summary")) > 2
+    assert got == with_summary(named_report(filing, report)).collect()

@@ -22,7 +22,7 @@ def _expected(total: int, count: int):
 
 
 @settings(max_examples=25, deadline=None)
-@given(st.lists(st.tuples(st.integers(-10**13, 10**13), st.integers(0, 10**9)), min_size=1, max_size=40))
+@given(st.lists(st.tuples(st.integers(-9 * 10**18, 9 * 10**18), st.integers(10**6, 4 * 10**16)) | st.tuples(st.integers(-10**13, 10**13), st.integers(0, 10**9)), min_size=1, max_size=40))
 def test_average_is_half_up_on_the_exact_quotient(spark, pairs):
     df = spark.createDataFrame(pairs, "total long, n long")
     got = [r[0] for r in df.select(avg_half_up(df["total"], df["n"])).collect()]
@@ -34,7 +34,8 @@ def test_average_is_half_up_on_the_exact_quotient(spark, pairs):
 
 
 def test_known_values(spark):
-    df = spark.createDataFrame([(201, 200), (1, 3), (2, 3), (-201, 200), (5, 0), (0, 7)], "total long, n long")
+    df = spark.createDataFrame([(201, 200), (1, 3), (2, 3), (-201, 200), (5, 0), (0, 7),
+                                (2 * 10**17, 10**12), (1663287009772062, 92831572943)], "total long, n long")
     got = [r[0] for r in df.select(avg_half_up(df["total"], df["n"])).collect()]
-    assert got == [1.01, 0.33, 0.67, -1.01, None, 0.0]
+    assert got == [1.01, 0.33, 0.67, -1.01, None, 0.0, 200000.0, 17917.26]
     assert float(Decimal("1.005").quantize(Decimal("0.01"), ROUND_HALF_UP)) == got[0]

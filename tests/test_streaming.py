@@ -15,6 +15,7 @@ from loglens.plans import access
 from loglens.schemas import ACCESS_SCHEMA, WINDOWED_SCHEMA
 from loglens.sinks.files import read_written_csv
 from loglens.sources.access import message_lines, read_feed_files
+from loglens.sources.tables import read_table
 from loglens.streaming import jobs as sj
 from tests.rows import T0, access_line, feed_rows
 
@@ -154,7 +155,7 @@ def test_monitor_job_writes_one_folder_per_output(spark, tmp_dir):
     queries = sj.run_monitors(records, f"{tmp_dir}/cp", "all", out=f"{tmp_dir}/out", available_now=True)
     for q in queries:
         q.awaitTermination()
-    assert sorted(os.listdir(f"{tmp_dir}/out")) == sorted(sj.OUTPUT_FOLDERS.values())
+    assert sorted(os.listdir(f"{tmp_dir}/out")) == sorted([*sj.OUTPUT_FOLDERS.values(), sj.ARCHIVE_FOLDER])
     status = spark.read.option("header", "true").csv(f"{tmp_dir}/out/status-watcher")
     assert status.columns[:3] == ["window_start", "window_end", "label"]
     assert spark.read.option("header", "true").csv(f"{tmp_dir}/out/ip-blacklist").count() == 60
@@ -231,3 +232,59 @@ def test_arrival_time_monitor_on_a_stream(spark, tmp_dir):
     assert got.exceptAll(want).count() == 0
     flood = _run_to_end(al.dos_alerts(stream, time_col="kafka_ts"), f"{tmp_dir}/cp2", "t_arrival_dos")
     assert flood.count() == al.dos_alerts(batch, time_col="kafka_ts").count()
+
+
+def test_late_rows_count_in_every_window_still_open(spark, tmp_dir):
+    first = [access_line(when=T0 + dt.timedelta(seconds=s)) for s in range(0, 400, 5)]
+    errors = [access_line(when=T0 + dt.timedelta(seconds=395), status=403) for _ in range(50)]
+    # Event time reaches 395 s, so windows ending by 385 s are closed when these arrive.
+    late = [access_line(when=T0 + dt.timedelta(seconds=200)), access_line(when=T0 + dt.timedelta(seconds=372), status=403)]
+    for step, lines in enumerate((first + errors, late, [_sentinel()])):
+        _land(spark, f"{tmp_dir}/in", f"part{step}", lines, start_offset=1000 * step)
+        stream = sj.parsed_stream(read_feed_files(spark, f"{tmp_dir}/in", stream=True))
+        sj.write_monitor(access.status_monitor(stream), f"{tmp_dir}/out", f"{tmp_dir}/cp", available_now=True).awaitTermination()
+        sj.write_monitor(al.dos_alerts(stream), f"{tmp_dir}/dos", f"{tmp_dir}/cp-dos", available_now=True).awaitTermination()
+    batch = access.status_monitor(parse_access_logs(message_lines(feed_rows(spark, first + errors + late))))
+    closed = F.col("window_end") <= T0 + dt.timedelta(seconds=385)
+    got = read_written_csv(spark, f"{tmp_dir}/out", WINDOWED_SCHEMA)
+    assert got.where(~closed).exceptAll(batch).count() == 0 == batch.where(~closed).exceptAll(got).count()
+    before = access.status_monitor(parse_access_logs(message_lines(feed_rows(spark, first + errors))))
+    assert got.where(closed).exceptAll(before).count() == 0
+    # The late error is the 51st in the windows of 60 s that hold 372 s and 395 s.
+    assert read_written_csv(spark, f"{tmp_dir}/dos", sj.ALERT_COLUMNS["dos"]).agg(F.min("errors"), F.max("errors")).first() == (51, 51)
+
+
+def test_rows_without_a_url_close_the_url_windows(spark, tmp_dir):
+    lines = _traffic(100)
+    _land(spark, f"{tmp_dir}/in", "a", [*lines, access_line(when=T0 + dt.timedelta(days=1), request="-")])
+    stream = sj.parsed_stream(read_feed_files(spark, f"{tmp_dir}/in", stream=True))
+    batch = parse_access_logs(message_lines(feed_rows(spark, lines)))
+    for name in ("url", "not_found"):
+        got, want = _run_to_end(access.monitor(stream, name), f"{tmp_dir}/{name}", f"t_closed_{name}"), access.monitor(batch, name)
+        assert got.count() == want.count() and got.exceptAll(want).count() == 0, name
+
+
+def test_console_shows_every_window_and_alert(spark, tmp_dir, capfd):
+    _land(spark, f"{tmp_dir}/in", "a", [*_traffic(100), _sentinel()])
+    for query in sj.run_monitors(read_feed_files(spark, f"{tmp_dir}/in", stream=True), f"{tmp_dir}/cp", "all", available_now=True):
+        query.awaitTermination()
+    assert capfd.readouterr().out.count(al.BRUTE_FORCE_MESSAGE) == 60
+
+
+def test_monitor_jobs_write_every_window_once(spark, sf0001):
+    got, want = sj.monitor_job_common(spark, sf0001), access.monitor_job_common(spark, sf0001)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    out = sj.monitor_topic(spark, sf0001, "all")
+    archive = read_written_csv(spark, f"{out}/{sj.ARCHIVE_FOLDER}", ACCESS_SCHEMA, header=False)
+    parsed = access.access_parse(spark, sf0001)
+    assert archive.count() == parsed.count() and archive.exceptAll(parsed).count() == 0
+    alerts = read_written_csv(spark, f"{out}/ip-blacklist", sj.ALERT_COLUMNS["brute_force"])
+    assert alerts.exceptAll(access.alert_brute_force(spark, sf0001)).count() == 0 < alerts.count()
+
+
+def test_alerts_sent_and_held_back(spark, sf0001):
+    attacks = parse_access_logs(message_lines(read_table(spark, sf0001, "attack_feed")))
+    last = attacks.agg(F.unix_seconds(F.max("ts"))).first()[0]
+    want = al.brute_force_alerts(attacks).withColumn("emitted", F.unix_seconds("window_end") + 10 <= last)
+    got = sj.alert_brute_force_stream(spark, sf0001)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0 and got.select("emitted").distinct().count() == 2
