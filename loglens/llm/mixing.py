@@ -21,6 +21,10 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 
+#: Words of a shard, and the most blocks whose places are sent to every task.
+SHARD_WORDS, SENT = 50_000_000, 100_000
+
+
 def word_count(text: Column) -> Column:
     """Number of words between ASCII white space; 0 for null."""
     return F.coalesce(F.regexp_count(text.cast("string"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
@@ -80,7 +84,7 @@ def deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
         "source_key", F.explode(F.sequence(F.col("end") - F.col("n"), F.col("end") - 1)).alias("block"), "shard")
 
 
-def mix(docs: DataFrame, weights: list[int], ratio: float, most: float, shards: int = 64, blocks: int = 16_384,
+def mix(docs: DataFrame, weights: list[int], ratio: float, most: float, shards: int | None = None, blocks: int = 16_384,
         seed: int = 7) -> DataFrame:
     """One row per drawn document and pass, and one (words 0) for each document never drawn.
 
@@ -91,8 +95,10 @@ def mix(docs: DataFrame, weights: list[int], ratio: float, most: float, shards:
     ``shard`` and ``place`` (sort by it within a shard for the local shuffle). An added
     column replaces one of the same name. Sources without words give nothing.
     Repeated rows are documents of their own. The result depends on the rows and
-    ``seed`` alone. ``blocks`` bounds the dealt table, which is broadcast together
-    with at most one more block for each source.
+    ``seed`` alone. Without ``shards`` there is one for ``SHARD_WORDS`` words, 64 at
+    least. The mix has about ``blocks`` blocks, or 16 for each shard if that is more,
+    and at most one more for each source; the table that deals them is broadcast if it
+    has at most ``SENT`` rows, else joined by a shuffle, which equal blocks keep even.
     """
     docs = docs.drop("source_size", "target", "copy", "words", "shard", "place").withColumn(
         "source_key", F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit("1")))
@@ -103,9 +109,12 @@ def mix(docs: DataFrame, weights: list[int], ratio: float, most: float, shards:
     stretches = docs.groupBy("source_key", "stretch_").agg(F.sum("size").alias("size_")).checkpoint()
     sources = source_targets(stretches.groupBy("source_key").agg(F.sum("size_").alias("source_size")), weights, ratio, most)
     sources = sources.withColumn("gives_", F.round("target").cast("bigint")).checkpoint()
-    block = max(1, ceil((sources.agg(F.sum("gives_")).first()[0] or 0) / blocks))
+    given = sources.agg(F.sum("gives_")).first()[0] or 0
+    shards = shards or max(64, ceil(given / SHARD_WORDS))
+    block = max(1, ceil(given / max(blocks, 16 * shards)))
     dealt = deal_blocks(sources.select("source_key", F.ceil(F.col("gives_") / block).alias("blocks")), shards, seed)
     dealt = dealt.withColumnRenamed("source_key", "dealt_key").withColumnRenamed("block", "dealt_block").checkpoint()
+    dealt = F.broadcast(dealt) if dealt.count() <= SENT else dealt
     before = F.sum("size_").over(W.partitionBy("source_key").orderBy("stretch_")) - F.col("size_")
     offsets = stretches.join(sources, "source_key").select("source_key", "stretch_", "source_size", "target", "gives_", before.alias("before_"))
     within = W.partitionBy("source_key", "stretch_").orderBy("order_", "size").rowsBetween(W.unboundedPreceding, 0)
@@ -116,7 +125,7 @@ def mix(docs: DataFrame, weights: list[int], ratio: float, most: float, shards:
         F.least(F.col("size"), F.col("gives_") - first - p * F.col("source_size")).alias("words")))
     drawn = placed.withColumn("draw_", F.explode_outer(F.filter(passes, lambda d: d.words > 0)))
     drawn = drawn.withColumn("block_", F.floor(F.col("draw_.at") / block))
-    drawn = drawn.join(F.broadcast(dealt), (F.col("source_key") == F.col("dealt_key")) & (F.col("block_") == F.col("dealt_block")), "left")
+    drawn = drawn.join(dealt, (F.col("source_key") == F.col("dealt_key")) & (F.col("block_") == F.col("dealt_block")), "left")
     return drawn.withColumns({"copy": F.col("draw_.copy"), "words": F.coalesce("draw_.words", F.lit(0)).cast("bigint"), "place": F.xxhash64(
         F.lit(seed), "order_", "draw_.copy")}).drop("source_key", "stretch_", "order_", "start_", "before_", "gives_", "draw_",
                                                     "block_", "dealt_key", "dealt_block")

@@ -102,13 +102,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, parts: int = 3, part: int =
     """
     good = labelled_sample(docs, labels.where("quality = 1"), "quality", parts, part, rows)
     free = docs.where(~held_out(F.col("doc_id"), parts, part)).select("doc_id", F.lit(0).alias("label"))
-    features = {}
+    features, width = {}, len(profile(b""))
     for name, sample in (("good", good), ("mixed", sample_texts(docs, free, rows))):
         found = sample.select(profile_column(F.col("text")).alias("features")).toPandas()["features"]
-        features[name] = np.array(found.tolist()).reshape(len(found), -1)
+        features[name] = np.array(found.tolist()).reshape(len(found), width)
     good, mixed = features["good"], features["mixed"]
     if not len(good) or not len(mixed):
-        width = len(profile(b""))
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 0.0, 0.5)
     centre, scale = mixed.mean(axis=0), mixed.std(axis=0) + 0.01
     good, mixed = (np.clip((x - centre) / scale, -8, 8) for x in (good, mixed))
