@@ -18,6 +18,7 @@ from loglens.operators import alerts as al
 from loglens.operators.access import access_rejects, errors_only, parse_access_logs, with_request_url
 from loglens.operators.cumulative import cumulative_visitor_traffic
 from loglens.operators.ranking import rank_by_hits, top_k
+from loglens.operators.visits import visits
 from loglens.functions.access_format import request_url as fmt_url
 from loglens.operators.windows import sliding_traffic, sliding_traffic_approx
 from loglens.sources.access import message_lines
@@ -233,6 +234,11 @@ def cumulative_visitors_not_found(spark: SparkSession, data_dir: str) -> DataFra
     return cumulative_visitor_traffic(with_request_url(access), F.col("url"), keep=_is_404(), until=until)
 
 
+def access_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visitor's requests joined into visits that end after 30 idle minutes."""
+    return visits(_access(spark, data_dir, keep=("partition", "offset")))
+
+
 def access_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed records answered with a client or server error (400-599)."""
     return errors_only(_access(spark, data_dir))

@@ -219,3 +219,18 @@ CUMULATIVE_IP_MONITOR = _cumulative("ip", visitor="agent")
 CUMULATIVE_NOT_FOUND_MONITOR = _cumulative("url", "url IS NOT NULL AND status = 404")
 
 ERROR_RECORDS = "WITH " + _parsed(LINE_PATTERN) + f"\nSELECT {_COLUMNS} FROM parsed WHERE status BETWEEN 400 AND 599\n"
+
+VISITS = "WITH " + _parsed(LINE_PATTERN) + """,
+marked AS (
+    SELECT *, coalesce(s - lag(s) OVER w > 1800, false)::INTEGER AS fresh FROM parsed
+    WINDOW w AS (PARTITION BY ip, agent ORDER BY ts, "partition", "offset")
+),
+numbered AS (
+    SELECT *, sum(fresh) OVER (PARTITION BY ip, agent ORDER BY ts, "partition", "offset") AS visit FROM marked
+)
+SELECT ip, agent, min(ts) AS visit_start, max(ts) AS visit_end, count(*)::BIGINT AS hits, sum(bytes)::BIGINT AS tx_amount,
+    count(*) FILTER (status BETWEEN 400 AND 599)::BIGINT AS errors, count(DISTINCT url)::BIGINT AS pages,
+    first(url ORDER BY ts, "partition", "offset") FILTER (url IS NOT NULL) AS entry_url,
+    last(url ORDER BY ts, "partition", "offset") FILTER (url IS NOT NULL) AS exit_url
+FROM numbered GROUP BY ip, agent, visit
+"""

@@ -16,6 +16,7 @@ from loglens.functions.timefmt import hour_start, utc_text
 from loglens.operators.access import not_found
 from loglens.operators.filing import clean_filing_log, drop_incomplete, filing_rejects, with_event_time
 from loglens.operators.ranking import top_overall
+from loglens.operators.readership import filer_peers
 from loglens.operators.summary import compact, sort_report, with_summary
 from loglens.operators.traffic import FILING_VISITOR, traffic_by, traffic_by_approx
 from loglens.sources.tables import DOWNLOAD_LOG, read_table
@@ -163,6 +164,11 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_filing_log(_raw(spark, data_dir))
 
 
+def filer_peers_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filers whose filings one address downloaded on the same day."""
+    return filer_peers(_clean(spark, data_dir))
+
+
 def filing_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every download-log row with one UTC ``ts`` in place of date, time, zone and browser."""
     return with_event_time(_raw(spark, data_dir))

@@ -184,3 +184,23 @@ SELECT {_REPORT_CLASS} AS label, count(*)::BIGINT AS hits, count(DISTINCT (ip, t
 FROM clean GROUP BY 1
 """
 NOT_FOUND_ROWS = "WITH " + _CLEAN + "\nSELECT * FROM clean WHERE status = 404\n"
+
+_READERS = "WITH " + _CLEAN + """,
+busy AS (SELECT *, CAST(ts AS DATE) AS day, count(*) OVER (PARTITION BY ip, CAST(ts AS DATE)) AS n FROM clean),
+readers AS (SELECT * FROM busy WHERE n <= 50 AND status BETWEEN 200 AND 299 AND idx = 0 AND crawler = 0)"""
+
+FILING_READERSHIP = _READERS + """
+SELECT day, cik, accession, count(*)::BIGINT AS downloads, count(DISTINCT ip)::BIGINT AS readers
+FROM readers GROUP BY day, cik, accession
+"""
+
+FILER_PEERS = _READERS + """,
+days AS (SELECT DISTINCT ip, day, cik FROM readers WHERE cik IS NOT NULL),
+alone AS (SELECT cik, count(*)::BIGINT AS n FROM days GROUP BY cik),
+pairs AS (
+    SELECT a.cik AS cik_a, b.cik AS cik_b, count(*)::BIGINT AS shared
+    FROM days a JOIN days b ON a.ip = b.ip AND a.day = b.day AND a.cik < b.cik GROUP BY a.cik, b.cik
+)
+SELECT cik_a, cik_b, shared, x.n AS readers_a, y.n AS readers_b, shared / (x.n + y.n - shared) AS similarity
+FROM pairs JOIN alone x ON x.cik = cik_a JOIN alone y ON y.cik = cik_b
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 import pytest
 
 from loglens.operators.filing import clean_filing_log
+from loglens.operators.readership import readership
 from loglens.plans import access, access_sql, downloads, downloads_sql, volume, volume_sql
 from loglens.sources.tables import DOWNLOAD_LOG, read_table
 from loglens.streaming import jobs as stream_jobs
@@ -65,6 +66,9 @@ CASES = {
     "top_not_found_window": (access.top_not_found_window, access_sql.TOP_NOT_FOUND_PER_WINDOW),
     "monitor_status_arrival_time": (access.monitor_status_arrival_time, access_sql.STATUS_MONITOR_BY_ARRIVAL),
     "monitor_job_common": (access.monitor_job_common, access_sql.COMMON_MONITORS),
+    "access_visits": (access.access_visits, access_sql.VISITS),
+    "filing_readership": (lambda s, d: readership(_clean(s, d)), downloads_sql.FILING_READERSHIP),
+    "filer_peers": (downloads.filer_peers_report, downloads_sql.FILER_PEERS),
     "alert_dos": (access.alert_dos, access_sql.DOS_ALERTS),
     "alert_dos_arrival_time": (access.alert_dos_arrival_time, access_sql.DOS_ALERTS_BY_ARRIVAL),
     "alert_brute_force": (access.alert_brute_force, access_sql.BRUTE_FORCE_ALERTS),
