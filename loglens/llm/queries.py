@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.domain import fit_domain, loss_columns
+from loglens.llm.domain import domain_losses
 from loglens.llm.folds import held_out
 from loglens.llm.leaks import benchmark_leaks
 from loglens.llm.licenses import license_notices
@@ -85,5 +85,4 @@ def domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss of every document under a model of good texts and one of all texts, and their difference."""
     docs = read_table(spark, data_dir, "documents")
     trusted = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
-    scored = docs.select("doc_id", loss_columns(F.col("text"), fit_domain(docs, trusted)).alias("loss"))
-    return scored.select("doc_id", "loss.*").withColumn("difference", F.col("target_loss") - F.col("background_loss"))
+    return domain_losses(docs, trusted).withColumn("difference", F.col("target_loss") - F.col("background_loss"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loglens.llm.domain import DomainModel, fit_domain, loss_columns
+from loglens.llm.domain import domain_losses
 from loglens.llm.folds import held_out
 from loglens.llm.quality import fit_quality, quality_column
 from loglens.llm.queries import domain_scores, quality_scores, toxicity_scores
@@ -65,18 +67,38 @@ def test_held_out_part_is_fixed(spark):
 def test_domain_model_prefers_its_own_texts(spark):
     rows = [(k, ("north wind and snow " if k % 5 == 0 else "xyz qqq 123 ") * (k % 7 + 1)) for k in range(200)] + [(500, None), (501, "")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
-    model = fit_domain(docs, docs.where("doc_id % 5 = 0 and doc_id < 100"))
-    got = {r.doc_id: r.loss for r in docs.select("doc_id", loss_columns(docs.text, model).alias("loss")).collect()}
+    got = {r.doc_id: r for r in domain_losses(docs, docs.where("doc_id % 5 = 0 and doc_id < 100")).collect()}
     gap = {k: v.target_loss - v.background_loss for k, v in got.items()}
     assert all(gap[k] < 0 for k in range(0, 200, 5)) and all(gap[k] > 0 for k in range(1, 200, 5))
-    assert got[500] == got[501] == (0, 0, 0)
-
-
-def test_losses_are_those_of_the_smoothed_counts():
-    size, bits = 16, 16
-    model = DomainModel(2, bits, np.zeros(1 << bits, np.float32), np.zeros(1 << bits, np.float32), (size, size))
-    p = 2 / 256 / (size + 2)
-    assert model.losses(b"ab")[0] == pytest.approx(-2 * np.log(p), rel=1e-5)
+    assert got[500][1:] == got[501][1:] == (0, 0, 0)
+
+
+def test_losses_are_those_of_the_smoothed_counts_of_all_texts(spark):
+    texts = {k: f"{k * 7919 % 30_011:x} é"[k % 3:] for k in range(30_000)}
+    good = {k for k in texts if k % 4}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    got = {r.doc_id: r for r in domain_losses(docs, docs.where("doc_id % 4 > 0"), order=3).collect()}
+    assert len(good) > 20_000 and got.keys() == texts.keys()
+
+    def ends(text):
+        data = b"\n\n" + text.encode()
+        return [data[k - 2:k + 1] for k in range(2, len(data))]
+
+    counts = [Counter(), Counter()]
+    for k, text in texts.items():
+        for end in ends(text):
+            for model in counts[k not in good:]:
+                model.update((n, part) for n in range(1, 4) for part in (end[3 - n:], end[3 - n:-1] + b"*any"))
+    scale = [1, counts[0][1, b"*any"] / counts[1][1, b"*any"]]
+    for k in range(0, 30_000, 997):
+        for model, times, loss in zip(counts, scale, got[k][2:]):
+            total = 0
+            for end in ends(texts[k]):
+                p = 1 / 256
+                for n in range(1, 4):
+                    p = (model[n, end[3 - n:]] * times + 2 * p) / (model[n, end[3 - n:-1] + b"*any"] * times + 2)
+                total -= np.log(p)
+            assert loss == pytest.approx(total / len(texts[k].encode()), rel=1e-5)
 
 
 def test_domain_scores_follow_quality(spark, data_root):
