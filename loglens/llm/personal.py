@@ -29,6 +29,12 @@ CARD_ALONE = re.compile(r"(?<![0-9])(?:[0-9]{14,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9
 ACCOUNT = re.compile(r"""(?:[ _-]?(?:no|nr|number|id))?\.?["']?[ \t]*[:=#]?[ \t]*["']?([A-Z]{0,2}[0-9][0-9A-Z]*(?:[ -][0-9A-Z]+)*)""")
 SECRET = re.compile(r"""["']?[ \t]*[:=][ \t]*["']?([^\s"',;]{8,})""")
 IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]){11,30}")
+#: Characters of an account number by country.
+IBAN_SIZES = {size[:2]: int(size[2:]) for size in (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 ES24 FI18 FK18 FO18 "
+    "FR27 GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 "
+    "ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 "
+    "ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30").split()}
 #: Words that announce an account or identity number, and those that announce a secret.
 ACCOUNT_CUES = ["account", "passport", "ssn", "social security", "tax id", "customer"]
 SECRET_CUES = ["token", "secret", "password", "passwd", "api_key", "apikey", "access_key"]
@@ -54,6 +60,17 @@ def iban(value: str) -> bool:
     return int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 == 1
 
 
+def iban_end(value: str) -> int:
+    """Length of the account number that ``value`` begins with, 0 if there is none.
+
+    Capitals that follow the number are not part of it: its country tells where it ends,
+    or for other countries the longest reading with right check digits.
+    """
+    ends = [k for k, c in enumerate(value, 1) if c != " "]
+    size = IBAN_SIZES.get(value[:2])
+    return next((ends[n - 1] for n in ([size] if size else range(len(ends), 14, -1)) if n <= len(ends) and iban(value[:ends[n - 1]])), 0)
+
+
 def find_personal(text: str | None, anchors: ahocorasick.Automaton | None = None) -> list[tuple[int, int, str]]:
     """(start, end, kind) in code points, end exclusive, by start and then kind as in ``KINDS``.
 
@@ -98,8 +115,8 @@ def find_personal(text: str | None, anchors: ahocorasick.Automaton | None = None
                 spans.add((at, m.end(), "phone"))
         elif kind == "login" and (m := LOGIN.match(text, at)):
             spans.add((at + 3, m.end(), "login"))
-        elif kind == "iban" and (m := IBAN.search(text, last + 1, last + 48)) and iban(m[0]):
-            spans.add((m.start(), m.end(), "account"))
+        elif kind == "iban" and (m := IBAN.search(text, last + 1, last + 48)) and (size := iban_end(m[0])):
+            spans.add((m.start(), m.start() + size, "account"))
         elif kind == "account" and (m := ACCOUNT.match(text, last + 1)) and sum(map(str.isdigit, m[1])) >= 6:
             spans.add((*m.span(1), "account"))
         elif kind == "secret" and (m := SECRET.match(text, last + 1)):

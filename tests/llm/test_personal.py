@@ -40,6 +40,8 @@ def test_basic_spans_are_those_of_the_patterns(text):
     ("see https://bob:hunter2@host.example/x", "login", "bob:hunter2@host.example"),
     ('token = "04dbebab91ab85687d33"', "secret", "04dbebab91ab85687d33"),
     ("IBAN GB82 WEST 1234 5698 7654 32 ok", "account", "GB82 WEST 1234 5698 7654 32"),
+    ("IBAN DE89370400440532013000 BIC COBADEFFXXX", "account", "DE89370400440532013000"),
+    ("IBAN: DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", "account", "DE89 3704 0044 0532 0130 00"),
     ("Passport no. 123456789", "account", "123456789"),
     ("4111111111111111 5500005555555559", "account", "5500005555555559"),
 ])
