@@ -1,14 +1,16 @@
 """Licence notices in texts, recognised by conditional compression.
 
-A candidate block is compressed once alone and once with each template as a raw
-dictionary: the template whose words the block repeats saves most. The templates that
-save most are then compared with the block word by word, and the one with the fewest
-differences is reported if the wording holds.
+Around each cue a block of text is read. Short templates must stand in it word for word.
+For long ones the block is compressed once alone and once with each template as a raw
+dictionary: the template whose words the block repeats saves most, and those that save
+most are compared with the block word by word. What lies before and after a match is
+searched again. Every match is reported that does not overlap a better one.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from dataclasses import dataclass
 from difflib import SequenceMatcher
 
@@ -39,8 +41,6 @@ TEMPLATES = [
 ]
 #: Words that make a piece of text a candidate.
 CUES = re.compile(r"licen[sc]|permission is hereby|public domain|source code form|mit-|spdx", re.IGNORECASE)
-#: A piece ends at a line end or after a sentence.
-PIECE_END = re.compile(r"\n+|(?<=[.!?])\s+")
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 #: Templates compared word by word, and the share of differing words they may have (none in short notices).
 WINNERS, DIFFERING = 4, 0.1
@@ -58,50 +58,77 @@ def templates(notices: list[tuple[str, str]]) -> list[Template]:
         text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))) for name, text in notices]
 
 
-def candidates(text: str, longest: int):
-    """(start, end) around each cue: its line or sentence, and from there a stretch that could hold the longest template."""
-    done = 0
-    for cue in CUES.finditer(text):
-        if cue.start() >= done:
-            start = max((m.end() for m in PIECE_END.finditer(text, max(0, cue.start() - longest), cue.start())),
-                        default=max(0, cue.start() - longest))
-            done = min((m.start() for m in PIECE_END.finditer(text, cue.end(), cue.end() + longest)),
-                       default=min(len(text), cue.end() + longest))
-            yield start, done
-            if start + longest > done:
-                yield start, min(len(text), start + longest)
-
-
 def differences(template: list[str], words: list[str]) -> tuple[int, int, int]:
-    """(differing words, first, last word of the block that the template covers)."""
-    same = [m for m in SequenceMatcher(None, template, words, autojunk=False).get_matching_blocks() if m.size]
+    """(differing words, first, last word of the block that the template covers), around their longest common run."""
+    run, slack = SequenceMatcher(None, template, words, autojunk=False).find_longest_match(), int(DIFFERING * len(template))
+    at = max(0, run.b - run.a - slack)
+    part = words[at:max(0, run.b - run.a + len(template) + slack)]
+    same = [m for m in SequenceMatcher(None, template, part, autojunk=False).get_matching_blocks() if m.size]
+    # A chance match at an end does not count if more words lie between it and the rest than it has.
+    while len(same) > 1 and same[1].b - same[0].b - same[0].size > same[0].size:
+        del same[0]
+    while len(same) > 1 and same[-1].b - same[-2].b - same[-2].size > same[-1].size:
+        del same[-1]
     if not same:
         return len(template), 0, 0
     first, last, equal = same[0].b, same[-1].b + same[-1].size, sum(m.size for m in same)
-    return max(len(template), last - first) - equal, first, last
+    return max(len(template), last - first) - equal, at + first, at + last
+
+
+def matches(block: str, known: list[Template]):
+    """(differing words, start, end, licence, share saved) of all templates that the block holds, overlapping ones too."""
+    spots = list(WORD.finditer(block))
+    words = [m[0].lower() for m in spots]
+    line, data = f" {' '.join(words)} ", block.encode()
+    alone = len(zstandard.ZstdCompressor(level=3).compress(data))
+
+    def saved(template: Template) -> float:
+        return (alone - len(template.packer.compress(data))) / alone
+
+    for template in known:
+        if len(template.words) * DIFFERING < 1:
+            phrase, at = f" {' '.join(template.words)} ", -1
+            while template.words and (at := line.find(phrase, at + 1)) >= 0:
+                first = line.count(" ", 0, at)
+                yield 0, spots[first].start(), spots[first + len(template.words) - 1].end(), template.name, saved(template)
+    long = [t for t in known if len(t.words) * DIFFERING >= 1]
+    best = None
+    for gain, k in sorted(((saved(t), -k) for k, t in enumerate(long)), reverse=True)[:WINNERS]:
+        template = long[-k].words
+        wrong, first, last = differences(template, words)
+        numbers = {w for w in template if any(map(str.isdigit, w))}
+        if gain > 0 and wrong <= int(DIFFERING * len(template)) and numbers <= set(words[first:last]):
+            best = min(best or (len(words),), (wrong, first - last, spots[first].start(), spots[last - 1].end(), long[-k].name, gain))
+    if best:
+        wrong, _, start, end, name, gain = best
+        yield wrong, start, end, name, gain
+        yield from matches(block[:start], long)
+        yield from ((w, end + a, end + b, n, g) for w, a, b, n, g in matches(block[end:], long))
 
 
 def find_notices(text: str | None, known: list[Template]) -> list[dict]:
-    """Notices by position: licence, start and end in code points, share saved by the template, differing words."""
+    """Notices by position: licence, start and end in code points, share saved by the template, differing words.
+
+    Of overlapping matches the one with the fewest differing words counts, then the longest.
+    """
     text, found = text or "", {}
-    for start, end in candidates(text, 50 + max((sum(map(len, t.words)) + len(t.words) for t in known), default=0)):
-        block = text[start:end]
-        data, spots = block.encode(), list(WORD.finditer(block))
-        words, alone, matches = [m[0].lower() for m in spots], len(zstandard.ZstdCompressor(level=3).compress(data)), []
-        ranked = sorted(((alone - len(t.packer.compress(data)), -k) for k, t in enumerate(known)), reverse=True)
-        for gain, k in ranked[:WINNERS]:
-            template = known[-k].words
-            wrong, first, last = differences(template, words)
-            numbers = {w for w in template if any(map(str.isdigit, w))}
-            if gain > 0 and wrong <= int(DIFFERING * len(template)) and numbers <= set(words[first:last]):
-                matches.append((wrong, -gain, -k, first, last))
-        if matches:
-            wrong, gain, k, first, last = min(matches)
-            at = start + spots[first].start()
-            if at not in found or wrong < found[at]["differing_words"]:
-                found[at] = {"license": known[k].name, "start": at, "end": start + spots[last - 1].end(), "saved": -gain / alone,
-                             "differing_words": wrong}
-    return [found[k] for k in sorted(found)]
+    reach = 50 + max((sum(map(len, t.words)) + len(t.words) for t in known), default=0)
+    for cue in CUES.finditer(text):
+        # Whole words only, so that the block's ends make no new ones.
+        start, end = max(0, cue.start() - reach), min(len(text), cue.end() + reach)
+        while 0 < start < cue.start() and not text[start - 1].isspace():
+            start += 1
+        while cue.end() < end < len(text) and not text[end].isspace():
+            end -= 1
+        for wrong, a, b, name, gain in matches(text[start:end], known):
+            found.setdefault((wrong, a - b, start + a, start + b, name), gain)
+    starts, kept = [], {}
+    for (wrong, _, start, end, name), gain in sorted(found.items()):
+        k = bisect(starts, start)
+        if (k == 0 or kept[starts[k - 1]]["end"] <= start) and (k == len(starts) or end <= starts[k]):
+            starts.insert(k, start)
+            kept[start] = {"license": name, "start": start, "end": end, "saved": gain, "differing_words": wrong}
+    return [kept[k] for k in starts]
 
 
 def license_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None) -> DataFrame:

@@ -24,6 +24,13 @@ def test_other_wording_is_not(text):
     assert find_notices(text, KNOWN) == []
 
 
+def test_every_notice_of_a_line_is_found():
+    short = "Licensed under the MIT License or Licensed under the Apache License, Version 2.0"
+    assert [f["license"] for f in find_notices(short, KNOWN)] == ["MIT", "Apache-2.0"]
+    long = " and ".join([TEMPLATES[3][1], TEMPLATES[10][1], "words " * 200, TEMPLATES[3][1], TEMPLATES[0][1]])
+    assert [f["license"] for f in find_notices(long, KNOWN)] == ["MIT", "MPL-2.0", "MIT", "Apache-2.0"]
+
+
 def test_long_notice_with_a_changed_word(spark):
     text = "x " * 50_000 + "\n" + TEMPLATES[3][1].replace("documentation", "description")
     rows = license_notices(spark.createDataFrame([(1, text), (1, text), (2, None)], "doc_id bigint, text string")).collect()
