@@ -19,7 +19,48 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Usual wording of short licence notices, by SPDX name.
+#: Names that follow "under" or "under the" in a notice, by SPDX name.
+NAMES = [
+    ("MIT", ["MIT License", "MIT"]), ("ISC", ["ISC License"]), ("Zlib", ["zlib License"]), ("BSL-1.0", ["Boost Software License, Version 1.0"]),
+    *((f"Apache-{v}", [f"Apache License, Version {v}", f"Apache License {v}", f"Apache {v}", f"Apache-{v}"]) for v in ("1.0", "1.1", "2.0")),
+    *((f"BSD-{n}-Clause", [f"BSD {n}-Clause License", f"{n}-Clause BSD License", f"BSD-{n}-Clause"]) for n in (2, 3)),
+    *((f"MPL-{v}", [f"Mozilla Public License, Version {v}", f"Mozilla Public License {v}", f"Mozilla Public License, v. {v}", f"MPL {v}"])
+      for v in ("1.0", "1.1", "2.0")),
+    *((f"EPL-{v}", [f"Eclipse Public License {v}", f"Eclipse Public License v{v}", f"Eclipse Public License, Version {v}"]) for v in ("1.0", "2.0")),
+    *((f"{short}-{v if '.' in v else v + '.0'}-{kind}", [f"GNU {full}General Public License, version {v}{end}", f"GNU {full}General Public License v{v}{end}",
+                                                         f"GNU {short} v{v}{end}", f"{short}v{v}{end}", f"{short} v{v}{end}"])
+      for short, full, versions in (("GPL", "", "123"), ("LGPL", "Lesser ", ("2.1", "3")), ("AGPL", "Affero ", "3")) for v in versions
+      for kind, end in (("only", ""), ("or-later", " or later"), ("or-later", " or any later version"))),
+]
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+
+def _creative_commons():
+    for short, full in CREATIVE_COMMONS.items():
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            full = full if version == "4.0" else full.replace("NoDerivatives", "NoDerivs")
+            where = "International" if version == "4.0" else "Unported" if version == "3.0" else "Generic"
+            for text in (f"CC BY{short[2:]} {version}", f"CC-{short}-{version}", f"a Creative Commons {full} {version} {where} License",
+                         f"the Creative Commons {full} {version} {where} License", f"a Creative Commons {full} {version} License",
+                         f"the Creative Commons {full} {version} License", f"the Creative Commons {full} License, Version {version}"):
+                yield f"CC-{short}-{version}", f"under {text}"
+
+
+def _gnu_headers():
+    start = "is free software: you can redistribute it and/or modify it under the terms of the GNU"
+    for name, full, versions in (("GPL", "", "123"), ("LGPL", "Lesser ", ("2.1", "3")), ("LGPL", "Library ", "2"), ("AGPL", "Affero ", "3")):
+        for version in versions:
+            spdx = f"{name}-{version if '.' in version else version + '.0'}"
+            yield f"{spdx}-or-later", (f"{start} {full}General Public License as published by the Free Software Foundation, either version {version} "
+                                       "of the License, or (at your option) any later version")
+            yield f"{spdx}-only", f"{start} {full}General Public License version {version} as published by the Free Software Foundation"
+
+
+#: A notice text that has this sentence after its conditions is the longer of the two BSD licences.
+NO_ENDORSEMENT = ("BSD-3-Clause", "may be used to endorse or promote products derived from this software without specific prior written permission")
+#: Usual wording of licence notices, by SPDX name.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("MIT", "Released under the MIT License"),
@@ -38,9 +79,24 @@ TEMPLATES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms"),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+                     "following conditions are met"),
+    NO_ENDORSEMENT,
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    *_gnu_headers(),
+    *_creative_commons(),
+    *((name, f"under {the}{text}") for name, texts in NAMES for text in texts for the in ("the ", "")),
 ]
-#: Words that make a piece of text a candidate.
-CUES = re.compile(r"licen[sc]|permission is hereby|public domain|source code form|mit-|spdx", re.IGNORECASE)
+SPDX_NAMES = {name.lower(): name for name, _ in TEMPLATES}
+#: Words around which a text is searched.
+CUES = re.compile(r"licen[sc]|hereby granted|permission is hereby|public domain|source code form|binary forms|endorse or promote|"
+                  r"under (?:the )?(?:CC|MIT|Apache|BSD|MPL|GNU|[AL]?GPL)\b|under (?:the )?[AL]?GPLv", re.IGNORECASE)
+#: An identifier line names its licences itself, one or several.
+SPDX_ID = r"[A-Za-z0-9](?:[\w.+-]*[\w+])?"
+SPDX_LINE = re.compile(rf"SPDX-License-Identifier:[ \t]*\(*{SPDX_ID}\)*(?:[ \t]+(?:OR|AND|WITH)[ \t]+\(*{SPDX_ID}\)*)*", re.IGNORECASE)
+SPDX_NAME = re.compile(rf"(?:(:|\bOR|\bAND)[ \t]+|(:))\(*({SPDX_ID})", re.IGNORECASE)
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 #: Templates compared word by word, and the share of differing words they may have (none in short notices).
 WINNERS, DIFFERING = 4, 0.1
@@ -51,11 +107,12 @@ class Template:
     name: str
     words: list[str]
     packer: zstandard.ZstdCompressor
+    size: int
 
 
 def templates(notices: list[tuple[str, str]]) -> list[Template]:
     return [Template(name, WORD.findall(text.lower()), zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
-        text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))) for name, text in notices]
+        text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)), len(text)) for name, text in notices]
 
 
 def differences(template: list[str], words: list[str]) -> tuple[int, int, int]:
@@ -106,14 +163,24 @@ def matches(block: str, known: list[Template]):
         yield from ((w, end + a, end + b, n, g) for w, a, b, n, g in matches(block[end:], long))
 
 
+def identifiers(text: str):
+    """(start, end, licence) of each licence named in an SPDX identifier line; the first one's span has the line's start."""
+    for line in SPDX_LINE.finditer(text):
+        for m in SPDX_NAME.finditer(line[0]):
+            name = re.sub(r"\+$", "-or-later", m[3])
+            name += "-only" if re.fullmatch(r"[AL]?GPL-[0-9.]+", name, re.IGNORECASE) else ""
+            yield line.start() + (0 if ":" in m[0] else m.start(3)), line.start() + m.end(), SPDX_NAMES.get(name.lower(), name)
+
+
 def find_notices(text: str | None, known: list[Template]) -> list[dict]:
     """Notices by position: licence, start and end in code points, share saved by the template, differing words.
 
     Of overlapping matches the one with the fewest differing words counts, then the longest.
     """
     text, found = text or "", {}
-    reach = 50 + max((sum(map(len, t.words)) + len(t.words) for t in known), default=0)
-    for cue in CUES.finditer(text):
+    cues = list(CUES.finditer(text))
+    reach = 50 + max((t.size for t in known), default=0) if cues else 0
+    for cue in cues:
         # Whole words only, so that the block's ends make no new ones.
         start, end = max(0, cue.start() - reach), min(len(text), cue.end() + reach)
         while 0 < start < cue.start() and not text[start - 1].isspace():
@@ -122,13 +189,23 @@ def find_notices(text: str | None, known: list[Template]) -> list[dict]:
             end -= 1
         for wrong, a, b, name, gain in matches(text[start:end], known):
             found.setdefault((wrong, a - b, start + a, start + b, name), gain)
+    for start, end, name in identifiers(text):
+        found[0, start - end, start, end, name] = 1.0
     starts, kept = [], {}
     for (wrong, _, start, end, name), gain in sorted(found.items()):
         k = bisect(starts, start)
         if (k == 0 or kept[starts[k - 1]]["end"] <= start) and (k == len(starts) or end <= starts[k]):
             starts.insert(k, start)
             kept[start] = {"license": name, "start": start, "end": end, "saved": gain, "differing_words": wrong}
-    return [kept[k] for k in starts]
+    notices = []
+    for notice in (kept[k] for k in starts):
+        last = notices[-1] if notices else {"license": ""}
+        if last["license"] == "BSD-2-Clause" and text.startswith("Redistribution", last["start"]) and notice["start"] - last["end"] < 2000 and (
+                notice["license"] == NO_ENDORSEMENT[0] and "endorse" in text[notice["start"]:notice["end"]]):
+            last |= {"license": notice["license"], "end": notice["end"], "differing_words": last["differing_words"] + notice["differing_words"]}
+        else:
+            notices.append(notice)
+    return notices
 
 
 def license_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -136,6 +213,7 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = Non
 
     A notice with under ten words must have the template's exact words, a longer one
     nine of ten; version numbers must always agree. Case and punctuation do not count.
+    SPDX identifier lines name their licences, which save all of the line.
     Null and empty texts have no notices; repeated rows repeat theirs.
     """
     kind = pa.list_(pa.struct([("license", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("saved", pa.float64()),

@@ -19,11 +19,26 @@ def test_every_template_is_found_in_a_text(name, text):
     assert [(f["license"], f["differing_words"]) for f in found] == [(name, 0)]
 
 
-@pytest.mark.parametrize("text", ["Licensed under the Apache License, Version 1.1.", "Licensed under CC BY 3.0", "a driving licence", "", None])
+@pytest.mark.parametrize("text", ["Licensed under the Apache License, Version 7.1.", "Licensed under CC BY 9.0", "a driving licence", "", None])
 def test_other_wording_is_not(text):
     assert find_notices(text, KNOWN) == []
 
 
+@pytest.mark.parametrize("text, names", [
+    ("Licensed under the Apache License, Version 1.1.", ["Apache-1.1"]), ("Licensed under CC BY 3.0", ["CC-BY-3.0"]),
+    ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by"
+     "\n# the Free Software Foundation, either version 3 of the License, or\n# any later version.", ["GPL-3.0-or-later"]),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
+    ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted", ["BSD-2-Clause"]),
+    ("Redistribution and use in source and binary forms are permitted. Its name may not be used. Names of its contributors may be used to endorse or "
+     "promote products derived from this software without specific prior written permission.", ["BSD-3-Clause"]),
+    ("// SPDX-License-Identifier: MIT\nint x;", ["MIT"]),
+    ("SPDX-License-Identifier: (GPL-2.0+ WITH Classpath-exception-2.0 OR Apache-2.0)", ["GPL-2.0-or-later", "Apache-2.0"]),
+])
+def test_usual_headers_and_identifiers(text, names):
+    assert [f["license"] for f in find_notices(text, KNOWN)] == names
+
+
 def test_every_notice_of_a_line_is_found():
     short = "Licensed under the MIT License or Licensed under the Apache License, Version 2.0"
     assert [f["license"] for f in find_notices(short, KNOWN)] == ["MIT", "Apache-2.0"]
