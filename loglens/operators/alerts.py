@@ -97,6 +97,37 @@ def _errors_over_threshold(logs: DataFrame, threshold: int, size: int, slide: in
     )
 
 
+def incidents(logs: DataFrame, alerts: DataFrame, slide: int, by_ip: bool) -> DataFrame:
+    """Longest runs of ``alerts`` with no window missing between them, and what ``logs`` answered meanwhile.
+
+    Windows start every ``slide`` seconds. Requests are counted per pane of that length
+    before they meet the incidents that cover the pane, which may be several. Batch only.
+    """
+    keys = ["ip"] if by_ip else []
+    order = Window.partitionBy("message", *keys).orderBy("window_start")
+    missing = F.unix_seconds("window_start") - F.unix_seconds(F.lag("window_start").over(order)) > slide
+    runs = alerts.withColumn("_new", F.coalesce(missing, F.lit(False)).cast("int")).withColumn(
+        "_run", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    runs = runs.groupBy("message", *keys, "_run").agg(
+        F.min("window_start").alias("started"), F.max("window_end").alias("ended"), F.count(F.lit(1)).alias("alerts"),
+        F.max("errors").alias("peak_errors"))
+    if not by_ip:
+        runs = runs.withColumn("ip", F.lit(None).cast("string"))
+    columns = ["message", "ip", "started", "ended", "alerts", "peak_errors"]
+    panes = logs.where(F.col("status").between(200, 599)).groupBy(*(F.col(k).alias("_ip") for k in keys), pane_end(F.col("ts"), slide).alias("_end")).agg(
+        F.count_if(is_error(F.col("status"))).alias("errors"), F.count_if(F.col("status") < 400).alias("successes"))
+    covered = F.sequence(F.unix_seconds("started") + slide, F.unix_seconds("ended"), F.lit(slide).cast("long"))
+    same = F.col("_pane") == F.col("_end")
+    return runs.select(*columns, F.explode(covered).alias("_pane")).join(
+        panes, same & F.col("ip").eqNullSafe(F.col("_ip")) if by_ip else same).groupBy(*columns).agg(
+        F.sum("errors").alias("errors"), F.sum("successes").alias("successes"))
+
+
+def attack_incidents(logs: DataFrame) -> DataFrame:
+    """Incidents of both alerts: floods of the whole site (null ``ip``) and brute force by address."""
+    return incidents(logs, dos_alerts(logs), 5, by_ip=False).unionByName(incidents(logs, brute_force_alerts(logs), 10, by_ip=True))
+
+
 def ip_blacklist(alerts: DataFrame) -> DataFrame:
     """Each address ever flagged by :func:`brute_force_alerts`, with its first window end."""
     return alerts.groupBy("ip").agg(F.min("window_end").alias("first_listed"))

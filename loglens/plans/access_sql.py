@@ -156,6 +156,24 @@ SELECT {_ts('ws')} AS window_start, {_ts('ws + 600')} AS window_end, ip, errors,
 FROM bf
 """
 
+ATTACK_INCIDENTS = ("WITH " + _parsed(LINE_PATTERN) + "," + _BRUTE_FORCE_WINDOWS + f""",
+alerts AS (
+    SELECT 'Brute force attack!' AS message, ip, ws, ws + 600 AS we, errors, 10 AS slide FROM bf
+    UNION ALL
+    SELECT 'Dos Attack!', NULL, ws, ws + 60, count(*), 5
+    FROM (SELECT s // 5 * 5 - 5 * j AS ws FROM parsed CROSS JOIN range(12) AS t(j) WHERE status BETWEEN 400 AND 599)
+    GROUP BY ws HAVING count(*) > 50
+),
+numbered AS (SELECT *, ws - slide * row_number() OVER (PARTITION BY message, ip ORDER BY ws) AS run FROM alerts),
+runs AS (
+    SELECT message, ip, min(ws) AS a, max(we) AS b, count(*) AS alerts, max(errors) AS peak_errors FROM numbered GROUP BY message, ip, run
+)
+SELECT message, r.ip, {_ts('a')} AS started, {_ts('b')} AS ended, alerts, peak_errors::BIGINT AS peak_errors,
+       count(*) FILTER (status BETWEEN 400 AND 599) AS errors, count(*) FILTER (status BETWEEN 200 AND 399) AS successes
+FROM runs r JOIN parsed p ON p.s >= a AND p.s < b AND (message = 'Dos Attack!' OR p.ip IS NOT DISTINCT FROM r.ip)
+GROUP BY ALL
+""").replace("access_feed", "attack_feed")
+
 IP_BLACKLIST = "WITH " + _parsed(LINE_PATTERN) + "," + _BRUTE_FORCE_WINDOWS + f"""
 SELECT ip, {_ts('min(ws) + 600')} AS first_listed FROM bf GROUP BY ip
 """

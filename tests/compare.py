@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("download_log", "download_lines", "access_feed")
+TABLES = ("download_log", "download_lines", "access_feed", "attack_feed")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
