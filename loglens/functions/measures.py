@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,16 +14,27 @@ MIB = 1048576
 def avg_half_up(total: Column, count: Column) -> Column:
     """``total / count`` rounded half away from zero to two decimals; null when count is 0.
 
-    Worked in exact integer arithmetic: the whole part times 100, plus the rest in
-    hundredths rounded half up. So 201 bytes over 200 hits gives 1.01 where a double
-    division (1.00499...) would round down, and no total a long can hold overflows as
-    long as count stays below about 4.6e16. Exact while the average stays below about
-    9e13 (hundredths then fit a double's 53-bit mantissa).
+    Worked in exact integer arithmetic: the whole part, plus the rest in hundredths
+    rounded half up. So 201 bytes over 200 hits gives 1.01 where a double division
+    (1.00499...) would round down. The two are joined as a decimal, so any total a long
+    can hold has an average (as long as count stays below about 4.6e16); the result is
+    the double nearest to it.
     """
-    t = F.abs(total.cast("long"))
-    n = F.greatest(count.cast("long"), F.lit(1).cast("long"))
-    hundredths = F.call_function("div", t, n) * 100 + F.call_function("div", t % n * 200 + n, n * 2)
-    return F.when(count > 0, F.signum(total.cast("long")) * hundredths / F.lit(100.0))
+    t, n = total.cast("long"), F.greatest(count.cast("long"), F.lit(1).cast("long"))
+    rest = t % n
+    hundredths = F.signum(rest).cast("long") * F.call_function("div", F.abs(rest) * 200 + n, n * 2)
+    whole = F.call_function("div", t, n).cast("decimal(19,0)")
+    return F.when(count > 0, (whole + hundredths.cast("decimal(3,0)") * F.lit(Decimal("0.01"))).cast("double"))
+
+
+def exact_sum(column: str | Column) -> Column:
+    """Sum of whole numbers as a decimal, which no number of rows overflows; see :func:`as_bigint`."""
+    return F.sum((F.col(column) if isinstance(column, str) else column).cast("decimal(28,0)"))
+
+
+def as_bigint(total: Column) -> Column:
+    """A decimal total as a bigint; null where it does not fit one (absurd sizes in the log)."""
+    return total.try_cast("bigint")
 
 
 def mib_rounded(total_bytes: Column) -> Column:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.measures import avg_half_up
+from loglens.functions.measures import as_bigint, avg_half_up, exact_sum
 from loglens.operators.alerts import horizon
 from loglens.operators.windows import check_window, pane_end
 from loglens.operators.traffic import ACCESS_VISITOR
@@ -52,7 +52,7 @@ def cumulative_visitor_traffic(
     rows = logs.select(key.alias("label"), *visitor_cols, F.col("bytes"), pane_end(F.col(time_col), slide).alias("t"))
     zero = F.lit(0).cast("long")
     per_visitor = rows.groupBy("label", *visitor_cols, "t").agg(
-        F.count(F.lit(1)).alias("h"), F.sum("bytes").cast("long").alias("b")
+        F.count(F.lit(1)).alias("h"), exact_sum("bytes").alias("b")
     )
     # A visitor's first pane is the one without a predecessor. Each (key,
     # visitor, pane) row then gives two events: its hits and bytes entering at
@@ -69,7 +69,7 @@ def cumulative_visitor_traffic(
     events = (
         marked.select("label", F.inline(two_events))
         .groupBy("label", "t")
-        .agg(F.sum("dh").alias("dh"), F.sum("db").alias("db"), F.sum("dv").alias("dv"))
+        .agg(F.sum("dh").alias("dh"), exact_sum("db").alias("db"), F.sum("dv").alias("dv"))
     )
     order = Window.partitionBy("label").orderBy("t")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -77,7 +77,7 @@ def cumulative_visitor_traffic(
         "label",
         "t",
         F.sum("dh").over(so_far).cast("long").alias("hits"),
-        F.sum("db").over(so_far).cast("long").alias("tx_amount"),
+        as_bigint(exact_sum("db").over(so_far)).alias("tx_amount"),
         F.sum("dv").over(so_far).cast("long").alias("visitors"),
         F.lead("t").over(order).alias("next_t"),
     )

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglens.functions.measures import as_bigint, exact_sum
 from loglens.schemas import REPORT_SCHEMA
 
 #: Labels of the summary rows, in output order.
@@ -18,9 +19,13 @@ def summary_rows(report: DataFrame) -> DataFrame:
 
     Each of hits, tx_amount and visitors is aggregated independently; avg_tx is
     0.0. One global aggregation (partial per partition, then a single tiny
-    merge); an empty report gives the three rows with null measures.
+    merge); an empty report gives the three rows with null measures. A sum that a bigint cannot
+    hold, or over a row whose own total it cannot hold, is null.
     """
-    funcs = {"Min": F.min, "Max": F.max, "Sum": F.sum}
+    def total(measure: str) -> Column:
+        return F.when(F.count_if(F.col(measure).isNull()) == 0, as_bigint(exact_sum(measure)))
+
+    funcs = {"Min": F.min, "Max": F.max, "Sum": total}
     totals = report.agg(*[funcs[s](m).cast("long").alias(f"{s}_{m}") for s in SUMMARY_LABELS for m in _MEASURES])
     rows = F.array(
         *[

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.measures import avg_half_up
+from loglens.functions.measures import as_bigint, avg_half_up, exact_sum
 
 #: Visitor identity in the download log: one address is one visitor per second and crawler flag.
 FILING_VISITOR = ("ip", "ts", "crawler")
@@ -42,18 +42,19 @@ def traffic_by(
 ) -> DataFrame:
     """Group ``logs`` by ``keys``: hits, tx_amount, [avg_tx,] visitors (exact).
 
-    ``extra_sums`` are further integer columns summed per group.
+    ``extra_sums`` are further integer columns summed per group. A ``tx_amount`` beyond a
+    bigint is null, as its average is.
     """
     keys = list(keys)
     inner = _unique(keys + list(visitor_cols))
     level1 = logs.groupBy(*inner).agg(
         F.count(F.lit(1)).alias("_hits"),
-        F.sum(bytes_col).alias("_tx"),
+        exact_sum(bytes_col).alias("_tx"),
         *[F.sum(c).alias(f"_{c}") for c in extra_sums],
     )
     out = level1.groupBy(*keys).agg(
         F.sum("_hits").alias("hits"),
-        F.sum("_tx").cast("long").alias("tx_amount"),
+        as_bigint(exact_sum("_tx")).alias("tx_amount"),
         F.count(F.lit(1)).alias("visitors"),
         *[F.sum(f"_{c}").cast("long").alias(c) for c in extra_sums],
     )
@@ -90,7 +91,7 @@ def traffic_by_approx(
     keys = list(keys)
     out = logs.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("hits"),
-        F.sum(bytes_col).cast("long").alias("tx_amount"),
+        as_bigint(exact_sum(bytes_col)).alias("tx_amount"),
         F.hll_sketch_agg(visitor_hash(visitor_cols), lg_k).alias("_sk"),
     )
     return out.select(

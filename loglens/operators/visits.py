@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.access_format import request_url
+from loglens.functions.measures import as_bigint, exact_sum
 from loglens.functions.status import is_error
 
 
@@ -20,7 +21,7 @@ def visits(access: DataFrame, idle_seconds: int = 1800) -> DataFrame:
     visitor = ["ip", "agent"]
     place = F.struct("partition", "offset")
     moments = access.withColumn("url", request_url(F.col("request"))).groupBy(*visitor, "ts", "url").agg(
-        F.count(F.lit(1)).alias("hits"), F.sum("bytes").alias("bytes"), F.count_if(is_error(F.col("status"))).alias("errors"),
+        F.count(F.lit(1)).alias("hits"), exact_sum("bytes").alias("bytes"), F.count_if(is_error(F.col("status"))).alias("errors"),
         F.min(place).alias("first"), F.max(place).alias("last"))
     order = Window.partitionBy(*visitor).orderBy("ts", "first")
     idle = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(order)) > idle_seconds * 1_000_000
@@ -28,7 +29,7 @@ def visits(access: DataFrame, idle_seconds: int = 1800) -> DataFrame:
     moments = moments.withColumn("_visit", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     with_url = F.col("url").isNotNull()
     return moments.groupBy(*visitor, "_visit").agg(
-        F.min("ts").alias("visit_start"), F.max("ts").alias("visit_end"), F.sum("hits").alias("hits"), F.sum("bytes").alias("tx_amount"),
+        F.min("ts").alias("visit_start"), F.max("ts").alias("visit_end"), F.sum("hits").alias("hits"), as_bigint(exact_sum("bytes")).alias("tx_amount"),
         F.sum("errors").alias("errors"), F.count_distinct("url").alias("pages"),
         F.min(F.when(with_url, F.struct("ts", "first", "url"))).getField("url").alias("entry_url"),
         F.max(F.when(with_url, F.struct("ts", "last", "url"))).getField("url").alias("exit_url")).drop("_visit")

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.measures import avg_half_up
+from loglens.functions.measures import as_bigint, avg_half_up, exact_sum
 from loglens.operators.access import still_advancing
 from loglens.operators.traffic import ACCESS_VISITOR, SKETCH_LG_K, visitor_hash
 
@@ -55,7 +55,8 @@ def sliding_traffic(
 
     ``keep`` restricts the counted rows (for example to 404s). ``extra_keys``
     are further grouping columns, placed before ``label``. A streaming input
-    must carry a watermark on ``time_col``.
+    must carry a watermark on ``time_col``. A ``tx_amount`` beyond a bigint is null,
+    as its average is, in that window only.
 
     A batch is computed from change events (see :func:`_sliding_by_events`);
     a stream by assigning rows to their windows (see :func:`_sliding_directly`).
@@ -98,7 +99,7 @@ def _sliding_by_events(
     visitors = list(visitor_cols)
     rows = logs.select(*extra_keys, key.alias("label"), *visitors, F.col(bytes_col).alias("_b"),
                        pane_end(F.col(time_col), slide).alias("t"))
-    per_visitor = rows.groupBy(*keys, *visitors, "t").agg(F.count(F.lit(1)).alias("_h"), F.sum("_b").alias("_b"))
+    per_visitor = rows.groupBy(*keys, *visitors, "t").agg(F.count(F.lit(1)).alias("_h"), exact_sum("_b").alias("_b"))
     visitor_order = Window.partitionBy(*keys, *visitors).orderBy("t")
     prev_t = F.lag("t").over(visitor_order)
     next_t = F.lead("t").over(visitor_order)
@@ -120,7 +121,7 @@ def _sliding_by_events(
     events = (
         marked.select(*keys, F.inline(two_events))
         .groupBy(*keys, "t")
-        .agg(F.sum("dh").alias("dh"), F.sum("db").alias("db"), F.sum("dv").alias("dv"))
+        .agg(F.sum("dh").alias("dh"), exact_sum("db").alias("db"), F.sum("dv").alias("dv"))
     )
     key_order = Window.partitionBy(*keys).orderBy("t")
     so_far = key_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -128,7 +129,7 @@ def _sliding_by_events(
         *keys,
         "t",
         F.sum("dh").over(so_far).cast("long").alias("hits"),
-        F.sum("db").over(so_far).cast("long").alias("tx_amount"),
+        as_bigint(exact_sum("db").over(so_far)).alias("tx_amount"),
         F.sum("dv").over(so_far).cast("long").alias("visitors"),
         F.lead("t").over(key_order).alias("_next"),
     )
@@ -175,11 +176,11 @@ def _sliding_directly(
     keys = [*extra_keys, "label"]
     rows = logs.select(time_col, *extra_keys, key.alias("label"), *visitor_cols, F.col(bytes_col).alias("_b"))
     per_visitor = rows.groupBy(F.window(time_col, _seconds(size), _seconds(slide)).alias("_w"), *keys, *visitor_cols).agg(
-        F.count(F.lit(1)).alias("_h"), F.sum("_b").alias("_b")
+        F.count(F.lit(1)).alias("_h"), exact_sum("_b").alias("_b")
     )
     out = per_visitor.groupBy("_w", *keys).agg(
         F.sum("_h").cast("long").alias("hits"),
-        F.sum("_b").cast("long").alias("tx_amount"),
+        as_bigint(exact_sum("_b")).alias("tx_amount"),
         F.count(F.lit(1)).alias("visitors"),
     )
     return out.select(
@@ -215,7 +216,7 @@ def sliding_traffic_approx(
     check_window(size, slide)
     rows = logs.select(time_col, key.alias("label"), visitor_hash(visitor_cols).alias("_v"), F.col(bytes_col).alias("_b"))
     windows = rows.groupBy(F.window(time_col, _seconds(size), _seconds(slide)).alias("_w"), "label").agg(
-        F.count(F.lit(1)).alias("hits"), F.sum("_b").cast("long").alias("tx_amount"), F.hll_sketch_agg("_v", lg_k).alias("_sk")
+        F.count(F.lit(1)).alias("hits"), as_bigint(exact_sum("_b")).alias("tx_amount"), F.hll_sketch_agg("_v", lg_k).alias("_sk")
     )
     return windows.select(
         F.col("_w.start").alias("window_start"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.functions.measures import document_label
+from loglens.functions.measures import as_bigint, document_label, exact_sum
 from loglens.functions.status import general_class, monitor_class, report_class, volume_class
 from loglens.functions.timefmt import hour_start, utc_text
 from loglens.operators.access import not_found
@@ -73,7 +73,7 @@ def general_report(filing: DataFrame) -> DataFrame:
     visitors is the sum of the per-class distinct counts (so one visitor seen
     with a 403 and a 404 in one second counts twice); with_referer is hits minus
     the no-referrer count; successful is 2xx and 3xx, failed everything else.
-    Every figure is 0 rather than null when nothing qualifies.
+    Every figure is 0 rather than null when nothing qualifies; bytes beyond a bigint are null.
     """
     b = status_breakdown(filing)
     label = F.col("label")
@@ -84,7 +84,7 @@ def general_report(filing: DataFrame) -> DataFrame:
 
     totals = b.agg(
         total(F.col("hits")).alias("hits"),
-        total(F.col("tx_amount")).alias("tx_amount"),
+        F.when(F.count_if(F.col("tx_amount").isNull()) == 0, as_bigint(F.coalesce(exact_sum("tx_amount"), F.lit(0)))).alias("tx_amount"),
         total(F.col("visitors")).alias("visitors"),
         total(F.col("no_refer")).alias("_no_refer"),
         total(F.when(label == general_class(F.lit(404)), F.col("hits"))).alias("not_found"),

@@ -14,7 +14,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglens.operators import alerts as al
-from loglens.operators.windows import _sliding_by_events, _sliding_by_panes
+from loglens.operators.windows import _sliding_by_events, _sliding_directly
+from loglens.operators.summary import summary_rows
+from loglens.operators.traffic import traffic_by
 from loglens.schemas import ACCESS_SCHEMA
 from tests.rows import T0
 
@@ -38,7 +40,7 @@ def _random_logs(spark, seed: int, n: int = 400):
 def test_sliding_events_equal_direct_windows(spark, seed, key, visitors):
     logs = _random_logs(spark, seed)
     events = _sliding_by_events(logs, F.col(key), visitors, 300, 10, "ts", "bytes", ())
-    direct = _sliding_by_panes(logs, F.col(key), visitors, 300, 10, "ts", None, "bytes", ())
+    direct = _sliding_directly(logs, F.col(key), visitors, 300, 10, "ts", None, "bytes", ())
     assert events.count() == direct.count()
     assert events.exceptAll(direct).count() == 0
 
@@ -85,3 +87,22 @@ def test_cumulative_visitors_equal_brute_force(spark, seed):
         for r in cumulative_visitor_traffic(logs, F.col("request")).collect()
     }
     assert got == _brute_cumulative([tuple(r) for r in logs.collect()])
+
+
+#: Sizes that no server sends, made up for the test: one fits a long, two of the other do not.
+ABSURD = [("/one", 999_999_999_999_999_999), ("/two", 9 * 10**18), ("/two", 9 * 10**18)]
+
+
+def test_absurd_sizes_do_not_stop_reports_or_monitors(spark):
+    rows = [("10.0.0.1", "-", "-", T0, url, 200, size, "-", "a") for url, size in ABSURD]
+    # Long after the overflow the running sums are right again.
+    rows.append(("10.0.0.1", "-", "-", T0 + dt.timedelta(hours=1), "/two", 200, 5, "-", "a"))
+    logs = spark.createDataFrame(rows, ACCESS_SCHEMA)
+    for plan in (_sliding_by_events, lambda *a: _sliding_directly(*a[:6], None, *a[6:])):
+        got = {tuple(r) for r in plan(logs, F.col("request"), ("ip", "agent"), 300, 10, "ts", "bytes", ()).select(
+            "label", "hits", "tx_amount", "avg_tx").distinct().collect()}
+        assert got == {("/one", 1, 999_999_999_999_999_999, 1e18), ("/two", 2, None, None), ("/two", 1, 5, 5.0)}
+    report = traffic_by(logs, ["request"], ("ip", "agent"))
+    assert {r.request: r.tx_amount for r in report.collect()} == {"/one": 999_999_999_999_999_999, "/two": None}
+    total = summary_rows(report.withColumnRenamed("request", "label"))
+    assert [r.tx_amount for r in total.orderBy("_pos").collect()] == [999_999_999_999_999_999, 999_999_999_999_999_999, None]

@@ -18,11 +18,11 @@ def _expected(total: int, count: int):
     # Half away from zero at two decimals, on the exact quotient.
     sign = -1 if q < 0 else 1
     cents = (abs(q) * 100 + Fraction(1, 2)).__floor__()
-    return sign * cents / 100
+    return float(Fraction(sign * cents, 100))
 
 
 @settings(max_examples=25, deadline=None)
-@given(st.lists(st.tuples(st.integers(-9 * 10**18, 9 * 10**18), st.integers(10**6, 4 * 10**16)) | st.tuples(st.integers(-10**13, 10**13), st.integers(0, 10**9)), min_size=1, max_size=40))
+@given(st.lists(st.tuples(st.integers(-9 * 10**18, 9 * 10**18), st.integers(1, 4 * 10**16)) | st.tuples(st.integers(-10**13, 10**13), st.integers(0, 10**9)), min_size=1, max_size=40))
 def test_average_is_half_up_on_the_exact_quotient(spark, pairs):
     df = spark.createDataFrame(pairs, "total long, n long")
     got = [r[0] for r in df.select(avg_half_up(df["total"], df["n"])).collect()]
