@@ -92,7 +92,8 @@ def find_personal(text: str | None, anchors: ahocorasick.Automaton | None = None
             after_digit = at + 1
             if at >= end["ip"] and (m := IP.match(text, at)):
                 end["ip"] = m.end()
-                if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split(".")):
+                # Leading zeros go first: a part may have thousands of them, more than a number is read from.
+                if all(len(p) < 4 and int(p or 0) < 256 for p in (part.lstrip("0") for part in m[0].split("."))):
                     spans.add((at, m.end(), "ip"))
             if at >= end["card"] and (m := CARD.match(text, at)):
                 end["card"] = m.end()

@@ -4,7 +4,7 @@ Two 64-bit fingerprints that differ in at most ``max_bits`` bits agree in at lea
 ``8 - max_bits`` of their 8 bytes. The inverted index therefore has one posting for
 every choice of that many byte positions and their values: two fingerprints meet in
 a posting exactly when their tally of shared positional bytes reaches the minimum.
-Only those pairs are verified bit by bit. With three differing bits a posting fixes
+Only those pairs are verified bit by bit, each once. With three differing bits a posting fixes
 40 of 64 bits, so it holds 2**24 different fingerprints at the very most, however
 many documents there are; copies share one fingerprint and enter the index once.
 """
@@ -62,23 +62,23 @@ def fingerprint_column(text, shingle: int = 3):
 
 
 def postings(prints: DataFrame, max_bits: int) -> DataFrame:
-    """One row for each fingerprint and choice of ``8 - max_bits`` byte positions: (positions, bytes, print, id)."""
+    """One row for each fingerprint and choice of ``8 - max_bits`` byte positions: (positions, bytes, print)."""
     masks = [sum(0xFF << 8 * p for p in chosen) for chosen in combinations(range(8), 8 - max_bits)]
     signed = F.array(*[F.lit(m - (m >> 63 << 64)) for m in masks])
     shared = F.transform(signed, lambda m: m.bitwiseAND(F.col("print")))
-    return prints.select("print", "id", F.posexplode(shared).alias("positions", "bytes"))
+    return prints.select("print", F.posexplode(shared).alias("positions", "bytes"))
 
 
 def links(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Links (a, b) between the ids of fingerprints at most ``max_bits`` apart, enough to connect their classes.
+    """Links (a, b) between fingerprints at most ``max_bits`` apart, enough to connect their classes.
 
-    ``prints`` has one row (print, id) for each different fingerprint.
+    ``prints`` has one row (print) for each different fingerprint.
     """
 
     def per_task(batches):
         rest = None
         for batch in batches:
-            cols = [batch.column(k).to_numpy() for k in range(4)]
+            cols = [batch.column(k).to_numpy() for k in range(3)]
             if rest is not None:
                 cols = [np.concatenate(x) for x in zip(rest, cols)]
             fresh = np.flatnonzero((np.diff(cols[0]) != 0) | (np.diff(cols[1]) != 0)) + 1
@@ -90,7 +90,7 @@ def links(prints: DataFrame, max_bits: int) -> DataFrame:
             yield from _out(_within(*rest, max_bits))
 
     keys = ["positions", "bytes"]
-    found = postings(prints, max_bits).select(*keys, "print", "id").repartition(*keys).sortWithinPartitions(*keys, "print")
+    found = postings(prints, max_bits).select(*keys, "print").repartition(*keys).sortWithinPartitions(*keys, "print")
     return found.mapInArrow(per_task, "a bigint, b bigint")
 
 
@@ -100,7 +100,7 @@ def _out(found):
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
-def _within(positions, shared, prints, ids, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+def _within(positions, shared, prints, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Verified links inside sorted postings, reduced to a forest."""
     edges = np.flatnonzero(np.r_[True, (np.diff(positions) != 0) | (np.diff(shared) != 0), True])
     sizes = np.diff(edges)
@@ -114,15 +114,28 @@ def _within(positions, shared, prints, ids, max_bits: int) -> tuple[np.ndarray,
     for k in np.flatnonzero(sizes > DENSE):
         part = slice(edges[k], edges[k + 1])
         for i, j in _neighbours(prints[part], int(shared[edges[k]]), positions[edges[k]], max_bits):
-            keep(ids[part][i], ids[part][j])
+            keep(prints[part][i], prints[part][j])
     end = np.repeat(np.where(sizes > DENSE, edges[:-1], edges[1:]), sizes)
-    left, step = np.arange(len(prints)), 1
+    left, step, posting = np.arange(len(prints)), 1, _first_posting(8 - max_bits)
     while len(left := left[left + step < end[left]]):
-        near = left[np.bitwise_count((prints[left] ^ prints[left + step]).view(np.uint64)) <= max_bits]
+        differing = prints[left] ^ prints[left + step]
+        shared_bytes = np.packbits(differing.view(np.uint8).reshape(-1, 8) == 0, axis=1, bitorder="little")[:, 0]
+        here = posting[shared_bytes] == positions[left]
+        near = left[here][np.bitwise_count(differing[here].view(np.uint64)) <= max_bits]
         if len(near):
-            keep(ids[near], ids[near + step])
+            keep(prints[near], prints[near + step])
         step += 1
-    return forest(*(np.concatenate(x) for x in zip(*held))) if held else (ids[:0], ids[:0])
+    return forest(*(np.concatenate(x) for x in zip(*held))) if held else (prints[:0], prints[:0])
+
+
+def _first_posting(least: int) -> np.ndarray:
+    """For each set of byte positions that a pair shares (as bits), the posting in which it is verified.
+
+    It is the one of the first ``least`` positions; -1 where the tally is below ``least``.
+    """
+    place = {chosen: k for k, chosen in enumerate(combinations(range(8), least))}
+    shared = ([p for p in range(8) if bits >> p & 1] for bits in range(256))
+    return np.array([place.get(tuple(s[:least]), -1) for s in shared])
 
 
 def _neighbours(prints: np.ndarray, shared: int, chosen: int, max_bits: int):
@@ -145,8 +158,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     ``component_id`` is the smallest id reachable over fingerprints at most
     ``max_bits`` apart; ``fingerprint`` is 16 hex digits, ``text_key`` the text's XXH64.
     Texts without words, null ones too, share fingerprint 0. Repeated rows stay
-    repeated. A row without an id gets the class of its fingerprint's other rows, or
-    null if none of them has an id. Other columns of ``docs`` are not read, so their
+    repeated. Rows without an id link others like any row; a class in which no row has
+    an id has a null ``component_id``. Other columns of ``docs`` are not read, so their
     names cannot clash.
     """
     checkpoint_root(docs.sparkSession)
@@ -154,9 +167,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     marked = docs.select(F.col("doc_id").cast("bigint").alias("id"), fingerprint_column(text, shingle).alias("print"),
                          F.xxhash64(text).alias("text_key")).checkpoint()
     prints = marked.groupBy("print").agg(F.min("id").alias("id"))
-    classes = connected(links(prints.where("id is not null"), max_bits))
-    labelled = prints.join(classes, prints.id == classes.node, "left").select(
-        "print", F.coalesce("component", "id").alias("component_id")).checkpoint()
+    classes = connected(links(prints, max_bits))
+    members = prints.join(classes, prints.print == classes.node, "left").select("print", "id", F.coalesce("component", "print").alias("class"))
+    smallest = members.groupBy("class").agg(F.min("id").alias("component_id"))
+    labelled = members.join(smallest, "class").select("print", "component_id").checkpoint()
     return marked.join(labelled, "print", "left").select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("print"), 16, "0")).alias(
         "fingerprint"), "component_id", "text_key")
 

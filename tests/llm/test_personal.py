@@ -21,7 +21,7 @@ PATTERNS = {
 def plain(text):
     def good(kind, value):
         digits = re.sub(r"\D", "", value)
-        return {"email": lambda: True, "ip": lambda: all(int(p) < 256 for p in value.split(".")),
+        return {"email": lambda: True, "ip": lambda: all(int(p.lstrip("0")[:4] or 0) < 256 for p in value.split(".")),
                 "card": lambda: 14 <= len(digits) <= 19 and luhn(digits), "phone": lambda: 10 <= len(digits) <= 15}[kind]()
 
     order = list(PATTERNS)
@@ -31,7 +31,7 @@ def plain(text):
 
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.sampled_from(["a", "é", "@", ".", "-", " ", "+", "(", "1", "25", "4111 1111 1111 1111", "10.0.0.7", "+1 (555) 010-9999",
-                                 "x.y@b.org", "\n", "4111111111111111", "0" * 12])).map("".join))
+                                 "x.y@b.org", "\n", "4111111111111111", "0" * 12, ".1.1.1", "9" * 40])).map("".join))
 def test_basic_spans_are_those_of_the_patterns(text):
     assert [s for s in find_personal(text) if s[2] in PATTERNS] == plain(text)
 
@@ -57,5 +57,10 @@ def test_columns(spark):
         None, "", "ü mail [EMAIL], [IP]!" * 2, "w [EMAIL]"]
 
 
+def test_runs_of_thousands_of_digits():
+    text = "0" * 5000 + ".1.1.1 " + "9" * 5000 + ".1.1.1"
+    assert find_personal(text) == [(0, 5006, "ip")]
+
+
 def test_overlapping_spans_become_one():
     assert mask("abcdefgh", [(1, 5, "card"), (2, 7, "phone")]) == "a[CARD]h"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from loglens.llm.domain import domain_losses
 from loglens.llm.folds import held_out
 from loglens.llm.quality import fit_quality, quality_column
 from loglens.llm.queries import domain_scores, quality_scores, toxicity_scores
-from loglens.llm.toxicity import fit_toxicity, toxicity_column
+from loglens.llm.toxicity import LOOKALIKES, fit_toxicity, toxicity_column
 from loglens.sources.tables import read_table
 
 
@@ -48,6 +49,29 @@ def test_disguised_words(insults, text):
     assert insults.score(text, {}) > 0.3 > insults.score("the old mills", {})
 
 
+def test_a_score_depends_on_its_own_text_only(spark, insults):
+    texts = ["youdumbo", "y o u d u m b o", "t w e r p and k.n.a.v.e", "twerp knave", "k n a v e d u m b o", "o l d m i l l s " * 5000 + "k n a v e"]
+    alone = [insults.score(t, {}) for t in texts]
+    for order in (range(6), reversed(range(6)), [3, 1, 4, 0, 5, 2]):
+        memory = {}
+        assert {k: insults.score(texts[k], memory) for k in order} == dict(enumerate(alone))
+    assert alone[2] == alone[3] and alone[4] > alone[1] > 0.3 and alone[5] > 0.3
+
+
+def test_decoding_finds_the_likeliest_of_all_readings(insults):
+    def likelihood(text):
+        text = "  " + text + " "
+        return sum(insults.log_p(text[k - 2:k], text[k]) for k in range(2, len(text)))
+
+    for noisy in ["dumb0", "tw3rp", "kn@avv", "1o", "rr41n", "d u m", "m 1 l l"]:
+        readings = [""]
+        for char, run in groupby(noisy):
+            letters = [" ", ""] if char == " " else [*LOOKALIKES.get(char, ""), *([char] if char.isalpha() else [])]
+            letters += [x * 2 for x in letters] if char != " " and len(list(run)) > 1 else []
+            readings = [r + x for r in readings for x in letters]
+        assert likelihood(insults.restore(noisy)) == pytest.approx(max(map(likelihood, readings)))
+
+
 def test_odd_texts(spark, insults):
     texts = spark.createDataFrame([(None,), ("",), ("a 1 " * 100_000,), ("the dumbo",), ("the dumbo",)], "text string")
     low, *_, high, again = (r[0] for r in texts.select(toxicity_column(texts.text, insults)).collect())

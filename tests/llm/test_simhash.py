@@ -62,13 +62,21 @@ def test_links_connect_the_brute_force_classes(spark, dense, monkeypatch):
         for _ in range(12):
             prints[len(prints)] = value
             value = flipped(value, rng.sample(range(64), rng.choice([1, 2, 3, 3, 4, 5])))
-    first = {}
-    for i, x in prints.items():
-        first.setdefault(x, i)
-    table = spark.createDataFrame([(x - (x >> 63 << 64), i) for x, i in first.items()], "print bigint, id bigint")
+    signed = {i: x - (x >> 63 << 64) for i, x in prints.items()}
+    table = spark.createDataFrame([(x,) for x in set(signed.values())], "print bigint")
     classes = {r.node: r.component for r in connected(simhash.links(table, 3)).collect()}
-    want = brute_classes(prints)
-    assert {i: classes.get(i, i) for i in first.values()} == {i: want[i] for i in first.values()}
+    want, smallest = brute_classes(prints), {}
+    for i, x in signed.items():
+        smallest.setdefault(classes.get(x, x), i)
+    assert {i: smallest[classes.get(x, x)] for i, x in signed.items()} == want
+
+
+def test_a_row_without_an_id_links_others(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "fingerprint_column", lambda text, shingle: text.cast("bigint"))
+    chain = spark.createDataFrame([(4, "0"), (None, "7"), (2, "63"), (None, "4095"), (9, "-1")], "doc_id bigint, text string")
+    got = {r.fingerprint[-3:]: r.component_id for r in simhash.near_duplicates(chain).collect()}
+    assert got == {"000": 2, "007": 2, "03f": 2, "fff": None} | {"fff": got["fff"]}
+    assert sorted((r.component_id or 0) for r in simhash.near_duplicates(chain).collect()) == [0, 2, 2, 2, 9]
 
 
 def test_long_chain_and_star(spark):
