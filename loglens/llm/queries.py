@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.llm.divergence import source_divergence
 from loglens.llm.domain import domain_losses
+from loglens.llm.filter_audit import audit_text_filters
 from loglens.llm.folds import held_out
+from loglens.llm.languages import fit_languages, language_column
 from loglens.llm.leaks import benchmark_leaks
 from loglens.llm.licenses import license_notices
 from loglens.llm.mixing import mix, word_count
@@ -86,3 +89,20 @@ def domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     trusted = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
     return domain_losses(docs, trusted).withColumn("difference", F.col("target_loss") - F.col("background_loss"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five text filters removes at every place of every order, by language."""
+    return audit_text_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main language of every document and its share; a third of the ids are never learned from."""
+    docs = read_table(spark, data_dir, "documents")
+    found = docs.select("doc_id", held_out(F.col("doc_id"), 3, 1).alias("held_out"), language_column(F.col("text"), fit_languages(docs)).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.shares")
+
+
+def diverging_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every two sources of a language differ in their words, and the words that mark each source."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
