@@ -10,6 +10,7 @@ enough documents have give the divergences directly.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,39 +22,42 @@ from loglens.session import checkpoint_root
 
 #: ASCII letters in lower case, bytes of other characters as they are, anything else a space.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or 97 <= c <= 122 else 32 for c in range(256))
-#: Terms that a task holds before it passes its stripes on.
-HELD = 1 << 18
+#: Terms and documents that a task folds before it passes its stripes on.
+HELD, DOCS_HELD = 1 << 18, 1 << 20
+#: Most sources of all languages whose totals are sent to every task; more are joined by a shuffle.
+SENT = 100_000
+#: A stripe has one number for each source: its occurrences, plus this for each document.
+DOC = 1 << 42
 
 
 def _folded(batches):
-    """Stripes of (lang, source, text) rows as (lang, term, source, n); without a source ``n`` counts documents."""
-    stripes, held = defaultdict(dict), 0
+    """Stripes of (lang, source, text) rows as (lang, term, source, n), ``n`` as in ``DOC``."""
+    stripes, terms_held, docs_held = defaultdict(dict), 0, 0
     for batch in batches:
         for lang, source, text in zip(*(c.to_pylist() for c in batch.columns)):
             terms = stripes[lang]
-            held -= len(terms)
+            terms_held -= len(terms)
             for term, n in Counter(text.translate(FOLD).split()).items():
                 stripe = terms.get(term)
                 if stripe is None:
-                    terms[term] = {None: 1, source: n}
+                    terms[term] = {source: n + DOC}
                 else:
-                    stripe[None] += 1
-                    stripe[source] = stripe.get(source, 0) + n
-            held += len(terms)
-            if held >= HELD:
+                    stripe[source] = stripe.get(source, 0) + n + DOC
+            terms_held, docs_held = terms_held + len(terms), docs_held + 1
+            if terms_held >= HELD or docs_held >= DOCS_HELD:
                 yield from _spilled(stripes)
-                stripes, held = defaultdict(dict), 0
+                stripes, terms_held, docs_held = defaultdict(dict), 0, 0
     yield from _spilled(stripes)
 
 
 def _spilled(stripes, rows: int = 1 << 16):
     for lang, terms in stripes.items():
-        terms = list(terms.items())
-        for start in range(0, len(terms), rows):
-            part = [(term, source, n) for term, stripe in terms[start:start + rows] for source, n in stripe.items()]
-            term, source, n = zip(*part)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(part), pa.string()), pa.array(term, pa.binary()).cast(pa.string()),
-                                              pa.array(source, pa.string()), pa.array(n, pa.int64())], ["lang", "term", "source", "n"])
+        terms = iter(terms.items())
+        while part := list(islice(terms, rows)):
+            source = [s for _, stripe in part for s in stripe]
+            term = pa.array([t for t, _ in part], pa.binary()).cast(pa.string()).take(pa.array(np.repeat(np.arange(len(part)), [len(s) for _, s in part])))
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(source), pa.string()), term, pa.array(source, pa.string()),
+                                              pa.array([n for _, stripe in part for n in stripe.values()], pa.int64())], ["lang", "term", "source", "n"])
 
 
 def scaled(count: np.ndarray, total: np.ndarray, unit_thousands: int = 3) -> np.ndarray:
@@ -72,27 +76,28 @@ def _divergences(top: int, prior: int):
     def per_task(batches):
         pairs = {}
         for batch in batches:
-            by_lang, rows = defaultdict(list), batch.to_pylist()
-            for row in rows:
-                by_lang[row["lang"]].append(row)
+            stripes, langs, names = batch["stripe"], np.array(batch["lang"].to_pylist(), object), batch["term"]
+            entries, sizes = stripes.flatten(), np.diff(stripes.offsets.to_numpy())
+            source, n, row = np.array(entries.field("source").to_pylist(), object), entries.field("n").to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
             out = []
-            for lang, rows in by_lang.items():
-                groups, terms = rows[0]["groups"], rows[0]["terms"]
-                place = {g["source"]: k for k, g in enumerate(groups)}
+            for lang in set(langs):
+                rows = np.flatnonzero(langs == lang)
+                groups, terms = batch["groups"][rows[0]].as_py(), batch["terms"][rows[0]].as_py()
+                place, mine = {g["source"]: k for k, g in enumerate(groups)}, langs[row] == lang
                 counts = np.zeros((len(rows), len(groups)), np.int64)
-                for k, row in enumerate(rows):
-                    for entry in row["stripe"]:
-                        counts[k, place[entry["source"]]] = entry["n"]
-                totals = np.array([g["total"] for g in groups], np.int64) + prior * terms
-                share = 1 + scaled(counts + prior, totals)
-                whole = 1 + scaled(counts.sum(axis=1) + prior, totals.sum() - prior * terms * (len(groups) - 1))
+                counts[np.searchsorted(rows, row[mine]), [place[s] for s in source[mine]]] = n[mine]
+                totals = np.array([g["total"] for g in groups], np.int64)
+                share = 1 + scaled(counts + prior, totals + prior * terms)
+                whole = 1 + scaled(counts.sum(axis=1) + prior, totals.sum() + prior * terms)
                 if lang not in pairs:
                     pairs[lang] = (groups, np.zeros((len(groups), len(groups)), np.int64))
                 for k in range(len(groups)):
                     pairs[lang][1][k] += np.abs(share - share[:, k:k + 1]).sum(axis=0)
                     above = np.flatnonzero((counts[:, k] > 0) & (share[:, k] > whole))
-                    best = sorted((int(whole[i] - share[i, k]), rows[i]["term"].encode()) for i in above)[:top]
-                    out += [(lang, groups[k]["source"], "term", term.decode(), -value) for value, term in best]
+                    value = share[above, k] - whole[above]
+                    # The best of this batch, and all that are as good as its last one.
+                    above = above[value >= np.partition(value, -top)[-top]] if len(above) > top else above
+                    out += [(lang, groups[k]["source"], "term", names[rows[i]].as_py(), int(share[i, k] - whole[i])) for i in above]
             yield _rows(out)
         for lang, (groups, value) in pairs.items():
             yield _rows([(lang, a["source"], "pair", b["source"], int(value[i, j])) for i, a in enumerate(groups)
@@ -124,15 +129,17 @@ def source_divergence(docs: DataFrame, least: int = 30, top: int = 50, prior: in
     checkpoint_root(docs.sparkSession)
     docs = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
     spilled = docs.withColumn("text", F.col("text").cast("binary")).mapInArrow(_folded, "lang string, term string, source string, n bigint")
-    merged = spilled.groupBy("lang", "term", "source").agg(F.sum("n").alias("n")).groupBy("lang", "term").agg(
-        F.max(F.when(F.col("source").isNull(), F.col("n"))).alias("docs"),
-        F.collect_list(F.when(F.col("source").isNotNull(), F.struct("source", "n"))).alias("stripe"))
+    # One shuffle serves both steps; a frequent word has one row in it for each spill and source.
+    merged = spilled.repartition("lang", "term").groupBy("lang", "term", "source").agg(
+        F.sum(F.shiftright("n", DOC.bit_length() - 1)).alias("docs"), F.sum(F.col("n").bitwiseAND(F.lit(DOC - 1))).alias("n"))
+    merged = merged.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("stripe"))
     kept = merged.where(F.col("docs") >= least).select("lang", "term", "stripe").checkpoint()
     totals = kept.select("lang", F.explode("stripe").alias("entry")).groupBy("lang", "entry.source").agg(F.sum("entry.n").alias("total"))
     groups = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").select(
         "lang", "source", F.coalesce("total", F.lit(0)).alias("total")).checkpoint()
     languages = groups.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("source", "total"))).alias("groups")).join(
         kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms")), "lang")
+    languages = F.broadcast(languages) if groups.count() <= SENT else languages
     found = kept.join(languages, "lang").mapInArrow(_divergences(top, prior), "lang string, source string, part string, item string, value bigint")
     # Pairs of a language without kept terms differ by nothing.
     others = groups.select("lang", F.col("source").alias("item"))

@@ -14,7 +14,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from loglens.llm.folds import held_out
@@ -100,16 +99,17 @@ def _counted(batches):
 
 
 def fit_languages(docs: DataFrame, parts: int = 3, part: int = 1, rows: int = 2_000, penalty: float = 4.0) -> LanguageModel:
-    """Learn from at most ``rows`` texts of each non-null ``lang``, none from the held-out part.
+    """Learn from about ``rows`` texts of each non-null ``lang``, none from the held-out part.
 
     The texts are chosen by a hash of their id; rows without an id are not learned from.
     Trigrams seen once are left out. Without any language every text is undetermined.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"), parts, part))
-    order = W.partitionBy("lang").orderBy(F.xxhash64("known_id"), "known_id")
-    chosen = known.select(F.col("doc_id").alias("known_id"), F.col("lang").cast("string").alias("lang")).withColumn(
-        "place", F.row_number().over(order)).where(F.col("place") <= rows).select("known_id", "lang").distinct()
-    sample = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), F.col("doc_id") == F.col("known_id"))
+    known = known.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"),
+                         (F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0 ** 53).alias("place"))
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    # The model has a column for each language, so one row for each is little to send.
+    sample = known.join(F.broadcast(sizes), "lang").where(F.col("place") * F.col("size") < rows)
     counted = sample.select("lang", "text").mapInArrow(_counted, "lang string, gram bigint, n bigint")
     table = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
     languages = sorted(set(table["lang"].to_pylist()))
