@@ -49,6 +49,12 @@ def write_text(lines: DataFrame, path: str) -> None:
     lines.write.mode("overwrite").text(path)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, where it is missing, so that a stream can start on it before its first file."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def remove_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run."""
     jvm = spark.sparkContext._jvm

@@ -15,23 +15,26 @@ last windows until later rows arrive.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import reduce
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from loglens.operators import alerts as al
 from loglens.operators.access import parse_access_logs
 from loglens.operators.ranking import rank_by_hits, top_k
 from loglens.plans.access import COMMON_MONITORS, monitor
-from loglens.sinks.files import read_written_csv, write_report
-from loglens.schemas import ACCESS_SCHEMA, FEED_SCHEMA, WINDOWED_SCHEMA
+from loglens.sinks.files import make_folder, read_written_csv, write_report
+from loglens.schemas import ACCESS_SCHEMA, WINDOWED_SCHEMA
 from loglens.session import work_path
 from loglens.sources.access import message_lines, read_feed_files
 from loglens.sources.filing import CSV_DIALECT
 from loglens.sources.tables import ACCESS_FEED, ATTACK_FEED, is_directory, table_path
+from loglens.streaming.closed import END, LANDED_SCHEMA, ClosedWindows
 
 #: Default lateness allowed before a window is closed.
 WATERMARK_DELAY = "10 seconds"
@@ -49,15 +52,13 @@ OUTPUT_FOLDERS = {
 }
 
 ALL_OUTPUTS = (*COMMON_MONITORS, "dos", "brute_force")
-#: Folder of the parsed log beside them.
-ARCHIVE_FOLDER = "access-log"
+#: Folder of the parsed log beside them, and of the log that they are computed from below the checkpoint folder.
+ARCHIVE_FOLDER, LANDED_FOLDER = "access-log", "landed"
 #: Columns of the alerts' files.
 ALERT_COLUMNS = {
     "dos": "window_start timestamp, window_end timestamp, errors bigint, message string",
     "brute_force": "window_start timestamp, window_end timestamp, ip string, errors bigint, message string",
 }
-#: A line later than any other: it closes every window of a topic that has ended.
-CLOSING_LINE = '0.0.0.0 - - [31/Dec/9998:00:00:00 +0000] "GET / HTTP/1.1" 200 0 "-" "-" "-"'
 
 
 def parsed_stream(records: DataFrame, strict: bool = True, delay: str = WATERMARK_DELAY,
@@ -168,13 +169,14 @@ def _show_batch(name: str, k: int) -> Callable[[DataFrame, int], None]:
 
 def land_parsed(records: DataFrame, path: str, checkpoint: str, available_now: bool = False,
                 interval: str = TRIGGER_INTERVAL) -> StreamingQuery:
-    """Parse the topic once and append the typed records to a Parquet folder.
+    """Parse the topic once and append the typed records to a Parquet folder, by UTC day.
 
     The file sink commits each batch atomically through its metadata log, so
     streams reading ``path`` only ever see whole batches, exactly once.
     """
     writer = (
-        parse_access_logs(message_lines(records)).writeStream.format("parquet")
+        parse_access_logs(message_lines(records)).withColumn("day", F.to_date("ts")).writeStream.format("parquet")
+        .partitionBy("day")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .option("path", path)
@@ -182,9 +184,28 @@ def land_parsed(records: DataFrame, path: str, checkpoint: str, available_now: b
     return _start(writer, _trigger(available_now, interval))
 
 
-def read_landed(spark: SparkSession, path: str, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """The records landed by :func:`land_parsed`, as a stream with a watermark on ``ts``."""
-    return spark.readStream.schema(ACCESS_SCHEMA).parquet(path).withWatermark("ts", delay)
+def read_landed(spark: SparkSession, path: str) -> DataFrame:
+    """The records landed by :func:`land_parsed`, as a stream."""
+    return spark.readStream.schema(LANDED_SCHEMA).parquet(path).drop("day")
+
+
+def window_outputs(spark: SparkSession, names: Sequence[str], landed: str, checkpoint: str, out: str | None = None, k: int = 15) -> dict[str, ClosedWindows]:
+    """The named monitors and alerts over a landed log, written below ``out`` or shown on the console."""
+
+    def writer(name: str) -> Callable[[DataFrame, int], None]:
+        if out is None:
+            return _show_batch(name, k)
+        return lambda windows, batch_id: write_report(windows, f"{out}/{OUTPUT_FOLDERS[name]}/batch_id={batch_id}")
+
+    return {name: ClosedWindows(spark, landed, partial(_output, name=name), writer(name), f"{checkpoint}/written/{OUTPUT_FOLDERS[name]}")
+            for name in names}
+
+
+def output_names(monitors: str) -> tuple[str, ...]:
+    names = {"all": ALL_OUTPUTS, "common": COMMON_MONITORS}.get(monitors)
+    if names is None:
+        raise ValueError(f"unknown monitor set {monitors!r}; expected 'all' or 'common'")
+    return names
 
 
 def run_monitors(
@@ -196,52 +217,38 @@ def run_monitors(
     interval: str = TRIGGER_INTERVAL,
     k: int = 15,
     landed: str | None = None,
-    closing: DataFrame | None = None,
 ) -> list[StreamingQuery]:
     """Start one streaming query per monitor (``common``) or per monitor and alert (``all``).
 
-    ``records`` is a stream of topic records (see :mod:`loglens.sources.access`).
-    With ``out`` every output is appended to its own folder under ``out`` as CSV
-    with a header and window bounds, and ``all`` also archives every parsed record
-    there; without it each emitted window's top ``k`` rows and every alert are shown on
-    the console. ``closing`` is a second stream of records that only advance event time
-    (see :func:`closing_phases`); they are not archived. ``checkpoint/<name>`` holds each query's
-    progress. Set ``spark.sql.shuffle.partitions`` before the first start: the
-    state of a query keeps the partition count it started with.
-
-    Without ``landed`` each query reads and parses the topic itself. With it,
-    one more query parses the topic once into Parquet under ``landed`` and the
-    monitors stream from there, so each line is parsed once however many
-    outputs there are.
+    ``records`` is a stream of topic records (see :mod:`loglens.sources.access`). One more
+    query parses them once into Parquet under ``landed`` (by default below
+    ``checkpoint``), where all outputs read them; it comes first in the result. With
+    ``out`` every output's windows are written to its own folder under ``out`` as CSV with
+    a header and window bounds, one subfolder for each batch, and ``all`` also archives
+    every parsed record there; without it each closed window's top ``k`` rows and every
+    alert are shown on the console. ``checkpoint/<name>`` holds each query's progress.
     """
-    names = {"all": ALL_OUTPUTS, "common": COMMON_MONITORS}.get(monitors)
-    if names is None:
-        raise ValueError(f"unknown monitor set {monitors!r}; expected 'all' or 'common'")
-    queries = []
+    names, spark = output_names(monitors), records.sparkSession
+    landed = landed or f"{checkpoint}/{LANDED_FOLDER}"
+    make_folder(spark, landed)
+    queries = [land_parsed(records, landed, f"{checkpoint}/parsed", available_now, interval)]
+    if available_now:
+        queries[0].awaitTermination()
     if out is not None and monitors == "all":
-        queries.append(archive_access(parse_access_logs(message_lines(records)), f"{out}/{ARCHIVE_FOLDER}",
-                                      f"{checkpoint}/{ARCHIVE_FOLDER}", available_now, interval))
-    if closing is not None:
-        records = records.unionByName(closing)
-    if landed is None:
-        access = parsed_stream(records)
-    else:
-        lander = land_parsed(records, landed, f"{checkpoint}/parsed", available_now, interval)
-        queries.append(lander)
-        if available_now:
-            lander.awaitTermination()
-        access = read_landed(records.sparkSession, landed)
-    for name in names:
-        df = _output(access, name)
-        cp = f"{checkpoint}/{OUTPUT_FOLDERS[name]}"
-        if out is not None:
-            queries.append(write_monitor(df, f"{out}/{OUTPUT_FOLDERS[name]}", cp, available_now, interval))
-        else:
-            writer = df.writeStream.foreachBatch(_show_batch(name, k)).option("checkpointLocation", cp)
-            queries.append(_start(writer.outputMode("append"), _trigger(available_now, interval)))
+        queries.append(archive_access(read_landed(spark, landed), f"{out}/{ARCHIVE_FOLDER}", f"{checkpoint}/{ARCHIVE_FOLDER}", available_now, interval))
+    for name, write in window_outputs(spark, names, landed, checkpoint, out, k).items():
+        writer = read_landed(spark, landed).select("ts").writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint}/{OUTPUT_FOLDERS[name]}")
+        queries.append(_start(writer, _trigger(available_now, interval)))
     return queries
 
 
+def finish_monitors(spark: SparkSession, checkpoint: str, monitors: str, out: str | None = None, landed: str | None = None) -> None:
+    """Write the windows that are still open, once the topic has ended and :func:`run_monitors` has handled all of it."""
+    outputs = window_outputs(spark, output_names(monitors), landed or f"{checkpoint}/{LANDED_FOLDER}", checkpoint, out)
+    with ThreadPoolExecutor(len(outputs)) as pool:
+        list(pool.map(ClosedWindows.finish, outputs.values()))
+
+
 # Entry points over a data folder ------------------------------------------------
 
 
@@ -285,38 +292,25 @@ def access_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_written_csv(spark, f"{root}/archive", ACCESS_SCHEMA, header=False)
 
 
-def closing_phases(spark: SparkSession, root: str) -> Iterator[DataFrame]:
-    """Twice, the stream of closing records with which to run a finite topic to its end.
-
-    The first time it is empty: the queries handle the topic and keep the windows open
-    that it leaves open. The second time, on the same checkpoints, it has one record
-    later than any other, which closes them; so each window is written once. The
-    closing record's own windows stay open and are never written.
-    """
-    ends = f"{root}/end-of-topic"
-    record = spark.range(1).select(
-        F.lit(0).cast("long").alias("offset"), F.lit(0).alias("partition"), F.timestamp_seconds(F.lit(0)).alias("kafka_ts"),
-        F.lit("end").alias("topic"), F.lit(None).cast("string").alias("key"), F.lit(CLOSING_LINE).alias("value"))
-    record = record.select(*FEED_SCHEMA.fieldNames())
-    for rows in (record.limit(0), record):
-        rows.write.mode("append").parquet(ends)
-        yield read_feed_files(spark, ends, stream=True)
-
-
 def monitor_topic(spark: SparkSession, data_dir: str, monitors: str) -> str:
-    """Run the monitor job over the whole topic and close its last windows; returns the output folder."""
+    """Run the monitor job over the whole topic and write its last windows; returns the output folder."""
     root = work_path(spark, f"monitors-{monitors}")
-    for closing in closing_phases(spark, root):
-        for query in run_monitors(_feed_stream(spark, data_dir), f"{root}/checkpoint", monitors, out=f"{root}/out",
-                                  available_now=True, closing=closing):
-            query.awaitTermination()
+    for query in run_monitors(_feed_stream(spark, data_dir), f"{root}/checkpoint", monitors, out=f"{root}/out", available_now=True):
+        query.awaitTermination()
+    finish_monitors(spark, f"{root}/checkpoint", monitors, out=f"{root}/out")
     return f"{root}/out"
 
 
+def written_windows(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """What the job has written for one output, with the number of its batch (``closed.END`` for the last windows)."""
+    schema = StructType.fromDDL(ALERT_COLUMNS[name]) if name in ALERT_COLUMNS else WINDOWED_SCHEMA
+    return read_written_csv(spark, f"{out}/{OUTPUT_FOLDERS[name]}", StructType([*schema, StructField("batch_id", IntegerType())]))
+
+
 def monitor_job_common(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the streaming job with the four monitors wrote, tagged by monitor."""
     out = monitor_topic(spark, data_dir, "common")
-    parts = [read_written_csv(spark, f"{out}/{OUTPUT_FOLDERS[name]}", WINDOWED_SCHEMA).select(F.lit(name).alias("monitor"), "*")
+    parts = [written_windows(spark, out, name).select(F.lit(name).alias("monitor"), *WINDOWED_SCHEMA.fieldNames())
              for name in COMMON_MONITORS]
     return reduce(DataFrame.unionByName, parts)
 
@@ -326,7 +320,7 @@ def monitor_job_all(spark: SparkSession, data_dir: str) -> DataFrame:
     out = monitor_topic(spark, data_dir, "all")
     parts = []
     for name in ALL_OUTPUTS:
-        rows = read_written_csv(spark, f"{out}/{OUTPUT_FOLDERS[name]}", ALERT_COLUMNS.get(name, WINDOWED_SCHEMA))
+        rows = written_windows(spark, out, name).drop("batch_id")
         if name == "brute_force":
             rows = rows.withColumnRenamed("ip", "label")
         parts.append(rows.select(F.lit(OUTPUT_FOLDERS[name]).alias("output"), "*"))
@@ -336,10 +330,12 @@ def monitor_job_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_brute_force_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brute-force alerts sent when the second site's topic ended, and those of the windows it left open."""
-    root, written = work_path(spark, "brute-force"), []
-    for closing in closing_phases(spark, root):
-        access = parsed_stream(_feed_stream(spark, data_dir, ATTACK_FEED).unionByName(closing))
-        write_monitor(al.brute_force_alerts(access), f"{root}/out", f"{root}/checkpoint", available_now=True).awaitTermination()
-        written.append(read_written_csv(spark, f"{root}/out", ALERT_COLUMNS["brute_force"]))  # the files written so far
-    sent, alerts = written
-    return sent.withColumn("emitted", F.lit(True)).unionByName(alerts.exceptAll(sent).withColumn("emitted", F.lit(False)))
+    root = work_path(spark, "brute-force")
+    landed, out = f"{root}/log", f"{root}/out"
+    make_folder(spark, landed)
+    land_parsed(_feed_stream(spark, data_dir, ATTACK_FEED), landed, f"{root}/parsed", available_now=True).awaitTermination()
+    alerts = window_outputs(spark, ["brute_force"], landed, root, out)["brute_force"]
+    writer = read_landed(spark, landed).select("ts").writeStream.foreachBatch(alerts).option("checkpointLocation", f"{root}/checkpoint")
+    _start(writer, _trigger(True, TRIGGER_INTERVAL)).awaitTermination()
+    alerts.finish()
+    return written_windows(spark, out, "brute_force").withColumn("emitted", F.col("batch_id") != END).drop("batch_id")

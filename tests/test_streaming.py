@@ -177,11 +177,11 @@ def test_common_monitor_job_without_output_folder(spark, tmp_dir):
     _land(spark, f"{tmp_dir}/in", "a", lines)
     records = read_feed_files(spark, f"{tmp_dir}/in", stream=True)
     queries = sj.run_monitors(records, f"{tmp_dir}/cp", "common", available_now=True)
-    assert len(queries) == 4
+    assert len(queries) == 5
     for q in queries:
         q.awaitTermination()
         assert q.exception() is None
-    assert sorted(os.listdir(f"{tmp_dir}/cp")) == sorted(sj.OUTPUT_FOLDERS[n] for n in access.COMMON_MONITORS)
+    assert sorted(os.listdir(f"{tmp_dir}/cp")) == sorted(["landed", "parsed", "written", *(sj.OUTPUT_FOLDERS[n] for n in access.COMMON_MONITORS)])
 
 
 def test_unknown_monitor_set_fails(spark, tmp_dir):
@@ -212,7 +212,7 @@ def test_monitors_from_the_log_parsed_once(spark, tmp_dir):
     for q in queries:
         q.awaitTermination()
     batch = parse_access_logs(message_lines(feed_rows(spark, lines[:-1])))
-    got = read_written_csv(spark, f"{tmp_dir}/out/url-watcher", WINDOWED_SCHEMA)
+    got = sj.written_windows(spark, f"{tmp_dir}/out", "url").drop("batch_id")
     want = access.url_monitor(batch)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
     assert spark.read.parquet(f"{tmp_dir}/parsed").count() == len(lines)
@@ -278,10 +278,28 @@ def test_monitor_jobs_write_every_window_once(spark, sf0001):
     archive = read_written_csv(spark, f"{out}/{sj.ARCHIVE_FOLDER}", ACCESS_SCHEMA, header=False)
     parsed = access.access_parse(spark, sf0001)
     assert archive.count() == parsed.count() and archive.exceptAll(parsed).count() == 0
-    alerts = read_written_csv(spark, f"{out}/ip-blacklist", sj.ALERT_COLUMNS["brute_force"])
+    alerts = sj.written_windows(spark, out, "brute_force").drop("batch_id")
     assert alerts.exceptAll(access.alert_brute_force(spark, sf0001)).count() == 0 < alerts.count()
 
 
+def test_monitors_resume_with_late_rows_and_without_repeats(spark, tmp_dir):
+    # Three arrivals: the second brings rows that are late but lie in windows still open, the third ends the topic.
+    lines = _traffic(300)
+    parts = [lines[:150] + lines[153:156], lines[150:153] + lines[156:], [access_line(when=T0 + dt.timedelta(minutes=40), request="GET /late HTTP/1.1")]]
+    for k, part in enumerate(parts):
+        _land(spark, f"{tmp_dir}/in", f"part-{k}", part, start_offset=1000 * k)
+        records = read_feed_files(spark, f"{tmp_dir}/in", stream=True)
+        for query in sj.run_monitors(records, f"{tmp_dir}/cp", "all", out=f"{tmp_dir}/out", available_now=True):
+            query.awaitTermination()
+    sj.finish_monitors(spark, f"{tmp_dir}/cp", "all", out=f"{tmp_dir}/out")
+    batch = parse_access_logs(message_lines(feed_rows(spark, sum(parts, []))))
+    for name in sj.ALL_OUTPUTS:
+        got, want = sj.written_windows(spark, f"{tmp_dir}/out", name), sj._output(batch, name)
+        assert got.select("batch_id").distinct().count() > 1 or name == "dos"
+        got = got.drop("batch_id")
+        assert got.count() == want.count() and got.exceptAll(want).count() == 0, name
+
+
 def test_alerts_sent_and_held_back(spark, sf0001):
     attacks = parse_access_logs(message_lines(read_table(spark, sf0001, "attack_feed")))
     last = attacks.agg(F.unix_seconds(F.max("ts"))).first()[0]
