@@ -133,9 +133,13 @@ def ip_blacklist(alerts: DataFrame) -> DataFrame:
     return alerts.groupBy("ip").agg(F.min("window_end").alias("first_listed"))
 
 
-def horizon(logs: DataFrame, slide: int = 10, time_col: str = "ts") -> Column:
-    """The first multiple of ``slide`` after the latest time in ``logs``, as a scalar subquery."""
-    return logs.agg(pane_end(F.max(time_col), slide).alias("until")).scalar()
+def horizon(panes: DataFrame) -> Column:
+    """The latest ``t`` of aggregated panes, as a scalar subquery.
+
+    It reads every column, so Spark runs the same shuffle for it as for the panes
+    themselves, and the log is read once.
+    """
+    return panes.agg(F.max(F.struct("t", *[c for c in panes.columns if c != "t"])).getField("t").alias("until")).scalar()
 
 
 def cumulative_error_alerts(
@@ -157,10 +161,12 @@ def cumulative_error_alerts(
     sum over these events per address gives the score, which is constant
     between events, so each event row is expanded over the slides until the next.
     """
+    # Rows that are no errors are one group per pane: they count nothing but tell how far the log goes.
+    rows = logs.select(is_error(F.col("status")).alias("_err"), "ip", pane_end(F.col(time_col), slide).alias("t"))
+    counts = rows.groupBy(F.when(F.col("_err"), F.col("ip")).alias("ip"), "t").agg(F.count_if("_err").alias("n"))
     if until is None:
-        until = horizon(logs, slide, time_col)
-    errs = logs.where(is_error(F.col("status"))).select("ip", pane_end(F.col(time_col), slide).alias("t"))
-    counts = errs.groupBy("ip", "t").agg(F.count(F.lit(1)).alias("n"))
+        until = horizon(counts)
+    counts = counts.where("n > 0")
     events = (
         counts.unionByName(counts.select("ip", (F.col("t") + span).alias("t"), "n"))
         .groupBy("ip", "t")

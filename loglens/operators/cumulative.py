@@ -45,15 +45,16 @@ def cumulative_visitor_traffic(
     events per pane it has rows in, however many rows that is.
     """
     check_window(size, slide)
-    if until is None:
-        until = horizon(logs, slide, time_col)
-    if keep is not None:
-        logs = logs.where(keep)
-    rows = logs.select(key.alias("label"), *visitor_cols, F.col("bytes"), pane_end(F.col(time_col), slide).alias("t"))
+    # Rows that are not counted are one group per pane, which only tells how far the log goes.
+    counted = F.lit(True) if keep is None else F.coalesce(keep, F.lit(False))
+    rows = logs.select(counted.alias("_k"), key.alias("label"), *visitor_cols, "bytes", pane_end(F.col(time_col), slide).alias("t"))
     zero = F.lit(0).cast("long")
-    per_visitor = rows.groupBy("label", *visitor_cols, "t").agg(
-        F.count(F.lit(1)).alias("h"), exact_sum("bytes").alias("b")
+    per_visitor = rows.groupBy(*(F.when(F.col("_k"), F.col(c)).alias(c) for c in ("label", *visitor_cols)), "t").agg(
+        F.count_if("_k").alias("h"), exact_sum(F.when(F.col("_k"), F.col("bytes"))).alias("b")
     )
+    if until is None:
+        until = horizon(per_visitor)
+    per_visitor = per_visitor.where("h > 0")
     # A visitor's first pane is the one without a predecessor. Each (key,
     # visitor, pane) row then gives two events: its hits and bytes entering at
     # the pane end (with 1 visitor more if first) and leaving ``size`` later.

@@ -217,9 +217,8 @@ def cumulative_visitors_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cumulative_visitors_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """URL monitor with visitors counted since the start and idle URLs kept."""
-    access = _access(spark, data_dir)
-    until = al.horizon(access)
-    return cumulative_visitor_traffic(with_request_url(access), F.col("url"), until=until)
+    url = fmt_url(F.col("request"))
+    return cumulative_visitor_traffic(_access(spark, data_dir), url, keep=url.isNotNull())
 
 
 def cumulative_visitors_ip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,9 +228,8 @@ def cumulative_visitors_ip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cumulative_visitors_not_found(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing-page monitor with visitors counted since the start and idle URLs kept."""
-    access = _access(spark, data_dir)
-    until = al.horizon(access)
-    return cumulative_visitor_traffic(with_request_url(access), F.col("url"), keep=_is_404(), until=until)
+    url = fmt_url(F.col("request"))
+    return cumulative_visitor_traffic(_access(spark, data_dir), url, keep=url.isNotNull() & _is_404())
 
 
 def access_visits(spark: SparkSession, data_dir: str) -> DataFrame:
