@@ -33,6 +33,10 @@ LINE_PATTERN = "^" + _BODY + r' "(?:.*?)"\z'
 #: The same with EXTRA optional, which also accepts standard combined-format lines.
 LENIENT_LINE_PATTERN = "^" + _BODY + r'(?: "(?:.*?)")?\z'
 
+#: Fields after the address with the form each has, in line order.
+LATER_FIELDS = (("client", TOKEN), ("user", TOKEN), ("time", TIME), ("request", QUOTED), ("status", STATUS), ("bytes", TOKEN),
+                ("referer", QUOTED), ("agent", QUOTED), ("extra", QUOTED))
+
 #: Month-name timestamp layout of TIME.
 TIME_LAYOUT = "dd/MMM/yyyy:HH:mm:ss"
 
@@ -56,6 +60,20 @@ def fields_of(line: Column, joined: Column) -> Column:
     return F.when(joined != line, F.split(joined, "\n", -1))
 
 
+def reject_cause(line: Column) -> Column:
+    """Where a rejected line leaves the form: the first field that no beginning of the line gets through.
+
+    ``empty`` and ``ip`` come first; ``end`` means that more text follows the last field,
+    and ``date`` that only the time is no valid one.
+    """
+    cause = F.when(F.coalesce(line, F.lit("")) == "", "empty").when(~line.rlike(f"^{IP} "), "ip")
+    form = f"^{IP}"
+    for name, field in LATER_FIELDS:
+        form += f" {field}"
+        cause = cause.when(~line.rlike(form), name)
+    return cause.when(line.rlike(LINE_PATTERN), "date").otherwise("end")
+
+
 def split_fields(line: Column, pattern: str = LINE_PATTERN) -> Column:
     """An array of the nine captured fields, or null when the line does not match."""
     return fields_of(line, joined_groups(line, pattern))
@@ -96,11 +114,16 @@ def bytes_or_zero(text: Column) -> Column:
     return F.coalesce(F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("long")), F.lit(0).cast("long"))
 
 
-def request_url(request: Column) -> Column:
-    """The URL of a three-part request ``METHOD URL PROTOCOL``, else null.
+def request_part(request: Column, index: int) -> Column:
+    """Method (0), URL (1) or protocol (2) of a three-part request ``METHOD URL PROTOCOL``, else null.
 
     Trailing spaces are removed first; the request is then split at single
     spaces, so doubled spaces or a URL holding a space give more than three parts.
     """
     parts = F.split(F.rtrim(request), " ", -1)
-    return F.when(F.size(parts) == 3, F.get(parts, 1))
+    return F.when(F.size(parts) == 3, F.get(parts, index))
+
+
+def request_url(request: Column) -> Column:
+    """The URL of a three-part request, else null."""
+    return request_part(request, 1)

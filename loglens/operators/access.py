@@ -71,6 +71,13 @@ def access_rejects(messages: DataFrame, value_col: str = "value", keep: Sequence
     return fields.select(F.inline(F.when(F.coalesce(ts.isNull(), F.lit(True)), F.array(row))))
 
 
+def reject_causes(messages: DataFrame) -> DataFrame:
+    """Rejected messages counted by their key and :func:`~loglens.functions.access_format.reject_cause`."""
+    rejects = access_rejects(messages, keep=("key", "kafka_ts"))
+    return rejects.groupBy("key", fmt.reject_cause(F.col("value")).alias("cause")).agg(
+        F.count(F.lit(1)).alias("messages"), F.min("kafka_ts").alias("first_seen"), F.max("kafka_ts").alias("last_seen"))
+
+
 def still_advancing(condition: Column, time_col: str = "ts") -> Column:
     """``condition`` as a filter that a stream applies after its watermark.
 

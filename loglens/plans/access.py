@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from loglens.functions.status import monitor_class
 from loglens.operators import alerts as al
-from loglens.operators.access import access_rejects, errors_only, parse_access_logs, with_request_url
+from loglens.operators.access import access_rejects, errors_only, parse_access_logs, reject_causes, with_request_url
 from loglens.operators.cumulative import cumulative_visitor_traffic
+from loglens.operators.levels import load_levels
 from loglens.operators.ranking import rank_by_hits, top_k
 from loglens.operators.visits import visits
 from loglens.functions.access_format import request_url as fmt_url
@@ -119,6 +120,11 @@ def access_parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return access_rejects(_feed(spark, data_dir))
 
 
+def access_reject_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why lines are rejected, by the server that sent them."""
+    return reject_causes(_feed(spark, data_dir))
+
+
 def access_request_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed records with a three-part request, plus their URL."""
     return with_request_url(_access(spark, data_dir))
@@ -237,6 +243,11 @@ def access_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits(_access(spark, data_dir, keep=("partition", "offset")))
 
 
+def url_load_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the load on each page changed, and how high it was in between."""
+    return load_levels(with_request_url(_access(spark, data_dir)))
+
+
 def access_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed records answered with a client or server error (400-599)."""
     return errors_only(_access(spark, data_dir))

@@ -16,6 +16,7 @@ from loglens.functions.timefmt import hour_start, utc_text
 from loglens.operators.access import not_found
 from loglens.operators.filing import clean_filing_log, drop_incomplete, filing_rejects, with_event_time
 from loglens.operators.ranking import top_overall
+from loglens.operators.ranges import busy_ranges
 from loglens.operators.readership import filer_peers
 from loglens.operators.summary import compact, sort_report, with_summary
 from loglens.operators.traffic import FILING_VISITOR, traffic_by, traffic_by_approx
@@ -285,3 +286,8 @@ def report_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 def filing_not_found(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the cleaned log answered 404."""
     return not_found(_clean(spark, data_dir))
+
+
+def busy_address_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Address ranges with a thousandth of the downloads or more, without the busy ranges inside them."""
+    return busy_ranges(clean_filing_log(read_table(spark, data_dir, DOWNLOAD_LOG)))

@@ -14,13 +14,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
 
 from loglens.schemas import ACCESS_SCHEMA
 from loglens.sources.tables import is_directory
 
+#: Where a message is in its topic.
+PLACE = (StructField("partition", IntegerType()), StructField("offset", LongType()))
 #: The landed log: parsed records by UTC day, so that a batch opens recent files only.
-LANDED_SCHEMA = StructType([*ACCESS_SCHEMA, StructField("day", DateType())])
+LANDED_SCHEMA = StructType([*PLACE, *ACCESS_SCHEMA, StructField("day", DateType())])
 #: Number of the batch that holds the windows still open when a topic has ended.
 END = -1
 
@@ -29,11 +31,12 @@ END = -1
 class ClosedWindows:
     """One output over a landed log, called by ``foreachBatch``; every window is written once.
 
-    ``build`` makes windows (with ``window_end``) of parsed records; ``size`` is their length
-    in seconds, or more. A window is handed to ``write`` (rows, batch number) once the
-    largest time seen is ``delay`` seconds past its end. ``progress`` keeps, for each
-    batch, the time up to which windows are written. A batch that is repeated after a failure has
-    the same number and the same windows, so ``write`` replaces what it wrote.
+    ``build`` makes windows of parsed records, or other rows that are settled at the time in
+    their column ``time``; ``size`` seconds of the log before it, or more, must settle them.
+    A window is handed to ``write`` (rows, batch number) once the largest time seen is
+    ``delay`` seconds past its end. ``progress`` keeps, for each batch, the time up to which
+    windows are written. A batch that is repeated after a failure has the same number and
+    the same windows, so ``write`` replaces what it wrote.
     """
 
     spark: SparkSession
@@ -43,6 +46,7 @@ class ClosedWindows:
     progress: str
     size: int = 600
     delay: int = 10
+    time: str = "window_end"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         latest = batch.agg(F.unix_seconds(F.max("ts"))).first()[0]
@@ -57,7 +61,7 @@ class ClosedWindows:
 
     def windows(self, after: int | None, until: int | None) -> DataFrame:
         """The windows that end later than ``after`` and not later than ``until``; null: no bound."""
-        log, end = self.spark.read.schema(LANDED_SCHEMA).parquet(self.log), F.unix_seconds("window_end")
+        log, end = self.spark.read.schema(LANDED_SCHEMA).parquet(self.log), F.unix_seconds(self.time)
         if after is not None:
             first = F.timestamp_seconds(F.lit(after - self.size))
             log = log.where((F.col("day") >= F.to_date(first)) & (F.col("ts") > first))

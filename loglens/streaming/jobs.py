@@ -26,6 +26,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from loglens.operators import alerts as al
 from loglens.operators.access import parse_access_logs
+from loglens.operators.blocking import LISTED_SECONDS, blocked_requests
 from loglens.operators.ranking import rank_by_hits, top_k
 from loglens.plans.access import COMMON_MONITORS, monitor
 from loglens.sinks.files import make_folder, read_written_csv, write_report
@@ -34,7 +35,7 @@ from loglens.session import work_path
 from loglens.sources.access import message_lines, read_feed_files
 from loglens.sources.filing import CSV_DIALECT
 from loglens.sources.tables import ACCESS_FEED, ATTACK_FEED, is_directory, table_path
-from loglens.streaming.closed import END, LANDED_SCHEMA, ClosedWindows
+from loglens.streaming.closed import END, LANDED_SCHEMA, PLACE, ClosedWindows
 
 #: Default lateness allowed before a window is closed.
 WATERMARK_DELAY = "10 seconds"
@@ -175,7 +176,7 @@ def land_parsed(records: DataFrame, path: str, checkpoint: str, available_now: b
     streams reading ``path`` only ever see whole batches, exactly once.
     """
     writer = (
-        parse_access_logs(message_lines(records)).withColumn("day", F.to_date("ts")).writeStream.format("parquet")
+        parse_access_logs(records, keep=[f.name for f in PLACE]).withColumn("day", F.to_date("ts")).writeStream.format("parquet")
         .partitionBy("day")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
@@ -186,7 +187,7 @@ def land_parsed(records: DataFrame, path: str, checkpoint: str, available_now: b
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """The records landed by :func:`land_parsed`, as a stream."""
-    return spark.readStream.schema(LANDED_SCHEMA).parquet(path).drop("day")
+    return spark.readStream.schema(LANDED_SCHEMA).parquet(path).select(ACCESS_SCHEMA.fieldNames())
 
 
 def window_outputs(spark: SparkSession, names: Sequence[str], landed: str, checkpoint: str, out: str | None = None, k: int = 15) -> dict[str, ClosedWindows]:
@@ -328,14 +329,28 @@ def monitor_job_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select(columns)
 
 
-def alert_brute_force_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The brute-force alerts sent when the second site's topic ended, and those of the windows it left open."""
-    root = work_path(spark, "brute-force")
-    landed, out = f"{root}/log", f"{root}/out"
+def settled_rows(spark: SparkSession, data_dir: str, name: str, build: Callable[[DataFrame], DataFrame], **options) -> DataFrame:
+    """Run one output over the second site's whole topic; what it wrote, with ``emitted``: before the topic ended.
+
+    ``options`` are those of :class:`~loglens.streaming.closed.ClosedWindows`.
+    """
+    root = work_path(spark, name)
+    landed, out = f"{root}/landed", f"{root}/out"
     make_folder(spark, landed)
     land_parsed(_feed_stream(spark, data_dir, ATTACK_FEED), landed, f"{root}/parsed", available_now=True).awaitTermination()
-    alerts = window_outputs(spark, ["brute_force"], landed, root, out)["brute_force"]
-    writer = read_landed(spark, landed).select("ts").writeStream.foreachBatch(alerts).option("checkpointLocation", f"{root}/checkpoint")
+    output = ClosedWindows(spark, landed, build, lambda rows, batch_id: write_report(rows, f"{out}/batch_id={batch_id}"), f"{root}/written", **options)
+    writer = read_landed(spark, landed).select("ts").writeStream.foreachBatch(output).option("checkpointLocation", f"{root}/checkpoint")
     _start(writer, _trigger(True, TRIGGER_INTERVAL)).awaitTermination()
-    alerts.finish()
-    return written_windows(spark, out, "brute_force").withColumn("emitted", F.col("batch_id") != END).drop("batch_id")
+    output.finish()
+    schema = StructType([*build(spark.createDataFrame([], LANDED_SCHEMA)).schema, StructField("batch_id", IntegerType())])
+    return read_written_csv(spark, out, schema).withColumn("emitted", F.col("batch_id") != END).drop("batch_id")
+
+
+def alert_brute_force_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The brute-force alerts sent when the second site's topic ended, and those of the windows it left open."""
+    return settled_rows(spark, data_dir, "brute-force", al.brute_force_alerts)
+
+
+def blacklist_block_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests to the second site from addresses listed for an hour after a brute-force alert."""
+    return settled_rows(spark, data_dir, "blocked", blocked_requests, size=600 + LISTED_SECONDS, time="ts").drop("emitted")
