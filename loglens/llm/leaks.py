@@ -9,6 +9,7 @@ around each hit are compared position by position.
 
 from __future__ import annotations
 
+import re
 from zlib import crc32
 
 import numpy as np
@@ -28,13 +29,23 @@ AROUND = 2 * STRETCH - SHORT
 FILTER_BITS = 24
 #: Tokens hashed together, so that memory does not grow with the text.
 BLOCK = 1 << 16
-#: ASCII letters in lower case, digits and all other letters as they are, anything else a space.
-FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
+#: For ASCII texts: letters in lower case, digits as they are, anything else a space.
+FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c < 128 and chr(c).isalnum() else 32 for c in range(256))
+#: Scripts that are written without spaces (Thai, Lao, Burmese, Khmer, kana and Han); each of their characters is a token.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff"
+TOKEN = re.compile(rf"[{UNSPACED}]|[^\W_{UNSPACED}]+")
+
+
+def tokens_of(text: bytes) -> list[bytes]:
+    """Runs of letters and digits in lower case; any other character, of any script, only separates them."""
+    if text.isascii():
+        return text.translate(FOLD).split()
+    return [token.encode() for token in TOKEN.findall(text.decode("utf-8", "replace").lower())]
 
 
 def seeds(text: bytes | None, edge: int):
     """(seeds, tokens around each) of a text, block by block; ``edge`` stands for tokens beyond its ends."""
-    words = (text or b"").translate(FOLD).split()
+    words = tokens_of(text or b"")
     before = STRETCH - SHORT
     tokens = np.fromiter(map(crc32, words), np.uint32, len(words))
     tokens = np.concatenate([np.full(before, edge, np.uint32), tokens, np.full(STRETCH, edge, np.uint32)])
@@ -104,7 +115,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, text_key, item_id, equal_words) for each document and benchmark item that share a passage.
 
     They share one if 13 tokens in a row are equal but for at most two; case and
-    ASCII punctuation do not count. ``equal_words`` is the best such count (11 to 13)
+    punctuation do not count, and in scripts without spaces each character is a token. ``equal_words`` is the best such count (11 to 13)
     and ``text_key`` the XXH64 of the text, which also names rows without an id.
     Repeated rows give one result. Tokens missing at either end of a text count as
     differing, so null texts and texts or items under 11 tokens never match. Other

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 #: Words of a shard, and the most blocks whose places are sent to every task.
 SHARD_WORDS, SENT = 50_000_000, 100_000
+#: Levels of the splitting tree that one task works out before the nodes are spread over all.
+SPREAD = 8
 
 
 def word_count(text: Column) -> Column:
@@ -67,7 +69,9 @@ def deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
                            named_struct('blocks', s.blocks - 1, 'places', s.places, 'mine', s.mine)),
               s -> named_struct('blocks', s.blocks, 'places', s.places, 'taken', array_append(node.taken, s.mine))),
           node -> node.taken)""")
-    for _ in range(ceil(log2(max(1, shards)))):
+    for level in range(ceil(log2(max(1, shards)))):
+        if level == SPREAD:
+            nodes = nodes.repartition("shard")
         half = F.ceil(F.col("width") / 2).cast("int")
         nodes = nodes.withColumn("half", half).withColumn("total", F.aggregate("quota", F.lit(0).cast("bigint"), lambda a, n: a + n))
         nodes = nodes.withColumn("places", F.round(F.col("total") * F.col("half") / F.col("width")).cast("bigint"))
@@ -126,7 +130,8 @@ def mix(docs: DataFrame, weights: list[int], ratio: float, most: float, shards:
     drawn = placed.withColumn("draw_", F.explode_outer(F.filter(passes, lambda d: d.words > 0)))
     drawn = drawn.withColumn("block_", F.floor(F.col("draw_.at") / block))
     drawn = drawn.join(dealt, (F.col("source_key") == F.col("dealt_key")) & (F.col("block_") == F.col("dealt_block")), "left")
-    return drawn.withColumns({"copy": F.col("draw_.copy"), "words": F.coalesce("draw_.words", F.lit(0)).cast("bigint"), "place": F.xxhash64(
+    return drawn.withColumns({"copy": F.col("draw_.copy"), "words": F.coalesce(F.when(
+        F.col("dealt_block").isNotNull(), F.col("draw_.words")), F.lit(0)).cast("bigint"), "place": F.xxhash64(
         F.lit(seed), "order_", "draw_.copy")}).drop("source_key", "stretch_", "order_", "start_", "before_", "gives_", "draw_",
                                                     "block_", "dealt_key", "dealt_block")
 

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from loglens.session import checkpoint_root
+
 #: Queries sent to the tasks at a time, and scored together.
 CHUNK, GROUP = 16_384, 512
 #: Candidate vectors with sorted lists of their own.
@@ -79,7 +81,7 @@ def quantised(vectors: DataFrame, id_col: str, vector_col: str, factor: float) -
     x = F.col(vector_col).cast("array<double>")
     usable = F.col(id_col).isNotNull() & x.isNotNull() & F.forall(x, lambda v: v.isNotNull() & (F.abs(v) < float("inf")))
     return vectors.where(usable).select(F.col(id_col).cast("bigint").alias("id"), F.transform(
-        x, lambda v: F.floor(factor * v).cast("double")).alias("vector"))
+        x, lambda v: F.when(F.abs(factor * v) < 2.0 ** 53, F.floor(factor * v).cast("double")).otherwise(factor * v)).alias("vector"))
 
 
 def nearest(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -90,8 +92,10 @@ def nearest(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     vectors count as filled up with zeros. Of queries with the same id the smallest
     vector counts, candidates that come twice stay twice. The queries go to the tasks
     in chunks of about ``CHUNK`` rows, one pass over the candidates for each, so what
-    a task holds does not grow with their number.
+    a task or the driver holds does not grow with their number. A score that a bigint
+    cannot hold is null.
     """
+    checkpoint_root(queries.sparkSession)
     queries = queries.groupBy("id").agg(F.min("vector").alias("vector"))
     chunks = max(1, ceil(queries.count() / CHUNK))
     found = None
@@ -100,9 +104,10 @@ def nearest(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         ids = part["id"].to_numpy()
         vectors = _matrix(part["vector"].combine_chunks()) if len(ids) else np.zeros((0, 0))
         partial = candidates.select("id", "vector").mapInArrow(_search(ids, vectors, k), "query_id bigint, vec_id bigint, score double")
+        partial = partial.checkpoint()  # The driver lets go of the chunk before it fetches the next one.
         found = partial if found is None else found.union(partial)
     rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", F.col("score").cast("bigint").alias("score"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", F.col("score").try_cast("bigint").alias("score"))
 
 
 def _search(query_ids: np.ndarray, queries: np.ndarray, k: int):

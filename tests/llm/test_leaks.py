@@ -26,3 +26,12 @@ def test_replaced_words_and_odd_rows(spark):
     kept = without_leaks(docs, items)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 9]
     assert benchmark_leaks(docs, items.limit(0)).count() == benchmark_leaks(docs.limit(0), items).count() == 0
+
+
+def test_other_scripts_and_punctuation(spark):
+    # Made-up items: one in Japanese without spaces, one whose copy has typographic quotes and dashes.
+    japanese = "これは試験のために作られた長い文章であり意味はありません"
+    quoted = "«" + "» – «".join(ITEM[:15]) + "»…"
+    docs = spark.createDataFrame([(1, "前文。" + japanese + "。後文"), (2, quoted), (3, "Élan " + " ".join(ITEM[:15]).upper() + "’s"), (4, "別の文章です" * 5)], "doc_id bigint, text string")
+    items = spark.createDataFrame([(7, japanese), (8, " ".join(ITEM[:15]))], "item_id bigint, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, items).collect()} == {(1, 7), (2, 8), (3, 8)}
