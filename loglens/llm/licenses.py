@@ -1,10 +1,11 @@
 """Licence notices in texts, recognised by conditional compression.
 
-Around each cue a block of text is read. Short templates must stand in it word for word.
-For long ones the block is compressed once alone and once with each template as a raw
-dictionary: the template whose words the block repeats saves most, and those that save
-most are compared with the block word by word. What lies before and after a match is
-searched again. Every match is reported that does not overlap a better one.
+Around each cue a block of text is read, in lower case and without punctuation. It is
+compressed once alone and once with each template as a raw dictionary; a template whose
+words the block repeats saves some of it. All templates that save anything are ranked by
+how much, and confirmed by their exact wording differences from the block. What lies
+before and after a long match is searched again. Every match is reported that does not
+overlap a better one.
 """
 
 from __future__ import annotations
@@ -85,8 +86,20 @@ TEMPLATES = [
     NO_ENDORSEMENT,
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    # First lines of licence files.
+    ("GPL-2.0-only", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0-only", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1-only", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0-only", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0-only", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
+    ("MIT", "The MIT License (MIT)"),
+    *((name, f"{title} License Copyright") for name, title in (("MIT", "MIT"), ("ISC", "ISC"), ("BSD-2-Clause", "BSD 2-Clause"), ("BSD-3-Clause", "BSD 3-Clause"))),
     *_gnu_headers(),
     *_creative_commons(),
+    *((name, f"License: {text}") for name, texts in NAMES for text in texts),
     *((name, f"under {the}{text}") for name, texts in NAMES for text in texts for the in ("the ", "")),
 ]
 SPDX_NAMES = {name.lower(): name for name, _ in TEMPLATES}
@@ -98,8 +111,8 @@ SPDX_ID = r"[A-Za-z0-9](?:[\w.+-]*[\w+])?"
 SPDX_LINE = re.compile(rf"SPDX-License-Identifier:[ \t]*\(*{SPDX_ID}\)*(?:[ \t]+(?:OR|AND|WITH)[ \t]+\(*{SPDX_ID}\)*)*", re.IGNORECASE)
 SPDX_NAME = re.compile(rf"(?:(:|\bOR|\bAND)[ \t]+|(:))\(*({SPDX_ID})", re.IGNORECASE)
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
-#: Templates compared word by word, and the share of differing words they may have (none in short notices).
-WINNERS, DIFFERING = 4, 0.1
+#: Share of words that may differ (none in short notices).
+DIFFERING = 0.1
 
 
 @dataclass
@@ -111,8 +124,12 @@ class Template:
 
 
 def templates(notices: list[tuple[str, str]]) -> list[Template]:
-    return [Template(name, WORD.findall(text.lower()), zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
-        text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)), len(text)) for name, text in notices]
+    def made(name: str, text: str) -> Template:
+        words = WORD.findall(text.lower())
+        known = zstandard.ZstdCompressionDict(f" {' '.join(words)} ".encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        return Template(name, words, zstandard.ZstdCompressor(level=3, dict_data=known), len(text))
+
+    return [made(name, text) for name, text in notices if WORD.search(text)]
 
 
 def differences(template: list[str], words: list[str]) -> tuple[int, int, int]:
@@ -132,33 +149,35 @@ def differences(template: list[str], words: list[str]) -> tuple[int, int, int]:
     return max(len(template), last - first) - equal, at + first, at + last
 
 
+def ranked(words: list[str], known: list[Template]) -> list[tuple[float, Template]]:
+    """(share saved, template) of all templates that save some of the words, most first."""
+    data = f" {' '.join(words)} ".encode()
+    alone = len(zstandard.ZstdCompressor(level=3).compress(data))
+    saved = [(alone - len(t.packer.compress(data))) / alone for t in known]
+    return [(saved[k], known[k]) for k in sorted(range(len(known)), key=lambda k: (-saved[k], k)) if saved[k] > 0]
+
+
 def matches(block: str, known: list[Template]):
     """(differing words, start, end, licence, share saved) of all templates that the block holds, overlapping ones too."""
     spots = list(WORD.finditer(block))
     words = [m[0].lower() for m in spots]
-    line, data = f" {' '.join(words)} ", block.encode()
-    alone = len(zstandard.ZstdCompressor(level=3).compress(data))
-
-    def saved(template: Template) -> float:
-        return (alone - len(template.packer.compress(data))) / alone
-
-    for template in known:
-        if len(template.words) * DIFFERING < 1:
+    line, present, best = f" {' '.join(words)} ", set(words), None
+    for gain, template in ranked(words, known):
+        most = int(DIFFERING * len(template.words))
+        if not most:
             phrase, at = f" {' '.join(template.words)} ", -1
-            while template.words and (at := line.find(phrase, at + 1)) >= 0:
+            while (at := line.find(phrase, at + 1)) >= 0:
                 first = line.count(" ", 0, at)
-                yield 0, spots[first].start(), spots[first + len(template.words) - 1].end(), template.name, saved(template)
-    long = [t for t in known if len(t.words) * DIFFERING >= 1]
-    best = None
-    for gain, k in sorted(((saved(t), -k) for k, t in enumerate(long)), reverse=True)[:WINNERS]:
-        template = long[-k].words
-        wrong, first, last = differences(template, words)
-        numbers = {w for w in template if any(map(str.isdigit, w))}
-        if gain > 0 and wrong <= int(DIFFERING * len(template)) and numbers <= set(words[first:last]):
-            best = min(best or (len(words),), (wrong, first - last, spots[first].start(), spots[last - 1].end(), long[-k].name, gain))
+                yield 0, spots[first].start(), spots[first + len(template.words) - 1].end(), template.name, gain
+        elif sum(w not in present for w in template.words) <= most:
+            wrong, first, last = differences(template.words, words)
+            numbers = {w for w in template.words if any(map(str.isdigit, w))}
+            if wrong <= most and numbers <= set(words[first:last]):
+                best = min(best or (len(words),), (wrong, first - last, spots[first].start(), spots[last - 1].end(), template.name, gain))
     if best:
         wrong, _, start, end, name, gain = best
         yield wrong, start, end, name, gain
+        long = [t for t in known if DIFFERING * len(t.words) >= 1]
         yield from matches(block[:start], long)
         yield from ((w, end + a, end + b, n, g) for w, a, b, n, g in matches(block[end:], long))
 

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from loglens.llm.licenses import TEMPLATES, find_notices, license_notices, templates
+from loglens.llm.licenses import TEMPLATES, find_notices, license_notices, ranked, templates
 from loglens.llm.revisits import canonical_url, resolve_revisits
 
 KNOWN = templates(TEMPLATES)
@@ -88,3 +88,16 @@ def test_revisits(spark):
         if r.outcome == "resolved":
             assert r.headers == {"server": f"s{r.record_id}", "content-length": str(r.response_id)}
     assert resolve_revisits(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("text, name", [
+    ("GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007", "GPL-3.0-only"), ("Apache License\nVersion 2.0, January 2004", "Apache-2.0"),
+    ("MIT License\n\nCopyright (c) 2020", "MIT"), ("License: MIT", "MIT")])
+def test_first_lines_of_licence_files(text, name):
+    assert [n["license"] for n in find_notices(text, templates(TEMPLATES))] == [name]
+
+
+def test_every_template_saves_its_own_wording():
+    known, words = templates(TEMPLATES), "rain falls on the old mill and the river runs past it".split()
+    for template in known:
+        assert template.name in {t.name for _, t in ranked([*words, *template.words, *words], known)}
