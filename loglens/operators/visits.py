@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.access_format import request_url
 from loglens.functions.measures import as_bigint, exact_sum
 from loglens.functions.status import is_error
+from loglens.session import checkpoint_root
+
+VISITOR = ("ip", "agent")
+
+
+def _breaks(pause: Column, idle_seconds: int, order) -> Column:
+    """Running number of pauses longer than ``idle_seconds``; ``pause`` is null for a first row."""
+    new = F.coalesce(pause > idle_seconds * 1_000_000, F.lit(False)).cast("int")
+    return F.sum(new).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
 def visits(access: DataFrame, idle_seconds: int = 1800) -> DataFrame:
@@ -15,20 +24,25 @@ def visits(access: DataFrame, idle_seconds: int = 1800) -> DataFrame:
 
     A request more than ``idle_seconds`` after the visitor's previous one begins a new
     visit. ``access`` has parsed records with ``partition`` and ``offset``, which order
-    requests of the same time. Requests of one visitor, time and URL are combined
-    before the shuffle, so a probe that repeats itself costs one row per second at most.
+    requests of the same time. Requests of one visitor, time and URL are combined before
+    the shuffle. Pauses are found within each visitor's UTC day first; then the few parts of
+    visits that the days have are joined over midnight. So a crawler that never stops
+    costs a task no more than one day of its requests.
     """
-    visitor = ["ip", "agent"]
-    place = F.struct("partition", "offset")
-    moments = access.withColumn("url", request_url(F.col("request"))).groupBy(*visitor, "ts", "url").agg(
+    checkpoint_root(access.sparkSession)
+    place, part = F.struct("partition", "offset"), F.struct(*VISITOR, "_day", "_n")
+    moments = access.withColumn("url", request_url(F.col("request"))).groupBy(*VISITOR, "ts", "url").agg(
         F.count(F.lit(1)).alias("hits"), exact_sum("bytes").alias("bytes"), F.count_if(is_error(F.col("status"))).alias("errors"),
-        F.min(place).alias("first"), F.max(place).alias("last"))
-    order = Window.partitionBy(*visitor).orderBy("ts", "first")
-    idle = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(order)) > idle_seconds * 1_000_000
-    moments = moments.withColumn("_new", F.coalesce(idle, F.lit(False)).cast("int"))
-    moments = moments.withColumn("_visit", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        F.min(place).alias("first"), F.max(place).alias("last")).withColumn("_day", F.to_date("ts"))
+    in_day = Window.partitionBy(*VISITOR, "_day").orderBy("ts", "first")
+    pause = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(in_day))
+    moments = moments.withColumn("_pause", pause).withColumn("_n", _breaks(F.col("_pause"), idle_seconds, in_day)).drop("_pause").checkpoint()
+    parts = moments.groupBy(*VISITOR, "_day", "_n").agg(F.min("ts").alias("start"), F.max("ts").alias("end"))
+    over_days = Window.partitionBy(*VISITOR).orderBy("start")
+    parts = parts.withColumn("_pause", F.unix_micros("start") - F.unix_micros(F.lag("end").over(over_days)))
+    parts = parts.select(part.alias("_part"), _breaks(F.col("_pause"), idle_seconds, over_days).alias("_visit"))
     with_url = F.col("url").isNotNull()
-    return moments.groupBy(*visitor, "_visit").agg(
+    return moments.withColumn("_part", part).join(parts, "_part").groupBy(*VISITOR, "_visit").agg(
         F.min("ts").alias("visit_start"), F.max("ts").alias("visit_end"), F.sum("hits").alias("hits"), as_bigint(exact_sum("bytes")).alias("tx_amount"),
         F.sum("errors").alias("errors"), F.count_distinct("url").alias("pages"),
         F.min(F.when(with_url, F.struct("ts", "first", "url"))).getField("url").alias("entry_url"),
