@@ -63,6 +63,20 @@ def test_report_scans_only_needed_columns(spark, sf0001):
     assert "PushedFilters: [IsNotNull(ip)" in plan
 
 
+def _executed(plan: str) -> str:
+    """The final plans of a query and its subqueries, without the initial ones printed below each."""
+    kept, initial = [], None
+    for line in plan.split("\n"):
+        depth = len(line) - len(line.lstrip(" :+-"))
+        # A line without any indent continues a text with line feeds.
+        initial = None if initial is not None and 0 < depth < initial else initial
+        if "== Initial Plan ==" in line and initial is None:
+            initial = depth
+        if initial is None:
+            kept.append(line)
+    return "\n".join(kept)
+
+
 def test_summary_reuses_the_report(spark, sf0001):
     plan = _final_plan(downloads.report_with_summary(spark, sf0001, "ip"))
     assert "ReusedExchange" in plan
@@ -85,8 +99,7 @@ def test_visitors_are_pre_aggregated_map_side(spark, sf0001):
     access.cumulative_visitors_url, access.cumulative_visitors_ip, access.cumulative_visitors_not_found,
 ], ids=lambda f: f.__name__)
 def test_the_log_is_scanned_once(spark, sf0001, build):
-    final = _final_plan(build(spark, sf0001)).split("== Initial Plan ==")[0]
-    assert final.count("FileScan parquet") == 1
+    assert _executed(_final_plan(build(spark, sf0001))).count("FileScan parquet") == 1
 
 
 @pytest.mark.parametrize("build", [
