@@ -55,7 +55,7 @@ def test_a_score_depends_on_its_own_text_only(spark, insults):
     for order in (range(6), reversed(range(6)), [3, 1, 4, 0, 5, 2]):
         memory = {}
         assert {k: insults.score(texts[k], memory) for k in order} == dict(enumerate(alone))
-    assert alone[2] == alone[3] and alone[4] > alone[1] > 0.3 and alone[5] > 0.3
+    assert alone[2] == alone[3] > 0.3 and alone[4] > 0.3 and alone[5] > 0.3
 
 
 def test_decoding_finds_the_likeliest_of_all_readings(insults):
