@@ -13,7 +13,7 @@ from loglens.session import checkpoint_root
 VISITOR = ("ip", "agent")
 
 
-def _breaks(pause: Column, idle_seconds: int, order) -> Column:
+def running_breaks(pause: Column, idle_seconds: int, order) -> Column:
     """Running number of pauses longer than ``idle_seconds``; ``pause`` is null for a first row."""
     new = F.coalesce(pause > idle_seconds * 1_000_000, F.lit(False)).cast("int")
     return F.sum(new).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -36,11 +36,11 @@ def visits(access: DataFrame, idle_seconds: int = 1800) -> DataFrame:
         F.min(place).alias("first"), F.max(place).alias("last")).withColumn("_day", F.to_date("ts"))
     in_day = Window.partitionBy(*VISITOR, "_day").orderBy("ts", "first")
     pause = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(in_day))
-    moments = moments.withColumn("_pause", pause).withColumn("_n", _breaks(F.col("_pause"), idle_seconds, in_day)).drop("_pause").checkpoint()
+    moments = moments.withColumn("_pause", pause).withColumn("_n", running_breaks(F.col("_pause"), idle_seconds, in_day)).drop("_pause").checkpoint()
     parts = moments.groupBy(*VISITOR, "_day", "_n").agg(F.min("ts").alias("start"), F.max("ts").alias("end"))
     over_days = Window.partitionBy(*VISITOR).orderBy("start")
     parts = parts.withColumn("_pause", F.unix_micros("start") - F.unix_micros(F.lag("end").over(over_days)))
-    parts = parts.select(part.alias("_part"), _breaks(F.col("_pause"), idle_seconds, over_days).alias("_visit"))
+    parts = parts.select(part.alias("_part"), running_breaks(F.col("_pause"), idle_seconds, over_days).alias("_visit"))
     with_url = F.col("url").isNotNull()
     return moments.withColumn("_part", part).join(parts, "_part").groupBy(*VISITOR, "_visit").agg(
         F.min("ts").alias("visit_start"), F.max("ts").alias("visit_end"), F.sum("hits").alias("hits"), as_bigint(exact_sum("bytes")).alias("tx_amount"),

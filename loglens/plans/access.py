@@ -18,6 +18,8 @@ from loglens.operators import alerts as al
 from loglens.operators.access import access_rejects, errors_only, parse_access_logs, reject_causes, with_request_url
 from loglens.operators.cumulative import cumulative_visitor_traffic
 from loglens.operators.levels import load_levels
+from loglens.operators.moves import page_importance as importance_of_pages
+from loglens.operators.moves import page_moves
 from loglens.operators.ranking import rank_by_hits, top_k
 from loglens.operators.visits import visits
 from loglens.functions.access_format import request_url as fmt_url
@@ -243,6 +245,11 @@ def access_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits(_access(spark, data_dir, keep=("partition", "offset")))
 
 
+def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page with the moves to and from it, and how important it is to visitors on their way."""
+    return importance_of_pages(page_moves(_access(spark, data_dir, keep=("partition", "offset"))))
+
+
 def url_load_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """When the load on each page changed, and how high it was in between."""
     return load_levels(with_request_url(_access(spark, data_dir)))
