@@ -12,16 +12,14 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from loglens.session import checkpoint_root
-
-#: Queries sent to the tasks at a time, and scored together.
-CHUNK, GROUP = 16_384, 512
-#: Candidate vectors with sorted lists of their own.
-BLOCK = 4_096
+#: Components in the vectors of a task's queries, and of its candidates (32 MB each).
+COMPONENTS = 2 ** 22
+#: Candidate vectors with sorted lists of their own, and queries scored together.
+BLOCK, GROUP = 4_096, 512
 
 
 def _matrix(vectors: pa.Array, width: int = 0) -> np.ndarray:
@@ -37,19 +35,20 @@ class Best:
 
     def __init__(self, queries: int, k: int):
         self.k, self.floor = k, np.full(queries, -np.inf)
-        self.query, self.score, self.id = np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64)
+        self.query, self.score, self.id, self.row = np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64), np.empty(0, np.int64)
 
-    def add(self, query: np.ndarray, score: np.ndarray, ids: np.ndarray) -> None:
-        q, s, i = (np.concatenate(x) for x in ((self.query, query), (self.score, score), (self.id, ids)))
+    def add(self, query: np.ndarray, score: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
+        """Take in scores of queries with candidates, each with its id and its row number in the task."""
+        q, s, i, r = (np.concatenate(x) for x in ((self.query, query), (self.score, score), (self.id, ids), (self.row, rows)))
         order = np.lexsort((i, -s, q))
-        q, s, i = q[order], s[order], i[order]
+        q, s, i, r = q[order], s[order], i[order], r[order]
         rank = np.arange(len(q)) - np.searchsorted(q, q)
-        self.query, self.score, self.id = (x[rank < self.k] for x in (q, s, i))
+        self.query, self.score, self.id, self.row = (x[rank < self.k] for x in (q, s, i, r))
         last = rank == self.k - 1
         self.floor[q[last]] = s[last]
 
 
-def search_block(values: np.ndarray, ids: np.ndarray, order: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, best: Best) -> int:
+def search_block(values: np.ndarray, ids: np.ndarray, order: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, best: Best, rows: np.ndarray) -> int:
     """Bring ``best`` up to date with one block; ``order`` sorts each column of ``values``. Returns how many scores it took."""
     n, columns, depth, scored = len(values), np.arange(values.shape[1]), 0, 0
     up, down = np.maximum(queries, 0), np.minimum(queries, 0)
@@ -70,7 +69,7 @@ def search_block(values: np.ndarray, ids: np.ndarray, order: np.ndarray, queries
         if len(fresh) > best.k:
             floor = np.maximum(floor, np.partition(scores, -best.k, axis=1)[:, -best.k])
         row, column = np.nonzero((scores >= floor[:, None]) & (scores > -np.inf))
-        best.add(active[row], scores[row, column], ids[fresh[column]])
+        best.add(active[row], scores[row, column], ids[fresh[column]], rows[fresh[column]])
         if met.all():
             return scored
         depth = after
@@ -90,40 +89,52 @@ def nearest(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     Both tables have (id, vector). A query is never compared with rows of its own id;
     ties go to the smaller id; with fewer than k candidates all are returned. Shorter
     vectors count as filled up with zeros. Of queries with the same id the smallest
-    vector counts, candidates that come twice stay twice. The queries go to the tasks
-    in chunks of about ``CHUNK`` rows, one pass over the candidates for each, so what
-    a task or the driver holds does not grow with their number. A score that a bigint
-    cannot hold is null.
+    vector counts, candidates that come twice stay twice. A score that a bigint cannot
+    hold is null.
+
+    Both tables are dealt into blocks of bounded size, and each task searches one block of
+    candidates for one block of queries. Every block is sent once for each block of the
+    other table; a task's k best for each of its queries is all that is sent on.
     """
-    checkpoint_root(queries.sparkSession)
-    queries = queries.groupBy("id").agg(F.min("vector").alias("vector"))
-    chunks = max(1, ceil(queries.count() / CHUNK))
-    found = None
-    for chunk in range(chunks):
-        part = queries.where(F.pmod(F.xxhash64("id"), F.lit(chunks)) == chunk).toArrow().combine_chunks()
-        ids = part["id"].to_numpy()
-        vectors = _matrix(part["vector"].combine_chunks()) if len(ids) else np.zeros((0, 0))
-        partial = candidates.select("id", "vector").mapInArrow(_search(ids, vectors, k), "query_id bigint, vec_id bigint, score double")
-        partial = partial.checkpoint()  # The driver lets go of the chunk before it fetches the next one.
-        found = partial if found is None else found.union(partial)
+    wanted = queries.groupBy("id").agg(F.min("vector").alias("vector"))
+    counted = candidates.groupBy("id", "vector").agg(F.count(F.lit(1)).alias("copies"))
+    size = [F.count(F.lit(1)), F.coalesce(F.max(F.size("vector")), F.lit(0))]
+    (asked, q_width), (rows, c_width) = queries.agg(*size).first(), candidates.agg(*size).first()
+    most = max(1, COMPONENTS // max(q_width, c_width, 1))
+    # Small tables are still spread over all cores.
+    across = max(1, ceil(rows / most), min(candidates.sparkSession.sparkContext.defaultParallelism, ceil(rows / BLOCK)))
+    down = max(1, ceil(asked / most))
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    wanted = wanted.select(F.pmod(F.xxhash64("id"), F.lit(down)).cast("int").alias("q"), every(across).alias("c"), "id", "vector")
+    counted = counted.select(every(down).alias("q"), F.pmod(F.xxhash64("id", "vector"), F.lit(across)).cast("int").alias("c"), "id", "vector", "copies")
+    tasks = min(down * across, 20_000)
+    pairs = wanted.repartition(tasks, "q", "c").groupBy("q", "c").cogroup(counted.repartition(tasks, "q", "c").groupBy("q", "c"))
+    found = pairs.applyInArrow(_search(k), "query_id bigint, vec_id bigint, score double, copies bigint")
+    found = found.select("query_id", "vec_id", "score", F.explode(F.array_repeat(F.lit(0), F.least("copies", F.lit(k)).cast("int"))))
     rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", F.col("score").try_cast("bigint").alias("score"))
 
 
-def _search(query_ids: np.ndarray, queries: np.ndarray, k: int):
-    def per_task(batches):
-        groups = range(0, len(query_ids), GROUP)
-        best = [Best(min(GROUP, len(query_ids) - g), k) for g in groups]
-        for batch in batches:
-            for start in range(0, len(batch), BLOCK):
-                part = batch.slice(start, BLOCK)
-                values, ids = _matrix(part.column(1), queries.shape[1]), part.column(0).to_numpy()
-                wide = np.pad(queries, ((0, 0), (0, values.shape[1] - queries.shape[1])))
-                order = np.argsort(values, axis=0)
-                for g, b in zip(groups, best):
-                    search_block(values, ids, order, wide[g:g + GROUP], query_ids[g:g + GROUP], b)
+def _search(k: int):
+    def per_pair(queries: pa.Table, candidates: pa.Table) -> pa.Table:
+        out = [pa.table({"query_id": pa.array([], "int64"), "vec_id": pa.array([], "int64"), "score": pa.array([], "float64"), "copies": pa.array([], "int64")})]
+        if not len(queries) or not len(candidates):
+            return out[0]
+        wanted, query_ids = _matrix(queries["vector"].combine_chunks()), queries["id"].to_numpy()
+        vectors, ids, copies = candidates["vector"].combine_chunks(), candidates["id"].to_numpy(), candidates["copies"].to_numpy()
+        groups = range(0, len(wanted), GROUP)
+        best = [Best(min(GROUP, len(wanted) - g), k) for g in groups]
+        for start in range(0, len(ids), BLOCK):
+            values = _matrix(vectors.slice(start, BLOCK), wanted.shape[1])
+            wide = np.pad(wanted, ((0, 0), (0, values.shape[1] - wanted.shape[1])))
+            order, rows = np.argsort(values, axis=0), np.arange(start, start + len(values))
+            for g, b in zip(groups, best):
+                search_block(values, ids[start:start + BLOCK], order, wide[g:g + GROUP], query_ids[g:g + GROUP], b, rows)
         for g, b in zip(groups, best):
-            yield pa.RecordBatch.from_arrays([pa.array(query_ids[g:g + GROUP][b.query]), pa.array(b.id), pa.array(b.score)],
-                                             ["query_id", "vec_id", "score"])
+            out.append(pa.table({"query_id": query_ids[g:g + GROUP][b.query], "vec_id": b.id, "score": b.score, "copies": copies[b.row]}))
+        return pa.concat_tables(out)
 
-    return per_task
+    return per_pair
