@@ -7,7 +7,7 @@ letters for one or two of them, and a gap between single letters for nothing or
 word break. The most likely reading of this lattice under a character trigram model
 is found by Viterbi decoding. Restored words are then looked up among telling terms:
 words, or word beginnings that stand for all endings. Terms and character model are
-learned from a bounded sample of labelled texts.
+learned from all labelled texts.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.folds import labelled_sample
-from loglens.session import checkpoint_root
+from loglens.llm.folds import labelled_texts
+from loglens.session import work_path
 
 #: Letters that a character can stand for besides itself.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s",
@@ -135,41 +135,40 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, self.line[0] + self.line[1] * evidence))))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, parts: int = 4, part: int = 2, rows: int = 12_000,
-                 least: float = 0.5) -> ToxicityModel:
-    """Learn the terms and the character model.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, parts: int = 4, part: int = 2, least: float = 0.5) -> ToxicityModel:
+    """Learn the terms and the character model from every labelled text outside the held-out part.
 
-    ``rows`` bounds the labelled sample, and with it the terms; a term counts if the chance
-    that a text with it is toxic is surely above ``least``. Exact copies of a text count once.
-    Without toxic examples every text gets the same low score.
+    A term counts if the chance that a text with it is toxic is surely above ``least``. Exact copies
+    of a text count once. Without toxic examples every text gets the same low score. The driver
+    receives the terms, the trigram counts and how many texts have which evidence, but no texts.
     """
-    checkpoint_root(docs.sparkSession)
+    spark = docs.sparkSession
+    path = work_path(spark, "labelled-words")
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    sample = labelled_sample(docs, labels, "toxic", parts, part, rows).dropDuplicates(["text"]).select(
-        "label", words.alias("words")).withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    size, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    labelled_texts(docs, labels, "toxic", parts, part).select(
+        F.monotonically_increasing_id().alias("row"), "label", words.alias("words")).write.parquet(path)
+    texts = spark.read.parquet(path)
+    size, toxic = texts.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    of_words = texts.select("row", "label", F.explode("words").alias("word")).where("word <> ''")
+    words = of_words.groupBy("word").agg(F.sum("label").alias("bad"), F.count("*").alias("n")).checkpoint()
     plain = F.concat(F.lit("  "), F.regexp_replace("word", "[^a-z]", "?"), F.lit(" "))
-    grams = sample.select(F.explode("words").alias("word")).where("word <> ''").groupBy("word").count().select("count", F.explode(
-        F.transform(F.sequence(F.lit(1), F.length(plain) - 2), lambda i: F.substr(plain, i, F.lit(3)))).alias("gram"))
-    trigrams = {r.gram: r.n for r in grams.groupBy("gram").agg(F.sum("count").alias("n")).collect()}
-    of_words = sample.select("row", "label", F.explode("words").alias("word")).where("word <> ''")
-    words = of_words.groupBy(F.col("word").alias("term")).agg(F.sum("label").alias("bad"), F.count("*").alias("n"))
+    grams = words.select("n", F.explode(F.transform(F.sequence(F.lit(1), F.length(plain) - 2), lambda i: F.substr(plain, i, F.lit(3)))).alias("gram"))
+    trigrams = {r.gram: r.n for r in grams.groupBy("gram").agg(F.sum("n").alias("n")).collect()}
     # A beginning is judged by how many different words it starts are toxic, so one frequent word does not speak for others.
-    stems = words.select((2 * F.col("bad") > F.col("n")).cast("int").alias("bad"), F.explode(starts_of(F.col("term"))).alias("term"))
+    stems = words.select((2 * F.col("bad") > F.col("n")).cast("int").alias("bad"), F.explode(starts_of(F.col("word"))).alias("term"))
     stems = stems.where("term is not null").groupBy("term").agg(F.sum("bad").alias("bad"), F.count("*").alias("n"))
-    counts = words.union(stems).where("bad >= 3 and 2 * bad > n")
-    known = counts.checkpoint()
-    count = {r.term: (r.bad, r.n) for r in known.collect() if sure(r.bad, r.n) > least}
-    # The evidence of each sampled text, as if its own label had not been seen when the terms were counted.
+    counts = words.withColumnRenamed("word", "term").select("term", "bad", "n").union(stems.select("term", "bad", "n"))
+    count = {r.term: (r.bad, r.n) for r in counts.where("bad >= 3 and 2 * bad > n").collect() if sure(r.bad, r.n) > least}
+    # The evidence of each text in hundredths, as if its own label had not been seen when the terms were counted.
+    unseen = spark.createDataFrame([(t, *(round(100 * evidence(bad - label, n - 1)) for label in (0, 1))) for t, (bad, n) in count.items()],
+                                   "term string, clean bigint, toxic bigint")
     terms = F.explode(F.concat(F.array("word"), starts_of(F.col("word")))).alias("term")
-    seen = of_words.select("row", "label", "word", terms).join(F.broadcast(known), "term").groupBy("row", "label", "word").agg(F.collect_list("term").alias("terms"))
-    texts: dict[tuple[int, int], float] = {}
-    for r in seen.collect():
-        others = [evidence(count[t][0] - r.label, count[t][1] - 1) for t in r.terms if t in count]
-        texts[r.row, r.label] = texts.get((r.row, r.label), 0.0) + max(others, default=0.0)
-    points = [(e, label, 1) for (_, label), e in sorted(texts.items())]
-    bad = sum(label for _, label, _ in points)
-    points += [(0.0, 1, toxic - bad), (0.0, 0, size - toxic - len(points) + bad)]
+    known = words.select("word", terms).join(F.broadcast(unseen), "term").groupBy("word").agg(F.max("clean").alias("clean"), F.max("toxic").alias("toxic"))
+    of_texts = of_words.join(F.broadcast(known), "word").groupBy("row", "label").agg(
+        F.sum(F.when(F.col("label") == 1, F.col("toxic")).otherwise(F.col("clean"))).alias("evidence"))
+    points = [(r.evidence / 100, r.label, r.n) for r in of_texts.groupBy("evidence", "label").agg(F.count("*").alias("n")).orderBy("evidence", "label").collect()]
+    bad, good = (sum(n for _, label, n in points if label == k) for k in (1, 0))
+    points += [(0.0, 1, toxic - bad), (0.0, 0, size - toxic - good)]
     return ToxicityModel({t: evidence(*c) for t, c in count.items()}, fitted_line(np.array(points)), trigrams)
 
 

@@ -72,6 +72,16 @@ def test_decoding_finds_the_likeliest_of_all_readings(insults):
         assert likelihood(insults.restore(noisy)) == pytest.approx(max(map(likelihood, readings)))
 
 
+def test_toxicity_is_learned_from_every_labelled_text(spark):
+    # Made-up words of the letters a to d; "dumbo" stands for an insult and comes in three texts only.
+    texts = ["".join("abcd"[k >> shift & 3] for shift in range(0, 14, 2)) + " dumbo" * (k % 5000 == 0) for k in range(15_000)]
+    docs = spark.createDataFrame([(k, t, int("dumbo" in t)) for k, t in enumerate(texts)], "doc_id bigint, text string, toxic int")
+    model = fit_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), parts=1_000_000, part=999_999)
+    padded = ["  " + word + " " for t in texts for word in t.split()]
+    assert model.trigrams == Counter(word[k:k + 3] for word in padded for k in range(len(word) - 2))
+    assert "dumbo" in model.terms
+
+
 def test_odd_texts(spark, insults):
     texts = spark.createDataFrame([(None,), ("",), ("a 1 " * 100_000,), ("the dumbo",), ("the dumbo",)], "text string")
     low, *_, high, again = (r[0] for r in texts.select(toxicity_column(texts.text, insults)).collect())
