@@ -50,6 +50,7 @@ def sliding_traffic(
     keep: Column | None = None,
     bytes_col: str = "bytes",
     extra_keys: Sequence[str] = (),
+    busiest: int | None = None,
 ) -> DataFrame:
     """Per window and ``key``: hits, tx_amount, avg_tx and exact visitors.
 
@@ -58,6 +59,9 @@ def sliding_traffic(
     must carry a watermark on ``time_col``. A ``tx_amount`` beyond a bigint is null,
     as its average is, in that window only.
 
+    With ``busiest``, a batch may leave out rows that are not among so many busiest of their
+    window (ties by label), which makes ranking them cheap; see :func:`loglens.operators.ranking.top_k`.
+
     A batch is computed from change events (see :func:`_sliding_by_events`);
     a stream by assigning rows to their windows (see :func:`_sliding_directly`).
     Both give the same rows.
@@ -67,7 +71,7 @@ def sliding_traffic(
         return _sliding_directly(logs, key, visitor_cols, size, slide, time_col, keep, bytes_col, extra_keys)
     if keep is not None:
         logs = logs.where(keep)
-    return _sliding_by_events(logs, key, visitor_cols, size, slide, time_col, bytes_col, extra_keys)
+    return _sliding_by_events(logs, key, visitor_cols, size, slide, time_col, bytes_col, extra_keys, busiest)
 
 
 def _sliding_by_events(
@@ -79,6 +83,7 @@ def _sliding_by_events(
     time_col: str,
     bytes_col: str,
     extra_keys: Sequence[str],
+    busiest: int | None = None,
 ) -> DataFrame:
     """Sliding measures from change events, without copying rows into every window.
 
@@ -135,6 +140,10 @@ def _sliding_by_events(
     )
     # Every pane's hits leave again, so a stretch with hits always has a next event.
     busy = running.where(F.col("hits") > 0)
+    if busiest is not None:
+        # Stretches over the same windows keep their order in all of them, so the first ones are enough.
+        rivals = Window.partitionBy(*extra_keys, "t", "_next").orderBy(F.col("hits").desc(), F.col("label").asc_nulls_first())
+        busy = busy.withColumn("_place", F.row_number().over(rivals)).where(F.col("_place") <= busiest)
     slides = busy.select(
         *keys,
         F.explode(F.sequence("t", F.col("_next") - slide, F.lit(slide).cast("long"))).alias("t"),

@@ -40,19 +40,19 @@ def status_monitor(access: DataFrame, time_col: str = "ts") -> DataFrame:
     return sliding_traffic(access, monitor_class(F.col("status")), time_col=time_col)
 
 
-def url_monitor(access: DataFrame) -> DataFrame:
+def url_monitor(access: DataFrame, busiest: int | None = None) -> DataFrame:
     """Per window and URL, over records with a three-part request."""
-    return sliding_traffic(with_request_url(access), F.col("url"))
+    return sliding_traffic(with_request_url(access), F.col("url"), busiest=busiest)
 
 
-def ip_monitor(access: DataFrame) -> DataFrame:
+def ip_monitor(access: DataFrame, busiest: int | None = None) -> DataFrame:
     """Per window and address (null address one group); visitors are distinct agents."""
-    return sliding_traffic(access, F.col("ip"), visitor_cols=("agent",))
+    return sliding_traffic(access, F.col("ip"), visitor_cols=("agent",), busiest=busiest)
 
 
-def not_found_monitor(access: DataFrame) -> DataFrame:
+def not_found_monitor(access: DataFrame, busiest: int | None = None) -> DataFrame:
     """Per window and URL, 404 responses only; on a stream all rows still advance time."""
-    return sliding_traffic(with_request_url(access), F.col("url"), keep=_is_404())
+    return sliding_traffic(with_request_url(access), F.col("url"), keep=_is_404(), busiest=busiest)
 
 
 def monitor(access: DataFrame, name: str) -> DataFrame:
@@ -159,17 +159,17 @@ def monitor_status_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_urls_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 busiest URLs of every window."""
-    return top_k(url_monitor(_access(spark, data_dir)), 15)
+    return top_k(url_monitor(_access(spark, data_dir), busiest=15), 15)
 
 
 def top_ips_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 busiest addresses of every window."""
-    return top_k(ip_monitor(_access(spark, data_dir)), 15)
+    return top_k(ip_monitor(_access(spark, data_dir), busiest=15), 15)
 
 
 def top_not_found_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 most requested missing URLs of every window."""
-    return top_k(not_found_monitor(_access(spark, data_dir)), 15)
+    return top_k(not_found_monitor(_access(spark, data_dir), busiest=15), 15)
 
 
 def monitor_status_arrival_time(spark: SparkSession, data_dir: str) -> DataFrame:

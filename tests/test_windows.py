@@ -100,3 +100,10 @@ def test_top_k_keeps_first_by_label_on_ties(spark):
     one = top.where(F.col("window_start") == T0).orderBy("rank").collect()
     assert [r.label for r in one] == [f"/u{i:02d}" for i in range(15)]
     assert [r.rank for r in one] == list(range(1, 16))
+
+
+def test_ranking_expands_only_rows_that_can_be_ranked(spark):
+    rows = [r for k in range(60) for r in _rows(1 + k % 3, ip=f"203.0.113.{k}", at=T0 + dt.timedelta(seconds=7 * (k % 5)))]
+    every, few = access.ip_monitor(_access(spark, rows)), access.ip_monitor(_access(spark, rows), busiest=4)
+    assert few.count() <= 4 * 30 * 4 < every.count() == 60 * 30
+    assert sorted(map(tuple, top_k(few, 4).collect())) == sorted(map(tuple, top_k(every, 4).collect()))
