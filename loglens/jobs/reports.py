@@ -12,6 +12,7 @@ For ``general`` it writes the one totals row to ``<out>/report`` and an empty
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -61,19 +62,29 @@ def run_report(spark: SparkSession, report: str, src: str, out: str, merge: bool
     return write_named_report(clean_filing_log(read_filing_csv(spark, src)), report, out, merge)
 
 
+def stored_by_visitor(filing: DataFrame, table: str, path: str) -> DataFrame:
+    """A cleaned log written under ``path`` as the new table ``table``, in buckets by address and second."""
+    spark = filing.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    filing.repartition(buckets, "ip", "ts").write.bucketBy(buckets, "ip", "ts").option("path", path).format("parquet").saveAsTable(table)
+    return spark.table(table)
+
+
 def run_all_reports(spark: SparkSession, src: str, out: str, merge: bool = False) -> DataFrame:
     """Read and clean the log once, then write all six reports to ``<out>/<name>``.
 
     The cleaned log is written once as Parquet under the shared checkpoint
     folder, so every report reads only the columns it needs and a lost
-    executor never forces the CSV to be parsed again. The reports run as
+    executor never forces the CSV to be parsed again. Its files are buckets by
+    address and second: all rows of a visitor are in one of them, so no report
+    has to shuffle the log again to count visitors. The reports run as
     concurrent jobs. Returns, per report and output folder, the number of rows
     written.
     """
     staging = work_path(spark, "cleaned-log")
-    clean_filing_log(read_filing_csv(spark, src)).write.mode("overwrite").parquet(staging)
+    table = f"cleaned_log_{uuid.uuid4().hex}"
     try:
-        filing = spark.read.parquet(staging)
+        filing = stored_by_visitor(clean_filing_log(read_filing_csv(spark, src)), table, staging)
         # The six reports are independent jobs; submitted together, the
         # scheduler overlaps one report's small final stages with another's scans.
         with ThreadPoolExecutor(max_workers=len(REPORT_NAMES)) as pool:
@@ -81,6 +92,7 @@ def run_all_reports(spark: SparkSession, src: str, out: str, merge: bool = False
             for future in futures:
                 future.result()
     finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
         remove_path(spark, staging)
     parts = []
     for name in REPORT_NAMES:

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from loglens.jobs.reports import run_all_reports, run_report, write_named_report
+from loglens.jobs.reports import run_all_reports, run_report, stored_by_visitor, write_named_report
 from loglens.jobs.volume import run_status_volume
 from loglens.operators.filing import clean_filing_log
 from loglens.operators.summary import with_summary
@@ -101,3 +101,15 @@ def test_rows_of_several_files_come_back_in_order(spark, sf0001, tmp_dir, report
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(name.startswith("part-") for name in os.listdir(f"{tmp_dir}/out/summary")) > 2
     assert got == with_summary(named_report(filing, report)).collect()
+
+
+def test_reports_count_visitors_without_moving_the_log(spark, tmp_dir):
+    clean = clean_filing_log(read_filing_csv(spark, _write_log(f"{tmp_dir}/in")))
+    stored = stored_by_visitor(clean, "log_of_test", f"{tmp_dir}/log")
+    try:
+        for name in ("status", "ip", "doc", "datetime"):
+            report = named_report(stored, name)
+            assert report._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1, name
+            assert sorted(map(str, report.collect())) == sorted(map(str, named_report(clean, name).collect()))
+    finally:
+        spark.sql("DROP TABLE log_of_test")
