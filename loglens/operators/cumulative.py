@@ -86,8 +86,9 @@ def cumulative_visitor_traffic(
     # into each branch of the union and stop the branches sharing one shuffle.
     running = running.where(F.col("t") <= until)
     last = F.least(F.coalesce(F.col("next_t") - slide, until), until)
-    slides = running.select(
-        "label", F.explode(F.sequence("t", last, F.lit(slide).cast("long"))).alias("t"), "hits", "tx_amount", "visitors"
+    # The average is worked out once for all slides up to the next event.
+    slides = running.withColumn("avg_tx", avg_half_up(F.col("tx_amount"), F.col("hits"))).select(
+        "label", F.explode(F.sequence("t", last, F.lit(slide).cast("long"))).alias("t"), "hits", "tx_amount", "avg_tx", "visitors"
     )
     return slides.select(
         F.timestamp_seconds(F.col("t") - size).alias("window_start"),
@@ -95,6 +96,6 @@ def cumulative_visitor_traffic(
         "label",
         "hits",
         "tx_amount",
-        avg_half_up(F.col("tx_amount"), F.col("hits")).alias("avg_tx"),
+        "avg_tx",
         "visitors",
     )

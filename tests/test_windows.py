@@ -107,3 +107,8 @@ def test_ranking_expands_only_rows_that_can_be_ranked(spark):
     every, few = access.ip_monitor(_access(spark, rows)), access.ip_monitor(_access(spark, rows), busiest=4)
     assert few.count() <= 4 * 30 * 4 < every.count() == 60 * 30
     assert sorted(map(tuple, top_k(few, 4).collect())) == sorted(map(tuple, top_k(every, 4).collect()))
+
+
+def test_average_is_worked_out_before_idle_slides_are_filled_in(spark):
+    plan = cumulative_visitor_traffic(_access(spark, _rows(3)), F.col("ip"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode(sequence(") < plan.index("AS avg_tx")
