@@ -32,6 +32,20 @@ def exact_sum(column: str | Column) -> Column:
     return F.sum((F.col(column) if isinstance(column, str) else column).cast("decimal(28,0)"))
 
 
+def half_sums(column: str) -> tuple[Column, Column]:
+    """Sums of the upper and lower 32 bits of whole numbers; see :func:`joined_halves`.
+
+    As exact as :func:`exact_sum` for groups of up to 2**31 rows, in half the memory and with less to shuffle.
+    """
+    number = F.col(column).cast("long")
+    return F.sum(F.shiftright(number, 32)), F.sum(number.bitwiseAND(F.lit(2**32 - 1)))
+
+
+def joined_halves(upper: str, lower: str) -> Column:
+    """The decimal total of two :func:`half_sums`."""
+    return F.col(upper).cast("decimal(19,0)") * F.lit(Decimal(2**32)) + F.col(lower).cast("decimal(19,0)")
+
+
 def as_bigint(total: Column) -> Column:
     """A decimal total as a bigint; null where it does not fit one (absurd sizes in the log)."""
     return total.try_cast("bigint")

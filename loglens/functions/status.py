@@ -56,6 +56,16 @@ def general_class(status: Column) -> Column:
     return F.when(status == 404, F.lit(GENERAL_NOT_FOUND)).otherwise(report_class(status))
 
 
+def report_code(status: Column) -> Column:
+    """The first status of the :func:`report_class`: a number to group by, smaller than the label."""
+    return F.when(status.between(200, 499), status - status % 100).otherwise(500)
+
+
+def general_code(status: Column) -> Column:
+    """As :func:`report_code` for :func:`general_class`."""
+    return F.when(status == 404, 404).otherwise(report_code(status))
+
+
 def monitor_class(status: Column) -> Column:
     """Class used by the live monitors (0, 1xx and 600+ count as server errors)."""
     return _by_range(status, MONITOR_SUCCESS, MONITOR_REDIRECT, MONITOR_CLIENT, MONITOR_SERVER)

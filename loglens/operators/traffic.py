@@ -5,7 +5,8 @@ visitors (distinct visitor keys). Visitors are counted exactly with two
 aggregation levels: first by (group keys + visitor columns), then by the group
 keys alone. Both levels combine map-side before their shuffle, so a group holding
 a third of all rows still leaves each map task as one partial row per distinct
-visitor, and a null visitor column counts as a value (as the logs require).
+visitor, and a null visitor column counts as a value (as the logs require). In most
+logs nearly every row is a visitor of its own, so the first level's rows are kept narrow.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.measures import as_bigint, avg_half_up, exact_sum
+from loglens.functions.measures import as_bigint, avg_half_up, exact_sum, half_sums, joined_halves
 
 #: Visitor identity in the download log: one address is one visitor per second and crawler flag.
 FILING_VISITOR = ("ip", "ts", "crawler")
@@ -47,14 +48,16 @@ def traffic_by(
     """
     keys = list(keys)
     inner = _unique(keys + list(visitor_cols))
+    upper, lower = half_sums(bytes_col)
     level1 = logs.groupBy(*inner).agg(
         F.count(F.lit(1)).alias("_hits"),
-        exact_sum(bytes_col).alias("_tx"),
+        upper.alias("_upper"),
+        lower.alias("_lower"),
         *[F.sum(c).alias(f"_{c}") for c in extra_sums],
     )
     out = level1.groupBy(*keys).agg(
         F.sum("_hits").alias("hits"),
-        as_bigint(exact_sum("_tx")).alias("tx_amount"),
+        as_bigint(exact_sum(joined_halves("_upper", "_lower"))).alias("tx_amount"),
         F.count(F.lit(1)).alias("visitors"),
         *[F.sum(f"_{c}").cast("long").alias(c) for c in extra_sums],
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.measures import as_bigint, document_label, exact_sum
-from loglens.functions.status import general_class, monitor_class, report_class, volume_class
+from loglens.functions.status import general_class, general_code, monitor_class, report_class, report_code, volume_class
 from loglens.functions.timefmt import hour_start, utc_text
 from loglens.operators.access import not_found
 from loglens.operators.filing import clean_filing_log, drop_incomplete, filing_rejects, with_event_time
@@ -34,7 +34,8 @@ def _labelled(report: DataFrame, label) -> DataFrame:
 
 def status_report(filing: DataFrame) -> DataFrame:
     """Per report status class: the four measures. Classes without rows are absent."""
-    return traffic_by(filing.withColumn("label", report_class(F.col("status"))), ["label"])
+    report = traffic_by(filing.withColumn("_code", report_code(F.col("status"))), ["_code"])
+    return _labelled(report, report_class(F.col("_code")))
 
 
 def ip_report(filing: DataFrame) -> DataFrame:
@@ -64,8 +65,9 @@ def not_found_report(filing: DataFrame) -> DataFrame:
 
 def status_breakdown(filing: DataFrame) -> DataFrame:
     """Per general class (404 on its own): hits, tx_amount, visitors and the no-referrer count."""
-    keyed = filing.withColumn("label", general_class(F.col("status")))
-    return traffic_by(keyed, ["label"], with_avg=False, extra_sums=["no_refer"])
+    keyed = filing.withColumn("_code", general_code(F.col("status")))
+    report = traffic_by(keyed, ["_code"], with_avg=False, extra_sums=["no_refer"])
+    return report.select(general_class(F.col("_code")).alias("label"), "hits", "tx_amount", "visitors", "no_refer")
 
 
 def general_report(filing: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from loglens.functions.status import general_class, general_code, report_class, report_code
 from loglens.operators.filing import clean_filing_log, filing_rejects, with_event_time
 from loglens.operators.summary import with_summary
 from loglens.plans import downloads
@@ -80,6 +81,14 @@ def test_visitors_are_summed_over_general_classes(spark):
     assert (g.visitors, g.not_found, g.failed) == (2, 1, 2)
 
 
+def test_codes_have_the_class_of_their_status(spark):
+    df = spark.createDataFrame([(s,) for s in [None, -1, *range(0, 700)]], "s int")
+    codes = df.select("s", report_code(df.s).alias("r"), general_code(df.s).alias("g"))
+    wrong = codes.where((report_class(F.col("r")) != report_class(F.col("s"))) | (general_class(F.col("g")) != general_class(F.col("s"))))
+    assert wrong.count() == 0
+    assert codes.select("r").distinct().count() == 4 and codes.select("g").distinct().count() == 5
+
+
 def test_general_report_is_zero_not_null(spark):
     only_ok = clean_filing_log(filing_rows(spark, {}, {"noRefer": 1.0}))
     g = downloads.general_report(only_ok).first()

@@ -1,4 +1,4 @@
-"""Exact rounding of the per-hit average."""
+"""Exact sums, and exact rounding of the per-hit average."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from fractions import Fraction
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loglens.functions.measures import avg_half_up
+from loglens.functions.measures import avg_half_up, half_sums, joined_halves
 
 
 def _expected(total: int, count: int):
@@ -39,3 +39,12 @@ def test_known_values(spark):
     got = [r[0] for r in df.select(avg_half_up(df["total"], df["n"])).collect()]
     assert got == [1.01, 0.33, 0.67, -1.01, None, 0.0, 200000.0, 17917.26]
     assert float(Decimal("1.005").quantize(Decimal("0.01"), ROUND_HALF_UP)) == got[0]
+
+
+def test_sums_in_halves_are_exact(spark):
+    groups = {1: [2**63 - 1] * 5, 2: [-(2**63), -7, 5 * 2**32 + 3], 3: [2**32 - 1, 1, None], 4: [None, None], 5: [-1, 0]}
+    df = spark.createDataFrame([(k, n) for k, numbers in groups.items() for n in numbers], "k int, n long")
+    upper, lower = half_sums("n")
+    sums = df.groupBy("k").agg(upper.alias("u"), lower.alias("l")).select("k", joined_halves("u", "l"))
+    known = {k: [n for n in numbers if n is not None] for k, numbers in groups.items()}
+    assert {k: total for k, total in sums.collect()} == {k: sum(numbers) if numbers else None for k, numbers in known.items()}

@@ -92,6 +92,13 @@ def test_visitors_are_pre_aggregated_map_side(spark, sf0001):
     assert plan.count("HashAggregate") >= 4  # partial and final, at both levels
 
 
+@pytest.mark.parametrize("build", [downloads.report_general, downloads.report_status], ids=lambda f: f.__name__)
+def test_rows_per_visitor_are_narrow(spark, sf0001, build):
+    per_visitor = [line for line in _plan(build(spark, sf0001)).split("\n") if "HashAggregate" in line][-1]
+    assert "crawler" in per_visitor and "partial_sum" in per_visitor
+    assert "label" not in per_visitor and "decimal" not in per_visitor
+
+
 @pytest.mark.parametrize("build", [
     access.monitor_status, access.monitor_url, access.monitor_ip, access.monitor_not_found,
     access.monitor_job_common, access.top_urls_window, access.alert_dos, access.alert_brute_force,
