cumulative_visitors_ip: visitors are shuffled once, and panes before they become events

Symptom: Over a 17 MB log the query shuffled 74 MB and read 93 MB of it back. The log's rows by
visitor and pane moved twice with the agent's text, then twice more with two events for each pane.
Evidence: The plan had four shuffles of about 19 MB; those of events had 950,000 rows for 488,000 panes.
Fix: One aggregation now gives both the traffic per address and pane and each agent's first pane, so
agents' texts move once per agent. Panes are dealt out by address before each becomes two events.
All cumulative monitors use this plan; results are the same.
Effect: at 1 GB of input CPU 2565 -> 2760 s, shuffle 0.80 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 224 -> 235 s, peak JVM execution memory of a task 218 -> 134 MB; at 6 GB of input CPU 16955 -> 12856 s, shuffle 4.83 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 856 -> 1058 s, peak JVM execution memory of a task 872 -> 537 MB; with hot keys, at 1 GB of input CPU 3010 -> 2715 s, shuffle 0.80 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 245 -> 222 s, peak JVM execution memory of a task 218 -> 134 MB.

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.measures import as_bigint, avg_half_up, exact_sum
+from loglens.functions.measures import as_bigint, avg_half_up, exact_sum, half_sums, joined_halves
 from loglens.operators.alerts import horizon
 from loglens.operators.windows import check_window, pane_end
 from loglens.operators.traffic import ACCESS_VISITOR
@@ -37,44 +37,38 @@ def cumulative_visitor_traffic(
     ``visitor_cols`` among the key's rows before ``t``. ``until`` defaults to
     the first slide after the latest row of ``logs`` (before ``keep`` applies).
 
-    Only changes are shuffled: a pane adds its hits and bytes at its end and
-    removes them ``size`` later, and a visitor adds 1 at its first pane. Running
-    sums of these events per key give the values, which stay constant until the
-    key's next event, so each event row is expanded over the slides until the
-    next one after the last shuffle. A key's window partition holds at most three
-    events per pane it has rows in, however many rows that is.
+    Only changes are shuffled: per key and pane, its hits and bytes and the
+    visitors first seen in it. They are added at the pane's end, and hits and bytes
+    are removed ``size`` later. Running sums of these events per key give the values,
+    which stay constant until the key's next event, so each event row is expanded
+    over the slides until the next one after the last shuffle. A key's window
+    partition holds two events per pane it has rows in, however many rows that is.
     """
     check_window(size, slide)
     # Rows that are not counted are one group per pane, which only tells how far the log goes.
     counted = F.lit(True) if keep is None else F.coalesce(keep, F.lit(False))
     rows = logs.select(counted.alias("_k"), key.alias("label"), *visitor_cols, "bytes", pane_end(F.col(time_col), slide).alias("t"))
-    zero = F.lit(0).cast("long")
-    per_visitor = rows.groupBy(*(F.when(F.col("_k"), F.col(c)).alias(c) for c in ("label", *visitor_cols)), "t").agg(
-        F.count_if("_k").alias("h"), exact_sum(F.when(F.col("_k"), F.col("bytes"))).alias("b")
-    )
+    rows = rows.select("t", F.when(F.col("_k"), F.col("t")).alias("_at"), *(F.when(F.col("_k"), F.col(c)).alias(c) for c in ("label", *visitor_cols, "bytes")))
+    # One shuffle of the log gives both the traffic per key and pane and the first pane per key and
+    # visitor. Visitors' columns are long texts; this way they move once per visitor, not with every pane.
+    by_visitor, in_pane = F.col("_by_visitor"), ~F.col("_by_visitor")
+    upper, lower = half_sums("bytes")
+    grouped = rows.withColumn("_by_visitor", F.explode(F.array(F.lit(False), F.lit(True)))).groupBy(
+        "label", "_by_visitor", F.when(in_pane, F.col("t")).alias("t"), *(F.when(by_visitor, F.col(c)).alias(f"_{c}") for c in visitor_cols)
+    ).agg(F.min("_at").alias("_first"), F.count("_at").alias("h"), upper.alias("_upper"), lower.alias("_lower"))
+    panes = grouped.groupBy("label", F.when(by_visitor, F.col("_first")).otherwise(F.col("t")).alias("t")).agg(
+        *(F.sum(F.when(in_pane, F.col(c))).alias(c) for c in ("h", "_upper", "_lower")), F.count_if(by_visitor).alias("v"))
     if until is None:
-        until = horizon(per_visitor)
-    per_visitor = per_visitor.where("h > 0")
-    # A visitor's first pane is the one without a predecessor. Each (key,
-    # visitor, pane) row then gives two events: its hits and bytes entering at
-    # the pane end (with 1 visitor more if first) and leaving ``size`` later.
-    # One path from one aggregation, so the log is read and shuffled once.
-    first = F.lag("t").over(Window.partitionBy("label", *visitor_cols).orderBy("t")).isNull()
-    marked = per_visitor.select("label", "t", "h", "b", first.alias("_first"))
+        until = horizon(panes)
+    # Dealt out by key before each pane becomes two events, so that half as many rows are moved.
+    counted_panes = panes.where("h > 0").repartition("label").withColumn("b", joined_halves("_upper", "_lower"))
     two_events = F.array(
-        F.struct(F.col("t").alias("t"), F.col("h").alias("dh"), F.col("b").alias("db"),
-                 F.when(F.col("_first"), F.lit(1).cast("long")).otherwise(zero).alias("dv")),
-        F.struct((F.col("t") + size).alias("t"), (-F.col("h")).alias("dh"), (-F.col("b")).alias("db"),
-                 zero.alias("dv")),
-    )
-    events = (
-        marked.select("label", F.inline(two_events))
-        .groupBy("label", "t")
-        .agg(F.sum("dh").alias("dh"), exact_sum("db").alias("db"), F.sum("dv").alias("dv"))
+        F.struct("t", F.col("h").alias("dh"), F.col("b").alias("db"), F.col("v").alias("dv")),
+        F.struct((F.col("t") + size).alias("t"), (-F.col("h")).alias("dh"), (-F.col("b")).alias("db"), F.lit(0).cast("long").alias("dv")),
     )
     order = Window.partitionBy("label").orderBy("t")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = events.select(
+    running = counted_panes.select("label", F.inline(two_events)).select(
         "label",
         "t",
         F.sum("dh").over(so_far).cast("long").alias("hits"),
@@ -82,9 +76,8 @@ def cumulative_visitor_traffic(
         F.sum("dv").over(so_far).cast("long").alias("visitors"),
         F.lead("t").over(order).alias("next_t"),
     )
-    # Filtered after the window functions: a filter on the events would be pushed
-    # into each branch of the union and stop the branches sharing one shuffle.
-    running = running.where(F.col("t") <= until)
+    # One pane may enter when another leaves: the later of the two events has the sums of both.
+    running = running.where((F.col("t") <= until) & (F.col("next_t").isNull() | (F.col("next_t") > F.col("t"))))
     last = F.least(F.coalesce(F.col("next_t") - slide, until), until)
     # The average is worked out once for all slides up to the next event.
     slides = running.withColumn("avg_tx", avg_half_up(F.col("tx_amount"), F.col("hits"))).select(

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglens.operators import alerts as al
+from loglens.operators.cumulative import cumulative_visitor_traffic
 from loglens.operators.windows import _sliding_by_events, _sliding_directly
 from loglens.operators.summary import summary_rows
 from loglens.operators.traffic import traffic_by
@@ -55,8 +56,8 @@ def test_brute_force_events_equal_direct_windows(spark, seed):
         assert events.exceptAll(direct).count() == 0
 
 
-def _brute_cumulative(rows, size=300, slide=10):
-    """Per label and slide, straight from the definition, in plain Python."""
+def _brute_cumulative(rows, size=300, slide=10, key=4, keep=lambda row: True):
+    """Per label (column ``key``) and slide, straight from the definition, in plain Python."""
     def secs(ts):
         return int((ts - dt.datetime(1970, 1, 1)).total_seconds())
 
@@ -64,9 +65,10 @@ def _brute_cumulative(rows, size=300, slide=10):
         return (s // slide + 1) * slide
 
     until = first_slide_after(max(secs(r[3]) for r in rows))
+    rows = [r for r in rows if keep(r)]
     out = set()
-    for label in {r[4] for r in rows}:
-        mine = [r for r in rows if r[4] == label]
+    for label in {r[key] for r in rows}:
+        mine = [r for r in rows if r[key] == label]
         start = first_slide_after(min(secs(r[3]) for r in mine))
         for t in range(start, until + 1, slide):
             inside = [r for r in mine if t - size <= secs(r[3]) < t]
@@ -77,16 +79,25 @@ def _brute_cumulative(rows, size=300, slide=10):
     return out
 
 
+def _cumulative(logs, key, **options):
+    return sorted((
+        (int((r.window_end - dt.datetime(1970, 1, 1)).total_seconds()), r.label, r.hits, r.tx_amount, r.avg_tx, r.visitors)
+        for r in cumulative_visitor_traffic(logs, F.col(key), **options).collect()
+    ), key=str)
+
+
 @pytest.mark.parametrize("seed", [6, 7])
 def test_cumulative_visitors_equal_brute_force(spark, seed):
-    from loglens.operators.cumulative import cumulative_visitor_traffic
-
     logs = _random_logs(spark, seed, 120)
-    got = {
-        (int((r.window_end - dt.datetime(1970, 1, 1)).total_seconds()), r.label, r.hits, r.tx_amount, r.avg_tx, r.visitors)
-        for r in cumulative_visitor_traffic(logs, F.col("request")).collect()
-    }
-    assert got == _brute_cumulative([tuple(r) for r in logs.collect()])
+    assert _cumulative(logs, "request") == sorted(_brute_cumulative([tuple(r) for r in logs.collect()]), key=str)
+
+
+def test_cumulative_visitors_with_nulls_repeats_and_rows_not_counted(spark):
+    logs = _random_logs(spark, 8, 120)
+    logs = logs.union(logs.where("status = 404")).withColumn("agent", F.when(F.col("agent") == "a", "a"))
+    got = _cumulative(logs, "ip", keep=F.when(F.col("status") != 500, F.col("status") >= 400))
+    assert got == sorted(_brute_cumulative([tuple(r) for r in logs.collect()], key=0, keep=lambda r: r[5] in (403, 404)), key=str)
+    assert _cumulative(logs, "ip", keep=F.lit(False)) == _cumulative(logs.limit(0), "ip") == []
 
 
 #: Sizes that no server sends, made up for the test: one fits a long, two of the other do not.

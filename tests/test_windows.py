@@ -112,3 +112,9 @@ def test_ranking_expands_only_rows_that_can_be_ranked(spark):
 def test_average_is_worked_out_before_idle_slides_are_filled_in(spark):
     plan = cumulative_visitor_traffic(_access(spark, _rows(3)), F.col("ip"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate explode(sequence(") < plan.index("AS avg_tx")
+
+
+def test_cumulative_monitor_shuffles_three_times(spark):
+    """The log by pane and by visitor, the panes to add their new visitors, and the panes by key."""
+    traffic = cumulative_visitor_traffic(_access(spark, _rows(3)), F.col("ip"), visitor_cols=("agent",), until=F.lit(10**10))
+    assert traffic._jdf.queryExecution().executedPlan().toString().count("Exchange") == 3
