@@ -21,8 +21,9 @@ from loglens.sources.tables import is_directory
 
 #: Where a message is in its topic.
 PLACE = (StructField("partition", IntegerType()), StructField("offset", LongType()))
-#: The landed log: parsed records by UTC day, so that a batch opens recent files only.
-LANDED_SCHEMA = StructType([*PLACE, *ACCESS_SCHEMA, StructField("day", DateType())])
+#: The landed log: parsed records by UTC day, so that a batch opens recent files only, with the time as a
+#: whole number too: Spark skips parts of a Parquet file by the bounds of numbers, but not of timestamps.
+LANDED_SCHEMA = StructType([*PLACE, *ACCESS_SCHEMA, StructField("second", LongType()), StructField("day", DateType())])
 #: Number of the batch that holds the windows still open when a topic has ended.
 END = -1
 
@@ -64,8 +65,10 @@ class ClosedWindows:
         log, end = self.spark.read.schema(LANDED_SCHEMA).parquet(self.log), F.unix_seconds(self.time)
         if after is not None:
             first = F.timestamp_seconds(F.lit(after - self.size))
-            log = log.where((F.col("day") >= F.to_date(first)) & (F.col("ts") > first))
-        windows = self.build(log.drop("day"))
+            # Files that were landed before they had this column have null in it.
+            recent = F.col("second").isNull() | (F.col("second") >= after - self.size)
+            log = log.where((F.col("day") >= F.to_date(first)) & recent & (F.col("ts") > first))
+        windows = self.build(log.drop("second", "day"))
         if after is not None:
             windows = windows.where(end > after)
         return windows if until is None else windows.where(end <= until)

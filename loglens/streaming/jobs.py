@@ -176,7 +176,9 @@ def land_parsed(records: DataFrame, path: str, checkpoint: str, available_now: b
     streams reading ``path`` only ever see whole batches, exactly once.
     """
     writer = (
-        parse_access_logs(records, keep=[f.name for f in PLACE]).withColumn("day", F.to_date("ts")).writeStream.format("parquet")
+        parse_access_logs(records, keep=[f.name for f in PLACE])
+        .withColumns({"second": F.unix_seconds("ts"), "day": F.to_date("ts")})
+        .writeStream.format("parquet")
         .partitionBy("day")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")

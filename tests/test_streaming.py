@@ -17,6 +17,7 @@ from loglens.sinks.files import read_written_csv
 from loglens.sources.access import message_lines, read_feed_files
 from loglens.sources.tables import read_table
 from loglens.streaming import jobs as sj
+from loglens.streaming.closed import ClosedWindows
 from tests.rows import T0, access_line, feed_rows
 
 
@@ -306,3 +307,15 @@ def test_alerts_sent_and_held_back(spark, sf0001):
     want = al.brute_force_alerts(attacks).withColumn("emitted", F.unix_seconds("window_end") + 10 <= last)
     got = sj.alert_brute_force_stream(spark, sf0001)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0 and got.select("emitted").distinct().count() == 2
+
+
+def test_later_batches_skip_old_parts_of_the_landed_log(spark, tmp_dir):
+    _land(spark, f"{tmp_dir}/in", "a", _traffic(300))
+    sj.land_parsed(read_feed_files(spark, f"{tmp_dir}/in", stream=True), f"{tmp_dir}/log", f"{tmp_dir}/cp", available_now=True).awaitTermination()
+    # A log that was landed without the column by which Spark skips.
+    spark.read.parquet(f"{tmp_dir}/log").drop("second").write.partitionBy("day").parquet(f"{tmp_dir}/older")
+    after = int((T0 - dt.datetime(1970, 1, 1)).total_seconds()) + 300
+    recent, same = (ClosedWindows(spark, f"{tmp_dir}/{log}", lambda rows: rows.withColumn("window_end", F.col("ts")), None, "", size=60).windows(after, None)
+                    for log in ("log", "older"))
+    assert f"GreaterThanOrEqual(second,{after - 60})" in recent._jdf.queryExecution().executedPlan().toString()
+    assert 0 < recent.count() < 300 and recent.exceptAll(same).count() == same.exceptAll(recent).count() == 0
